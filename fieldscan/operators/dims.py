@@ -1,0 +1,20 @@
+"""Joins with small dimension tables, broadcast only behind a checked row bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every executor instead of shuffled.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint when it provably has at most ``max_rows`` rows.
+
+    The bound is checked with a count over at most ``max_rows + 1`` rows; a larger side
+    is returned unhinted and joins by shuffle.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
