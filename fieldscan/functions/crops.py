@@ -1,9 +1,8 @@
-"""Crop and soil identification rules."""
+"""Crop and soil identification rules (SQL text over column names)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fieldscan.functions.sql import lit, name
 
 # Crop words searched in the description and crop image path, in priority order.
 CROP_KEYWORDS = ["cotton", "wheat", "rice", "tomato"]
@@ -19,23 +18,25 @@ SOIL_WITHOUT_IMAGE = "alluvial"
 DEFAULT_SUPPORTED_CROPS = ["soybean", "soya bean", "soybeans"]
 
 
-def detect_crop(explicit_crop: Column, description: Column, crop_image_path: Column) -> Column:
+def detect_crop(explicit_crop: str, description: str, crop_image_path: str) -> str:
     """Crop of a report: the explicit choice, else the first crop word found, else soybean.
 
     ``explicit_crop`` and ``description`` are the values after the form defaults; the crop
     image path is the generated storage path (NULL when no image was named).  Matching is
     on lower-cased text, as substrings, with no trimming.
     """
-    chosen = F.lower(explicit_crop)
-    text = F.lower(F.coalesce(description, F.lit("")))
-    path = F.lower(F.coalesce(crop_image_path, F.lit("")))
-    rule = F.when(chosen.isNotNull() & ~chosen.isin(*NON_CROP_CHOICES), chosen)
+    chosen = f"lower({name(explicit_crop)})"
+    text = f"lower(coalesce({name(description)}, ''))"
+    path = f"lower(coalesce({name(crop_image_path)}, ''))"
+    skip = ", ".join(lit(c) for c in NON_CROP_CHOICES)
+    parts = [f"CASE WHEN {chosen} IS NOT NULL AND {chosen} NOT IN ({skip}) THEN {chosen}"]
     for word in CROP_KEYWORDS:
-        rule = rule.when(text.contains(word) | path.contains(word), F.lit(word))
-    return rule.otherwise(F.lit(DEFAULT_DETECTED_CROP))
+        parts.append(f"WHEN contains({text}, {lit(word)}) OR contains({path}, {lit(word)}) THEN {lit(word)}")
+    parts.append(f"ELSE {lit(DEFAULT_DETECTED_CROP)} END")
+    return " ".join(parts)
 
 
-def infer_soil(soil_image_name: Column) -> Column:
-    """Soil type from whether a soil photo was named."""
-    named = soil_image_name.isNotNull() & (soil_image_name != F.lit(""))
-    return F.when(named, F.lit(SOIL_WITH_IMAGE)).otherwise(F.lit(SOIL_WITHOUT_IMAGE))
+def infer_soil(soil_image_name: str) -> str:
+    """Soil type from whether a soil photo was named (white space alone counts as a name)."""
+    c = name(soil_image_name)
+    return f"CASE WHEN {c} IS NOT NULL AND {c} != '' THEN {lit(SOIL_WITH_IMAGE)} ELSE {lit(SOIL_WITHOUT_IMAGE)} END"

@@ -1,9 +1,8 @@
-"""Rules over class probabilities: alignment to class slots, top class, risk band."""
+"""Rules over class probabilities: alignment to class slots, top class, risk band (SQL text)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fieldscan.functions.sql import lit, name
 
 # Number of disease class slots of the classifier.
 CLASS_SLOTS = 19
@@ -16,61 +15,52 @@ FALLBACK_RISK = "Fallback Estimate"
 UNKNOWN_RISK = "Unknown"
 
 
-def valid_probs(classes: Column, probs: Column) -> Column:
+def valid_probs(classes: str, probs: str) -> str:
     """True when probabilities exist, hold no NaN and match the class list in length."""
-    return (
-        probs.isNotNull()
-        & classes.isNotNull()
-        & (F.size(probs) == F.size(classes))
-        & ~F.exists(probs, lambda p: F.isnan(p))
-    )
+    c, p = name(classes), name(probs)
+    return f"coalesce({p} IS NOT NULL AND {c} IS NOT NULL AND size({p}) = size({c}) AND NOT exists({p}, x -> isnan(x)), false)"
 
 
-def align_probabilities(classes: Column, probs: Column, slots: int = CLASS_SLOTS) -> Column:
+def align_probabilities(classes: str, probs: str, slots: int = CLASS_SLOTS) -> str:
     """Place each probability at the slot of its class id; 0.0 for classes the model lacks.
 
     NULL when the probabilities are missing or do not match the class list in length.
     The slots are unrolled so the expression stays inside generated code.
     """
-    entries = [
-        F.coalesce(F.get(probs, F.array_position(classes, F.lit(c)).cast("int") - 1), F.lit(0.0))
-        for c in range(slots)
-    ]
-    ok = probs.isNotNull() & classes.isNotNull() & (F.size(probs) == F.size(classes))
-    return F.when(ok, F.array(*entries))
+    c, p = name(classes), name(probs)
+    entries = ", ".join(f"coalesce(get({p}, array_position({c}, {i}) - 1), 0D)" for i in range(slots))
+    return f"CASE WHEN {p} IS NOT NULL AND {c} IS NOT NULL AND size({p}) = size({c}) THEN array({entries}) END"
 
 
-def top_probability(aligned: Column) -> Column:
+def top_probability(aligned: str) -> str:
     """Largest entry; NULL when the array is NULL or holds a NaN."""
-    ok = aligned.isNotNull() & ~F.exists(aligned, lambda p: F.isnan(p))
-    return F.when(ok, F.array_max(aligned))
+    a = name(aligned)
+    return f"CASE WHEN {a} IS NOT NULL AND NOT exists({a}, x -> isnan(x)) THEN array_max({a}) END"
 
 
-def top_index(aligned: Column) -> Column:
+def top_index(aligned: str) -> str:
     """0-based position of the largest entry, the first on a tie; NULL as for top_probability."""
+    a = name(aligned)
     top = top_probability(aligned)
-    return F.when(top.isNotNull(), (F.array_position(aligned, top) - 1).cast("int"))
+    return f"CAST(array_position({a}, {top}) - 1 AS INT)"
 
 
-def risk_level(probability: Column) -> Column:
+def risk_level(probability: str) -> str:
     """Low below 0.4, Medium below 0.7, else High; Unknown for NULL and NaN."""
+    p = name(probability)
     return (
-        F.when(probability.isNull() | F.isnan(probability), F.lit(UNKNOWN_RISK))
-        .when(probability < F.lit(LOW_BELOW), F.lit("Low"))
-        .when(probability < F.lit(HIGH_FROM), F.lit("Medium"))
-        .otherwise(F.lit("High"))
+        f"CASE WHEN {p} IS NULL OR isnan({p}) THEN {lit(UNKNOWN_RISK)} WHEN {p} < {LOW_BELOW}D THEN 'Low' "
+        f"WHEN {p} < {HIGH_FROM}D THEN 'Medium' ELSE 'High' END"
     )
 
 
-def class_label(class_id: Column, disease: Column) -> Column:
-    """Disease name of a class, else ``Class_<id>``."""
-    return F.coalesce(disease, F.concat(F.lit("Class_"), class_id.cast("string")))
+def class_label(class_id: str, disease: str) -> str:
+    """Disease name of a class, else ``Class_<id>``; NULL without a class."""
+    i = name(class_id)
+    return f"CASE WHEN {i} IS NOT NULL THEN coalesce({name(disease)}, concat('Class_', CAST({i} AS STRING))) END"
 
 
-def template_key(risk: Column) -> Column:
+def template_key(risk: str) -> str:
     """Advice template of a risk band; NULL for Unknown."""
-    return (
-        F.when(risk == F.lit("High"), F.lit("high"))
-        .when(risk == F.lit("Medium"), F.lit("medium"))
-        .when(risk == F.lit("Low"), F.lit("low"))
-    )
+    r = name(risk)
+    return f"CASE {r} WHEN 'High' THEN 'high' WHEN 'Medium' THEN 'medium' WHEN 'Low' THEN 'low' END"

@@ -1,9 +1,8 @@
-"""Language codes, stored image paths, template filling and display formats."""
+"""Language codes, stored image paths, template filling and display formats (SQL text)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fieldscan.functions.sql import lit, name
 
 # First word of the farmer's language, lower-cased, to the code of the advice language.
 LANGUAGE_CODES = {
@@ -17,67 +16,64 @@ LANGUAGE_CODES = {
 DEFAULT_LANGUAGE_CODE = "en"
 ADVICE_LANGUAGES = ["en", "hi", "mr", "te", "ta", "gu", "es"]
 
-def language_code(native_language: Column) -> Column:
+
+def language_code(native_language: str) -> str:
     """Advice language code: the first run of non-white-space characters, lower-cased, mapped."""
-    word = F.lower(F.regexp_extract(native_language, r"(?U)(\S+)", 1))
-    codes = F.create_map(*[F.lit(x) for kv in LANGUAGE_CODES.items() for x in kv])
-    return F.coalesce(F.try_element_at(codes, word), F.lit(DEFAULT_LANGUAGE_CODE))
+    word = f"lower(regexp_extract({name(native_language)}, {lit(r'(?U)(\S+)')}, 1))"
+    pairs = ", ".join(f"{lit(k)}, {lit(v)}" for k, v in LANGUAGE_CODES.items())
+    return f"coalesce(try_element_at(map({pairs}), {word}), {lit(DEFAULT_LANGUAGE_CODE)})"
 
 
-def image_path(report_id: Column, kind: str, name: Column, stamp: Column) -> Column:
+def image_path(report_id: str, kind: str, file_name: str, stamp: str) -> str:
     """Storage path ``<report_id>/<kind>_<yyyyMMddHHmmss>.<ext>`` of a named upload, else NULL.
 
     The extension is the text after the last dot of the uploaded name, case kept; a name
     without a dot is itself the extension.  Times are formatted in the session time zone (UTC).
     """
-    ext = F.substring_index(name, ".", -1)
-    path = F.concat(
-        report_id.cast("string"),
-        F.lit(f"/{kind}_"),
-        F.date_format(stamp, "yyyyMMddHHmmss"),
-        F.lit("."),
-        ext,
+    n = name(file_name)
+    return (
+        f"CASE WHEN {n} IS NOT NULL AND {n} != '' THEN concat(CAST({name(report_id)} AS STRING), "
+        f"{lit('/' + kind + '_')}, date_format({name(stamp)}, 'yyyyMMddHHmmss'), '.', "
+        f"substring_index({n}, '.', -1)) END"
     )
-    return F.when(name.isNotNull() & (name != F.lit("")), path)
-
 
-# Marker that cannot occur in stored text; splits templates into literal and slot pieces.
-_SLOT_MARK = "\u0000"
 
+def template_pieces(template: str, slots: list[str]) -> str:
+    """Split a template into pieces: even positions are literal text, odd positions slot names.
 
-def template_pieces(template: Column, slots: list[str]) -> Column:
-    """Split a template into pieces: even positions are literal text, odd positions slot names."""
+    Slots are marked with a NUL character, which stored text does not contain.
+    """
     pattern = r"\{(" + "|".join(slots) + r")\}"
-    marked = F.regexp_replace(template, pattern, _SLOT_MARK + "$1" + _SLOT_MARK)
-    return F.split(marked, _SLOT_MARK)
-
+    marked = f"regexp_replace({name(template)}, {lit(pattern)}, concat(char(0), '$1', char(0)))"
+    return f"split({marked}, char(0))"
 
-def fill_template(template: Column, values: dict[str, Column]) -> Column:
-    """Fill ``{slot}`` markers in one pass, so inserted text is never searched for slots again."""
-    pieces = template_pieces(template, list(values))
 
-    def piece(text: Column, pos: Column) -> Column:
-        slot = None
-        for name, col in values.items():
-            slot = F.when(text == F.lit(name), col) if slot is None else slot.when(text == F.lit(name), col)
-        return F.when(pos % 2 == 1, slot.otherwise(text)).otherwise(text)
+def fill_template(template: str, values: dict[str, str]) -> str:
+    """Fill ``{slot}`` markers in one pass, so inserted text is never searched for slots again.
 
-    return F.when(template.isNotNull(), F.array_join(F.transform(pieces, piece), ""))
+    ``values`` maps slot names to SQL expressions of the text to insert.
+    """
+    cases = " ".join(f"WHEN _p = {lit(k)} THEN {v}" for k, v in values.items())
+    pieces = template_pieces(template, list(values))
+    return (
+        f"CASE WHEN {name(template)} IS NOT NULL THEN array_join(transform({pieces}, "
+        f"(_p, _i) -> CASE WHEN _i % 2 = 1 THEN CASE {cases} ELSE _p END ELSE _p END), '') END"
+    )
 
 
-def temperature_text(temperature: Column) -> Column:
+def temperature_text(temperature: str) -> str:
     """Temperature rounded half up to one decimal, or 'N/A'."""
-    rounded = F.floor(temperature * 10 + F.lit(0.5)) / 10
-    return F.when(temperature.isNull(), F.lit("N/A")).otherwise(F.format_string("%.1f", rounded))
+    t = name(temperature)
+    return f"CASE WHEN {t} IS NULL THEN 'N/A' ELSE format_string('%.1f', floor({t} * 10 + 0.5) / 10) END"
 
 
-def humidity_text(humidity: Column) -> Column:
+def humidity_text(humidity: str) -> str:
     """Relative humidity rounded half up to a whole number, or 'N/A'."""
-    rounded = F.floor(humidity + F.lit(0.5))
-    return F.when(humidity.isNull(), F.lit("N/A")).otherwise(rounded.cast("string"))
+    h = name(humidity)
+    return f"CASE WHEN {h} IS NULL THEN 'N/A' ELSE CAST(floor({h} + 0.5) AS STRING) END"
 
 
-def percent_text(probability: Column) -> Column:
+def percent_text(probability: str) -> str:
     """Probability as a percentage with two decimals, rounded half up."""
-    rounded = F.floor(probability * 10000 + F.lit(0.5)) / 100
-    return F.concat(F.format_string("%.2f", rounded), F.lit("%"))
+    p = name(probability)
+    return f"concat(format_string('%.2f', floor({p} * 10000 + 0.5) / 100), '%')"

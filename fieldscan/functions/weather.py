@@ -2,42 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from fieldscan.functions.sql import name
 
 # Grid cell size in degrees.
 CELL_DEGREES = 0.25
 
 # The part of the weather service's reply that is read; any other key is ignored.
-_REPLY = T.StructType(
-    [
-        T.StructField(
-            "current",
-            T.StructType(
-                [
-                    T.StructField("temperature_2m", T.DoubleType()),
-                    T.StructField("relative_humidity_2m", T.DoubleType()),
-                ]
-            ),
-        )
-    ]
-)
-
-
-def parse_reading(payload: Column) -> Column:
-    """Struct(temperature, humidity) from a JSON reply.
+REPLY_SCHEMA = "struct<current: struct<temperature_2m: double, relative_humidity_2m: double>>"
+
+
+def parse_reply(payload: str) -> str:
+    """The reply's ``current`` struct (temperature_2m, relative_humidity_2m) from JSON text.
 
     A broken reply, a missing or non-object ``current`` or a missing, null or non-numeric
     value gives NULL for that field only; integers widen to double.
     """
-    current = F.from_json(payload, _REPLY, {"mode": "PERMISSIVE"})["current"]
-    return F.struct(
-        current["temperature_2m"].alias("temperature"),
-        current["relative_humidity_2m"].alias("humidity"),
-    )
+    return f"from_json({name(payload)}, '{REPLY_SCHEMA}').current"
 
 
-def grid_cell(coordinate: Column, cell_degrees: float = CELL_DEGREES) -> Column:
+def grid_cell(coordinate: str, cell_degrees: float = CELL_DEGREES) -> str:
     """Index of the grid cell holding a coordinate; floor keeps cells on both sides of 0 apart."""
-    return F.floor(coordinate / F.lit(cell_degrees)).cast("bigint")
+    return f"CAST(floor({name(coordinate)} / {cell_degrees}D) AS BIGINT)"

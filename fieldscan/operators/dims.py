@@ -1,11 +1,18 @@
-"""Joins with small dimension tables, broadcast only behind a checked row bound."""
+"""Joins with small dimension tables.
+
+Broadcasting is left to Spark's own size checks: the planner broadcasts a side whose
+estimated size is below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-plans a shuffle join as a broadcast join once a side's measured size is below it.
+A side that grows with the data therefore falls back to a shuffle join by itself.
+``bounded_broadcast`` forces the hint only after counting that a side is small.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor instead of shuffled.
+# Largest dimension (in rows) that bounded_broadcast ships to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -18,3 +25,8 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim
+
+
+def dimension(dim: DataFrame) -> DataFrame:
+    """A small dimension side of a join; Spark decides broadcast versus shuffle by measured size."""
+    return dim

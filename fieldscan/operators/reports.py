@@ -15,9 +15,9 @@ def with_defaults(reports: DataFrame) -> DataFrame:
     """Fill the form defaults: empty description, English, Unknown crop."""
     return reports.withColumns(
         {
-            "description": I.default_description(F.col("description")),
-            "native_language": I.default_language(F.col("native_language")),
-            "explicit_crop_type": I.default_crop(F.col("explicit_crop_type")),
+            "description": F.expr(I.default_description("description")),
+            "native_language": F.expr(I.default_language("native_language")),
+            "explicit_crop_type": F.expr(I.default_crop("explicit_crop_type")),
         }
     )
 
@@ -28,59 +28,53 @@ def with_coordinate_fallback(reports: DataFrame) -> DataFrame:
     When either coordinate is NULL or blank both are replaced and ``fallback_used`` is set;
     a present but unparseable value is left for validation to reject.
     """
-    missing = I.is_blank(F.col("latitude")) | I.is_blank(F.col("longitude"))
-    return reports.withColumns(
+    missing = f"({I.is_blank('latitude')} OR {I.is_blank('longitude')})"
+    return reports.withColumn("fallback_used", F.expr(missing)).withColumns(
         {
-            "fallback_used": missing,
-            "latitude": F.when(missing, F.lit(str(I.FALLBACK_LATITUDE))).otherwise(F.col("latitude")),
-            "longitude": F.when(missing, F.lit(str(I.FALLBACK_LONGITUDE))).otherwise(F.col("longitude")),
+            "latitude": F.expr(f"CASE WHEN fallback_used THEN '{I.FALLBACK_LATITUDE}' ELSE latitude END"),
+            "longitude": F.expr(f"CASE WHEN fallback_used THEN '{I.FALLBACK_LONGITUDE}' ELSE longitude END"),
         }
     )
 
 
 def with_validation(reports: DataFrame) -> DataFrame:
     """Parse coordinates; keep the raw text and add the rejection reason (NULL when accepted)."""
-    lat = I.parse_coordinate(F.col("raw_latitude"))
-    lon = I.parse_coordinate(F.col("raw_longitude"))
-    return (
-        reports.withColumnsRenamed({"latitude": "raw_latitude", "longitude": "raw_longitude"})
-        .withColumns({"latitude": lat, "longitude": lon})
-        .withColumn(
-            "error",
-            I.coordinate_error(F.col("raw_latitude"), F.col("raw_longitude"), F.col("latitude"), F.col("longitude")),
-        )
+    out = reports.withColumnsRenamed({"latitude": "raw_latitude", "longitude": "raw_longitude"})
+    out = out.withColumns(
+        {"latitude": F.expr(I.parse_coordinate("raw_latitude")), "longitude": F.expr(I.parse_coordinate("raw_longitude"))}
+    )
+    return out.withColumn(
+        "error", F.expr(I.coordinate_error("raw_latitude", "raw_longitude", "latitude", "longitude"))
     )
 
 
 def with_stamp(reports: DataFrame) -> DataFrame:
     """Record time (submitted, else received) and its UTC date; no run clock is involved."""
-    stamp = I.record_time(F.col("submitted_at"), F.col("received_at"))
-    return reports.withColumn("timestamp", stamp).withColumn("report_date", F.to_date(F.col("timestamp")))
+    return reports.withColumn("timestamp", F.expr(I.record_time("submitted_at", "received_at"))).withColumn(
+        "report_date", F.to_date("timestamp")
+    )
 
 
 def with_features(reports: DataFrame) -> DataFrame:
     """Image paths, detected crop, soil type and advice language of stamped, defaulted reports."""
-    rid = F.col("report_id")
     out = reports.withColumns(
         {
-            "crop_image_path": X.image_path(rid, "crop", F.col("crop_image_name"), F.col("timestamp")),
-            "soil_image_path": X.image_path(rid, "soil", F.col("soil_image_name"), F.col("timestamp")),
-            "soil_type": C.infer_soil(F.col("soil_image_name")),
-            "lang_code": X.language_code(F.col("native_language")),
+            "crop_image_path": F.expr(X.image_path("report_id", "crop", "crop_image_name", "timestamp")),
+            "soil_image_path": F.expr(X.image_path("report_id", "soil", "soil_image_name", "timestamp")),
+            "soil_type": F.expr(C.infer_soil("soil_image_name")),
+            "lang_code": F.expr(X.language_code("native_language")),
         }
     )
-    return out.withColumn(
-        "crop_type", C.detect_crop(F.col("explicit_crop_type"), F.col("description"), F.col("crop_image_path"))
-    )
+    return out.withColumn("crop_type", F.expr(C.detect_crop("explicit_crop_type", "description", "crop_image_path")))
 
 
 def with_filled_attributes(reports: DataFrame) -> DataFrame:
     """Questionnaire attributes with gaps read as 0.0."""
-    return reports.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in ATTR_COLUMNS})
+    return reports.withColumns({c: F.expr(f"coalesce({c}, 0D)") for c in ATTR_COLUMNS})
 
 
 def prepare(reports: DataFrame, coordinate_fallback: bool = False) -> DataFrame:
-    """All per-row derivations of raw reports, as one narrow projection.
+    """All per-row derivations of raw reports, as narrow projections.
 
     Nothing here shuffles; Catalyst prunes whatever a caller does not select.
     """
@@ -106,8 +100,8 @@ def rejected(df: DataFrame) -> DataFrame:
 def attribute_columns(df: DataFrame, prefix: str = "attr_") -> list[str]:
     """Columns whose names start with ``prefix``, ordered by the number after it."""
 
-    def number(name: str) -> tuple[int, str]:
-        suffix = name[len(prefix):]
-        return (int(suffix), name) if suffix.isdigit() else (10**9, name)
+    def number(col: str) -> tuple[int, str]:
+        suffix = col[len(prefix):]
+        return (int(suffix), col) if suffix.isdigit() else (10**9, col)
 
     return sorted((c for c in df.columns if c.startswith(prefix)), key=number)

@@ -6,27 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldscan.functions import scores as S
-from fieldscan.operators.dims import bounded_broadcast
+from fieldscan.operators.dims import dimension
 
 
 def with_top_class(model_scores: DataFrame) -> DataFrame:
     """Add ``aligned`` (19 class slots), ``valid``, ``probability``, ``class_id`` and ``risk_level``."""
-    aligned = S.align_probabilities(F.col("classes"), F.col("probs"))
-    out = model_scores.withColumn("aligned", aligned).withColumn(
-        "valid", F.coalesce(S.valid_probs(F.col("classes"), F.col("probs")), F.lit(False))
+    out = model_scores.withColumns(
+        {"aligned": F.expr(S.align_probabilities("classes", "probs")), "valid": F.expr(S.valid_probs("classes", "probs"))}
     )
-    out = out.withColumns({"probability": S.top_probability(F.col("aligned")), "class_id": S.top_index(F.col("aligned"))})
-    return out.withColumn("risk_level", S.risk_level(F.col("probability")))
+    out = out.withColumns({"probability": F.expr(S.top_probability("aligned")), "class_id": F.expr(S.top_index("aligned"))})
+    return out.withColumn("risk_level", F.expr(S.risk_level("probability")))
 
 
 def with_label(scored: DataFrame, disease_classes: DataFrame) -> DataFrame:
     """Add ``predicted_disease``: the class's name, else ``Class_<id>``."""
-    names = bounded_broadcast(
-        disease_classes.dropDuplicates(["class_id"]).select("class_id", F.col("disease").alias("_disease"))
-    )
+    names = dimension(disease_classes.dropDuplicates(["class_id"]).select("class_id", F.col("disease").alias("_disease")))
     out = scored.join(names, on="class_id", how="left")
-    label = F.when(F.col("class_id").isNotNull(), S.class_label(F.col("class_id"), F.col("_disease")))
-    return out.withColumn("predicted_disease", label).drop("_disease")
+    return out.withColumn("predicted_disease", F.expr(S.class_label("class_id", "_disease"))).drop("_disease")
 
 
 def latest_per_report(model_scores: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscan.functions import scores as S
+from fieldscan.functions.sql import lit
 from fieldscan.operators import advice as A
 from fieldscan.operators import reports as R
-from fieldscan.operators.dims import bounded_broadcast
+from fieldscan.operators.dims import dimension
 from fieldscan.operators.images import archive_rows
 from fieldscan.operators.scores import latest_per_report, with_label
 from fieldscan.operators.weather import latest_reading, readings, with_cells
-from fieldscan.schemas import ATTR_COLUMNS, RESPONSE_COLUMNS
+from fieldscan.schemas import ATTR_COLUMNS, PREDICTIONS_COLUMNS, RESPONSE_COLUMNS
 from fieldscan.session import checkpoint_dir, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.config import supported_crops
@@ -64,7 +65,7 @@ def intake(field_reports: DataFrame, coordinate_fallback: bool = False) -> DataF
 
 def with_route(reports: DataFrame, crop_config: DataFrame) -> DataFrame:
     """Add ``is_supported``: the detected crop is exactly an entry of the supported list."""
-    crops = bounded_broadcast(supported_crops(crop_config).select(F.col("crop").alias("_crop")))
+    crops = dimension(supported_crops(crop_config).select(F.col("crop").alias("_crop")))
     out = reports.join(crops, F.col("crop_type") == F.col("_crop"), "left")
     return out.withColumn("is_supported", F.col("_crop").isNotNull()).drop("_crop")
 
@@ -96,25 +97,22 @@ def with_diagnosis(reports: DataFrame, scorer: Scorer | None) -> DataFrame:
         )
     else:
         scored = scorer(reports)
-    supported = F.col("is_supported")
-    has_score = F.col("probability").isNotNull()
-    risk = S.risk_level(F.col("probability"))
-    return scored.withColumns(
+    no_model = lit(S.NO_MODEL_DISEASE)
+    out = scored.withColumns(
         {
-            "predicted_disease": F.when(
-                ~supported, F.concat(F.lit("Unknown (Model untrained on "), F.col("crop_type"), F.lit(")"))
-            )
-            .when(has_score, F.col("predicted_disease"))
-            .otherwise(F.lit(S.NO_MODEL_DISEASE)),
-            "risk_level": F.when(~supported, F.lit(S.FALLBACK_RISK))
-            .when(has_score, risk)
-            .otherwise(F.lit(S.UNKNOWN_RISK)),
-            "probability": F.when(supported & has_score, F.col("probability")).otherwise(F.lit(0.0)),
+            "predicted_disease": F.expr(
+                "CASE WHEN NOT is_supported THEN concat('Unknown (Model untrained on ', crop_type, ')') "
+                f"WHEN probability IS NOT NULL THEN predicted_disease ELSE {no_model} END"
+            ),
+            "risk_level": F.expr(
+                f"CASE WHEN NOT is_supported THEN {lit(S.FALLBACK_RISK)} "
+                f"WHEN probability IS NOT NULL THEN {S.risk_level('probability')} ELSE {lit(S.UNKNOWN_RISK)} END"
+            ),
+            "probability": F.expr("CASE WHEN is_supported AND probability IS NOT NULL THEN probability ELSE 0D END"),
         }
-    ).withColumn(
-        "template_key",
-        F.when(~supported, F.lit(A.FALLBACK_KEY)).otherwise(S.template_key(F.col("risk_level"))),
     )
+    key = f"CASE WHEN NOT is_supported THEN {lit(A.FALLBACK_KEY)} ELSE {S.template_key('risk_level')} END"
+    return out.withColumn("template_key", F.expr(key))
 
 
 def with_weather(reports: DataFrame, weather_obs: DataFrame) -> DataFrame:
@@ -132,14 +130,11 @@ def with_weather(reports: DataFrame, weather_obs: DataFrame) -> DataFrame:
 def with_advice(reports: DataFrame, advice_templates: DataFrame) -> DataFrame:
     """Add template, advice_lang and the filled advice ``llm_recommendations``."""
     out = A.with_template(reports.withColumn("requested", F.col("lang_code")), advice_templates)
-    text = F.when(
-        F.col("template_key") == F.lit(A.FALLBACK_KEY),
-        A.fallback_advice(F.col("template"), F.col("crop_type"), F.col("description")),
-    ).when(
-        F.col("template_key").isNotNull(),
-        A.risk_advice(F.col("template"), F.col("predicted_disease"), F.col("temperature"), F.col("humidity")),
+    text = (
+        f"CASE WHEN template_key = {lit(A.FALLBACK_KEY)} THEN {A.fallback_advice('template', 'crop_type', 'description')} "
+        f"WHEN template_key IS NOT NULL THEN {A.risk_advice('template', 'predicted_disease', 'temperature', 'humidity')} END"
     )
-    return out.withColumn("llm_recommendations", text)
+    return out.withColumn("llm_recommendations", F.expr(text))
 
 
 def diagnose_frame(
@@ -147,16 +142,23 @@ def diagnose_frame(
     scorer: Scorer | None,
     coordinate_fallback: bool = False,
     reports: DataFrame | None = None,
+    weather: bool = True,
+    advice: bool = True,
 ) -> DataFrame:
     """Every report with its diagnosis columns; rejected reports carry only ``error``.
 
     ``reports`` overrides the field_reports table (a streaming micro-batch, for instance).
+    ``weather`` and ``advice`` can be switched off for jobs that need neither.
     """
     base = intake(tables.field_reports if reports is None else reports, coordinate_fallback)
     ok = with_route(R.accepted(base), tables.crop_config)
     ok = with_diagnosis(ok, scorer)
-    ok = with_weather(ok, tables.weather_obs)
-    ok = with_advice(ok, tables.advice_templates)
+    if weather:
+        ok = with_weather(ok, tables.weather_obs)
+    else:
+        ok = with_cells(ok).withColumns({"obs_id": F.lit(None).cast("bigint"), "temperature": F.lit(None).cast("double"), "humidity": F.lit(None).cast("double")})
+    if advice:
+        ok = with_advice(ok, tables.advice_templates)
     return ok.unionByName(R.rejected(base), allowMissingColumns=True)
 
 
@@ -240,8 +242,30 @@ def diagnose_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scored_frame(spark: SparkSession, data_dir: str, coordinate_fallback: bool = False) -> DataFrame:
+def scored_frame(
+    spark: SparkSession, data_dir: str, weather: bool = True, advice: bool = True, coordinate_fallback: bool = False
+) -> DataFrame:
     """Diagnosed accepted reports with stored scores, all columns, without storing anything."""
     tables = Tables(spark, data_dir)
     scorer = stored_scorer(tables.model_scores, tables.disease_classes)
-    return R.accepted(diagnose_frame(tables, scorer, coordinate_fallback))
+    return R.accepted(diagnose_frame(tables, scorer, coordinate_fallback, weather=weather, advice=advice))
+
+
+def predictions_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the no-model diagnosis appends to the predictions table (stored, then returned)."""
+    checkpoint_dir(spark)
+    tables = Tables(spark, data_dir)
+    diagnosed = diagnose_frame(tables, None).checkpoint(eager=True)
+    rows = prediction_rows(diagnosed).select(*PREDICTIONS_COLUMNS)
+    sinks.predictions_sink(rows, store_dir(spark, data_dir, "diagnose_reports") + "/predictions")
+    return rows
+
+
+def unsupported_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the diagnosis appends to the unsupported_crops table (stored, then returned)."""
+    checkpoint_dir(spark)
+    tables = Tables(spark, data_dir)
+    diagnosed = diagnose_frame(tables, None, weather=False).checkpoint(eager=True)
+    rows = unsupported_rows(diagnosed)
+    sinks.unsupported_sink(rows, store_dir(spark, data_dir, "diagnose_reports") + "/unsupported_crops")
+    return rows

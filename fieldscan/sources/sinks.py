@@ -38,10 +38,20 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_col: str) ->
     if stored is not None:
         present = stored.filter(F.col(partition_col).isin(dates)).select(*keys, partition_col)
         new = df.join(present, on=[*keys, partition_col], how="left_anti")
-    new.write.mode("append").partitionBy(partition_col).parquet(path)
+    clustered(new, partition_col, keys).write.mode("append").partitionBy(partition_col).parquet(path)
     return len(dates)
 
 
+def clustered(df: DataFrame, partition_col: str, keys: list[str]) -> DataFrame:
+    """Range-partition rows by (date, key) so each writer holds a few adjacent dates.
+
+    A busy date is split over several writers by the key, and the number of files stays
+    near the number of writers plus the number of dates.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(n, partition_col, *keys)
+
+
 def predictions_sink(df: DataFrame, path: str) -> int:
     """Append supported reports' results (created if absent), keyed by id, by report_date."""
     return append_new(df.select(*PREDICTIONS_COLUMNS), path, ["id"], "report_date")
