@@ -10,6 +10,7 @@ from fieldscan.operators import advice as A
 from fieldscan.plans.common import route_name, routed_reports
 from fieldscan.plans.diagnose import scored_frame
 from fieldscan.sources.tables import Tables
+from fieldscan.plans.views import with_views
 
 
 def advice_localize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,45 @@ def language_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted reports per advice language and route, to size translation work."""
     df = routed_reports(spark, data_dir, ["report_id", "lang_code"])
     return df.groupBy("lang_code", route_name().alias("route")).agg(F.count(F.lit(1)).alias("reports"))
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+ADVICE_LOCALIZE_SQL = with_views(
+    "SELECT report_id, template_key, lang_code AS requested, advice_lang, template FROM diag", "diag_scored"
+)
+ADVICE_TEXT_SQL = with_views("SELECT report_id, llm_recommendations, advice_lang FROM diag WHERE is_supported", "diag_scored")
+FALLBACK_ADVICE_SQL = with_views(
+    "SELECT report_id, llm_recommendations AS llm_estimate, advice_lang FROM diag WHERE NOT is_supported", "diag_plain"
+)
+ADVICE_PROMPT_SQL = with_views(
+    "SELECT report_id, 'You are an expert agronomist. The farmer describes the crop as: ''' || description || "
+    "'''. The ML model predicts ''' || predicted_disease || ''' with a ''' || risk_level || ''' risk level. Weather is ' || "
+    "temperature_text || '°C and ' || humidity_text || '% humidity. Generate actionable advice in simple layman terms in "
+    "the language: ' || native_language || '.' AS prompt FROM diag WHERE is_supported",
+    "diag_scored",
+)
+RESULT_FORMAT_SQL = with_views(
+    """SELECT report_id AS id,
+  CASE WHEN temperature IS NULL THEN 'N/A' ELSE temperature_text || '°C' END AS temperature_text,
+  CASE WHEN humidity IS NULL THEN 'N/A' ELSE humidity_text || '%' END AS humidity_text,
+  CASE WHEN NOT is_supported THEN '--' ELSE printf('%.2f', floor(probability * 10000 + 0.5) / 100) || '%' END AS probability_text,
+  CASE WHEN NOT is_supported OR risk_level = 'Unknown' THEN 'gray' WHEN risk_level = 'High' THEN 'red'
+       WHEN risk_level = 'Medium' THEN 'yellow' ELSE 'green' END AS color,
+  coalesce(llm_recommendations, 'No recommendations available.') AS advice_text
+FROM diag""",
+    "diag_scored",
+)
+TEMPLATE_COVERAGE_SQL = with_views(
+    """SELECT k.template_key, l.lang_code, t.template IS NOT NULL AS present,
+  CASE WHEN t.template IS NOT NULL THEN l.lang_code ELSE 'en' END AS served_lang,
+  (SELECT count(*) FROM diag d WHERE d.template_key = k.template_key AND d.lang_code = l.lang_code) AS reports
+FROM (VALUES ('high'), ('medium'), ('low'), ('fallback')) k(template_key)
+CROSS JOIN (VALUES ('en'), ('hi'), ('mr'), ('te'), ('ta'), ('gu'), ('es')) l(lang_code)
+LEFT JOIN tpl t ON t.template_key = k.template_key AND t.lang_code = l.lang_code""",
+    "diag_scored",
+)
+LANGUAGE_DEMAND_SQL = with_views(
+    "SELECT lang_code, CASE WHEN is_supported THEN 'supported' ELSE 'unsupported' END AS route, count(*) AS reports "
+    "FROM routed GROUP BY ALL",
+    "routed",
+)

@@ -26,6 +26,7 @@ from fieldscan.session import checkpoint_dir, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.config import supported_crops
 from fieldscan.sources.tables import Tables
+from fieldscan.plans.views import with_views
 
 # Columns of a prepared report that the pipeline carries.
 REPORT_COLUMNS = [
@@ -269,3 +270,25 @@ def unsupported_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = unsupported_rows(diagnosed)
     sinks.unsupported_sink(rows, store_dir(spark, data_dir, "diagnose_reports") + "/unsupported_crops")
     return rows
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+_RESPONSE = (
+    "SELECT report_id AS id, ts AS timestamp, predicted_disease, probability, risk_level, temperature, humidity, "
+    "llm_recommendations, is_supported FROM diag"
+)
+DIAGNOSE_REPORTS_SQL = with_views(_RESPONSE, "diag_plain")
+DIAGNOSE_SCORED_SQL = with_views(_RESPONSE, "diag_scored")
+PREDICTIONS_SINK_SQL = with_views(
+    "SELECT report_id AS id, ts AS timestamp, description, crop_image_path, soil_image_path, native_language, "
+    + ", ".join(f"coalesce({c}, 0.0) AS {c}" for c in ATTR_COLUMNS)
+    + ", temperature, humidity, predicted_disease, probability, risk_level, llm_recommendations, report_date "
+    "FROM diag WHERE is_supported",
+    "diag_plain",
+)
+UNSUPPORTED_SINK_SQL = with_views(
+    "SELECT report_id AS id, ts AS timestamp, description, crop_image_path, soil_image_path, native_language, "
+    "crop_type AS extracted_crop_type, soil_type AS extracted_soil_type, latitude, longitude, "
+    "llm_recommendations AS llm_estimate, report_date FROM diag WHERE NOT is_supported",
+    "diag_plain",
+)

@@ -21,6 +21,7 @@ from fieldscan.session import store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.config import supported_crops as load_supported_crops
 from fieldscan.sources.tables import Tables
+from fieldscan.plans.views import with_views
 
 
 def report_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,3 +238,78 @@ def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_value",
         F.coalesce("unseen", F.lit(0)).cast("bigint").alias("unseen"),
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+REPORT_DEFAULTS_SQL = with_views("SELECT report_id, description, native_language, explicit_crop_type FROM rep_base", "rep_base")
+REPORT_VALIDATE_SQL = with_views("SELECT report_id, latitude, longitude, error FROM rep", "rep")
+RECORD_STAMP_SQL = with_views("SELECT report_id AS id, ts AS timestamp, report_date FROM rep_base", "rep_base")
+CROP_DETECT_SQL = with_views("SELECT report_id, crop_type FROM rep", "rep")
+SOIL_INFER_SQL = with_views("SELECT report_id, soil_type FROM rep", "rep")
+LANGUAGE_CODE_SQL = with_views("SELECT report_id, lang_code FROM rep", "rep")
+FEATURE_EXTRACT_SQL = with_views(
+    "SELECT report_id, "
+    + ", ".join(f"coalesce({c}, 0.0) AS {c}" for c in ATTR_COLUMNS)
+    + ", crop_type, soil_type FROM rep",
+    "rep",
+)
+ATTRIBUTE_SELECT_SQL = "SELECT DISTINCT report_id, " + ", ".join(ATTR_COLUMNS) + " FROM field_reports"
+IMAGE_PATH_SQL = with_views(
+    "SELECT report_id, 'crop' AS kind, crop_image_path AS path FROM rep WHERE crop_image_path IS NOT NULL "
+    "UNION ALL SELECT report_id, 'soil', soil_image_path FROM rep WHERE soil_image_path IS NOT NULL",
+    "rep",
+)
+SUPPORTED_CROPS_SQL = with_views("SELECT crop FROM crops", "crops")
+CROP_SUPPORTED_SQL = with_views("SELECT report_id, crop_type, is_supported FROM routed", "routed")
+CROP_ROUTE_SQL = with_views(
+    "SELECT report_id, crop_type, CASE WHEN is_supported THEN 'supported' ELSE 'unsupported' END AS route FROM routed",
+    "routed",
+)
+FALLBACK_RESULT_SQL = with_views(
+    "SELECT report_id, 'Unknown (Model untrained on ' || crop_type || ')' AS predicted_disease, 0.0 AS probability, "
+    "'Fallback Estimate' AS risk_level, false AS is_supported FROM routed WHERE NOT is_supported",
+    "routed",
+)
+NO_MODEL_RESULT_SQL = with_views(
+    "SELECT report_id, 'Error: Model not loaded' AS predicted_disease, 0.0 AS probability, 'Unknown' AS risk_level "
+    "FROM routed WHERE is_supported",
+    "routed",
+)
+ERROR_QUARANTINE_SQL = with_views(
+    "SELECT report_id, error, raw_latitude, raw_longitude, received_at FROM rep WHERE error IS NOT NULL", "rep"
+)
+REPORT_INTAKE_SQL = with_views(
+    "SELECT report_id, device_id, received_at, ts AS timestamp, report_date, latitude, longitude, description, "
+    "native_language, explicit_crop_type, crop_image_name, soil_image_name, "
+    + ", ".join(ATTR_COLUMNS)
+    + " FROM rep WHERE error IS NULL",
+    "rep",
+)
+DUPLICATE_SUBMISSIONS_SQL = (
+    "SELECT report_id, any_value(device_id) AS device_id, count(*) AS copies FROM field_reports "
+    "GROUP BY report_id HAVING count(*) > 1"
+)
+DEVICE_ACTIVITY_SQL = with_views(
+    """SELECT rep.device_id, count(*) AS reports, count(*) FILTER (WHERE rep.error IS NOT NULL) AS rejected,
+  count(*) FILTER (WHERE rep.error IS NULL AND crops.crop IS NULL) AS unsupported,
+  min(rep.received_at) AS first_received, max(rep.received_at) AS last_received
+FROM rep LEFT JOIN crops ON crops.crop = rep.crop_type GROUP BY rep.device_id""",
+    "rep",
+    "crops",
+)
+REPORT_LATENCY_SQL = with_views(
+    """SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, count(*) AS reports,
+  quantile_disc(delay, 0.5) AS median_delay, max(delay) AS max_delay,
+  count(*) FILTER (WHERE delay > 86400) AS late_reports, count(*) FILTER (WHERE delay < 0) AS early_clock
+FROM (SELECT received_at, (epoch_us(received_at) - epoch_us(submitted_at)) / 1000000.0 AS delay
+      FROM rep_base WHERE submitted_at IS NOT NULL) d
+GROUP BY 1""",
+    "rep_base",
+)
+ATTRIBUTE_PROFILE_SQL = """WITH r AS (SELECT DISTINCT report_id, """ + ", ".join(ATTR_COLUMNS) + """ FROM field_reports),
+long AS (UNPIVOT r ON """ + ", ".join(ATTR_COLUMNS) + """ INTO NAME "column" VALUE value),
+seen AS (SELECT DISTINCT "column", value FROM (UNPIVOT labelled_reports ON """ + ", ".join(ATTR_COLUMNS) + """ INTO NAME "column" VALUE value) u)
+SELECT l."column", count(*) AS non_null, count(DISTINCT l.value) AS distinct_values, min(l.value) AS min_value,
+  max(l.value) AS max_value, count(*) FILTER (WHERE s.value IS NULL) AS unseen
+FROM long l LEFT JOIN seen s ON s."column" = l."column" AND s.value = l.value
+GROUP BY l."column\""""

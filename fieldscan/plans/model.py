@@ -15,6 +15,7 @@ from fieldscan.schemas import ATTR_COLUMNS
 from fieldscan.session import checkpoint_dir, store_dir
 from fieldscan.sources.bundle import ModelBundle, load_bundle
 from fieldscan.sources.tables import Tables
+from fieldscan.plans.views import with_views
 
 
 def bundle_path(spark: SparkSession, data_dir: str) -> str:
@@ -145,3 +146,40 @@ def diagnose_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train_and_save(spark, data_dir)
     bundle = load_bundle(spark, bundle_path(spark, data_dir))
     return D.run_diagnosis(spark, data_dir, "diagnose_with_model", lambda t: model_scorer(bundle))
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+_FILLED = ", ".join(f"coalesce({c}, 0.0) AS {c}" for c in ATTR_COLUMNS)
+LABEL_ENCODE_SQL = with_views(
+    "enc AS (SELECT \"column\", value, CAST(dense_rank() OVER (PARTITION BY \"column\" ORDER BY value) - 1 AS INTEGER) AS code "
+    f"FROM (SELECT DISTINCT \"column\", value FROM (UNPIVOT (SELECT {_FILLED} FROM labelled_reports) ON "
+    + ", ".join(ATTR_COLUMNS)
+    + " INTO NAME \"column\" VALUE value) u) d)\nSELECT r.report_id, "
+    + ", ".join(
+        f"coalesce((SELECT e.code FROM enc e WHERE e.\"column\" = '{c}' AND e.value = coalesce(r.{c}, 0.0)), 0) AS {c}"
+        for c in ATTR_COLUMNS
+    )
+    + " FROM rep r WHERE r.error IS NULL",
+    "rep",
+).replace("\nenc AS (", ",\nenc AS (", 1)
+LABEL_DISTRIBUTION_SQL = (
+    "SELECT disease, count(*) AS reports, count(*) / sum(count(*)) OVER () AS share "
+    "FROM (SELECT DISTINCT report_id, disease FROM labelled_reports) d GROUP BY disease"
+)
+_NB_X = ", ".join(f"coalesce({c}, 0.0)" for c in ATTR_COLUMNS)
+NAIVE_BAYES_FIT_SQL = f"""WITH lab AS (SELECT DISTINCT report_id, {_FILLED}, disease FROM labelled_reports),
+x AS (UNPIVOT lab ON {", ".join(ATTR_COLUMNS)} INTO NAME j VALUE v),
+train AS (SELECT * FROM x WHERE report_id % 5 <> 0 AND disease IS NOT NULL),
+n AS (SELECT count(DISTINCT report_id) AS n_all, count(DISTINCT disease) AS k FROM train),
+prior AS (SELECT disease, ln((count(DISTINCT report_id) + 1.0) / (SELECT n_all + k FROM n)) AS lp FROM train GROUP BY disease),
+s AS (SELECT disease, j, sum(v) AS s_cj FROM train GROUP BY ALL),
+theta AS (SELECT disease, j, ln((s_cj + 1.0) / (sum(s_cj) OVER (PARTITION BY disease) + 11.0)) AS lt FROM s),
+test AS (SELECT * FROM x WHERE report_id % 5 = 0),
+score AS (SELECT t.report_id, p.disease, p.lp + sum(t.v * th.lt) AS sc
+  FROM test t JOIN theta th ON th.j = t.j JOIN prior p ON p.disease = th.disease GROUP BY t.report_id, p.disease, p.lp),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY sc DESC, disease) AS rn,
+  sum(exp(sc)) OVER (PARTITION BY report_id) AS z FROM score),
+best AS (SELECT report_id, disease AS pd, sc AS m, z FROM ranked WHERE rn = 1)
+SELECT b.report_id, b.pd AS predicted_disease, exp(b.m) / b.z AS probability,
+  CASE WHEN l.disease IS NULL THEN NULL ELSE b.pd = l.disease END AS correct
+FROM best b JOIN (SELECT report_id, disease FROM lab WHERE report_id % 5 = 0) l ON l.report_id = b.report_id"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldscan.operators.clusters import grid_components
 from fieldscan.plans.common import accepted_reports, routed_reports
 from fieldscan.plans.diagnose import scored_frame
+from fieldscan.plans.views import with_views
 
 # A cell is hot in a week with at least this many High diagnoses.
 HOT_CELL_MIN_HIGH = 3
@@ -164,3 +165,46 @@ def report_sample(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_F
     keep = F.expr(f"(xxhash64(report_id, {int(seed)}L) & 9007199254740991L) / 9007199254740992D < {float(fraction)}D")
     prepared = R.prepare(Tables(spark, data_dir).field_reports).filter(keep)
     return R.one_per_report(R.accepted(prepared.select("report_id", "crop_type", "error"))).select("report_id", "crop_type")
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+_WEEK = "CAST(date_trunc('week', timezone('UTC', ts)) AS DATE)"
+DAILY_RISK_COUNTS_SQL = with_views("SELECT report_date, risk_level, count(*) AS reports FROM diag GROUP BY ALL", "diag_scored")
+DISEASE_HOTSPOTS_SQL = with_views(
+    f"""SELECT cell_lat, cell_lon, week_start, sum(h) AS high_reports, sum(n) AS reports,
+  arg_min(predicted_disease, struct_pack(a := -h, b := predicted_disease)) FILTER (WHERE h > 0) AS top_disease
+FROM (SELECT cell_lat, cell_lon, {_WEEK} AS week_start, predicted_disease, count(*) AS n,
+        count(*) FILTER (WHERE risk_level = 'High') AS h
+      FROM diag WHERE is_supported GROUP BY ALL) x
+GROUP BY ALL HAVING sum(h) > 0""",
+    "diag_scored",
+)
+TOP_DISEASES_BY_CELL_SQL = with_views(
+    """SELECT cell_lat, cell_lon, CAST(rk AS INTEGER) AS rank, predicted_disease, reports FROM (
+  SELECT *, row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY reports DESC, predicted_disease) AS rk FROM (
+    SELECT cell_lat, cell_lon, predicted_disease, count(*) AS reports FROM diag
+    WHERE risk_level IN ('Low', 'Medium', 'High') GROUP BY ALL) c) r
+WHERE rk <= 3""",
+    "diag_scored",
+)
+OUTBREAK_CLUSTERS_SQL = with_views(
+    f"""hot AS (SELECT {_WEEK} AS week_start, cell_lat, cell_lon, count(*) AS high_reports FROM diag
+  WHERE risk_level = 'High' GROUP BY ALL HAVING count(*) >= 3),
+walk AS (
+  SELECT week_start, cell_lat, cell_lon, cell_lat AS r_lat, cell_lon AS r_lon FROM hot
+  UNION
+  SELECT w.week_start, w.cell_lat, w.cell_lon, h.cell_lat, h.cell_lon FROM walk w JOIN hot h
+    ON h.week_start = w.week_start AND abs(h.cell_lat - w.r_lat) <= 1 AND abs(h.cell_lon - w.r_lon) <= 1
+),
+lab AS (SELECT week_start, cell_lat, cell_lon, min(struct_pack(a := r_lat, b := r_lon)) AS lbl FROM walk GROUP BY ALL)
+SELECT h.week_start, h.cell_lat, h.cell_lon, h.high_reports, l.lbl.a AS cluster_lat, l.lbl.b AS cluster_lon,
+  count(*) OVER (PARTITION BY h.week_start, l.lbl) AS cluster_cells
+FROM hot h JOIN lab l USING (week_start, cell_lat, cell_lon)""",
+    "diag_scored",
+).replace("\nhot AS (", ",\nhot AS (", 1).replace("WITH ", "WITH RECURSIVE ", 1)
+TRAINING_BACKLOG_SQL = with_views(
+    "SELECT crop_type AS extracted_crop_type, soil_type AS extracted_soil_type, count(*) AS reports, "
+    "count(*) FILTER (WHERE crop_image_name IS NOT NULL AND crop_image_name <> '') AS with_image, "
+    "min(ts) AS first_seen, max(ts) AS last_seen FROM routed WHERE NOT is_supported GROUP BY ALL",
+    "routed",
+)

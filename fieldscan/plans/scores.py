@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldscan.operators.scores import with_label, with_top_class
 from fieldscan.sources.tables import Tables
+from fieldscan.plans.views import with_views
 
 OLD_VERSION = "rf-2026.07.1"
 NEW_VERSION = "rf-2026.09.2"
@@ -81,3 +82,36 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     df = scored_rows(spark, data_dir).filter(F.col("probability").isNotNull())
     q = df.groupBy("model_version").agg(F.percentile_approx("probability", [0.5, 0.9], 10000).alias("q"))
     return q.select("model_version", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+PROBABILITY_ALIGN_SQL = with_views("SELECT score_id, report_id, aligned FROM scores", "scores")
+TOP_CLASS_SQL = with_views("SELECT score_id, probability, class_id FROM scores", "scores")
+LABEL_DECODE_SQL = with_views(
+    "SELECT s.score_id, s.class_id, coalesce(c.disease, 'Class_' || CAST(s.class_id AS VARCHAR)) AS predicted_disease "
+    "FROM scores s LEFT JOIN classes c ON c.class_id = s.class_id WHERE s.class_id IS NOT NULL",
+    "scores",
+    "classes",
+)
+RISK_LEVEL_SQL = with_views("SELECT score_id, probability, risk_level FROM scores", "scores")
+CLASS_REMAP_SQL = with_views(
+    "SELECT score_id, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS dense_index, "
+    "classes[list_position(probs, list_max(probs))] AS class_id FROM scores WHERE valid",
+    "scores",
+)
+MODEL_VERSION_DRIFT_SQL = with_views(
+    "SELECT model_version, count(*) AS rows, count(DISTINCT report_id) AS reports, count(probability) AS valid_rows, "
+    "avg(probability) AS mean_probability, count(*) FILTER (WHERE risk_level = 'Low' AND probability IS NOT NULL) AS low, "
+    "count(*) FILTER (WHERE risk_level = 'Medium' AND probability IS NOT NULL) AS medium, "
+    "count(*) FILTER (WHERE risk_level = 'High' AND probability IS NOT NULL) AS high FROM scores GROUP BY model_version",
+    "scores",
+)
+RISK_TRANSITIONS_SQL = with_views(
+    f"""SELECT o.risk_level AS old_risk, n.risk_level AS new_risk, count(*) AS reports FROM
+  (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY scored_at DESC, score_id DESC) AS rn
+     FROM scores WHERE model_version = '{OLD_VERSION}') x WHERE rn = 1) o
+  JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY scored_at DESC, score_id DESC) AS rn
+     FROM scores WHERE model_version = '{NEW_VERSION}') y WHERE rn = 1) n ON n.report_id = o.report_id
+GROUP BY ALL""",
+    "scores",
+)

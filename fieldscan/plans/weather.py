@@ -10,6 +10,7 @@ from fieldscan.plans.common import accepted_reports
 from fieldscan.session import store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables
+from fieldscan.plans.views import with_views
 
 READING_COLUMNS = ["obs_id", "observed_at", "latitude", "longitude", "cell_lat", "cell_lon", "temperature", "humidity"]
 
@@ -72,3 +73,22 @@ def weather_daily_cell(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("temperature").alias("avg_temperature"),
         F.avg("humidity").alias("avg_humidity"),
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+WEATHER_PARSE_SQL = with_views("SELECT obs_id, temperature, humidity FROM obs", "obs")
+WEATHER_INTAKE_SQL = with_views(
+    "SELECT obs_id, observed_at, latitude, longitude, cell_lat, cell_lon, temperature, humidity FROM obs", "obs"
+)
+WEATHER_ENRICH_SQL = with_views("SELECT report_id, obs_id, temperature, humidity FROM enriched", "enriched")
+WEATHER_COVERAGE_SQL = with_views(
+    "SELECT report_date, count(*) AS reports, count(obs_id) AS matched, count(temperature) AS with_temperature, "
+    "count(humidity) AS with_humidity FROM enriched GROUP BY report_date",
+    "enriched",
+)
+WEATHER_DAILY_CELL_SQL = with_views(
+    "SELECT cell_lat, cell_lon, CAST(timezone('UTC', observed_at) AS DATE) AS obs_date, count(*) AS readings, "
+    "min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(temperature) AS avg_temperature, "
+    "avg(humidity) AS avg_humidity FROM obs GROUP BY ALL",
+    "obs",
+)
