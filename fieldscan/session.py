@@ -49,11 +49,14 @@ def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Folder a job stores its tables in for one input folder.
 
     ``fieldscan.store.dir`` names the root; otherwise the tables go under the shared
-    checkpoint folder.  The input folder's path keys the subfolder, so rerunning a job
-    on the same input writes to (and deduplicates against) the same tables.
+    checkpoint folder.  The input folder's path (and the library version, whose stored
+    layout it is) keys the subfolder, so rerunning a job on the same input writes to, and
+    deduplicates against, the same tables.
     """
     root = spark.conf.get(STORE_CONF, None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/fieldscan-store"
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    from fieldscan import __version__
+
+    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{key}/{job}"

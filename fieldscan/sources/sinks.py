@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscan.schemas import PREDICTIONS_COLUMNS, REJECTS_COLUMNS, UNSUPPORTED_COLUMNS
+from fieldscan.schemas import PREDICTIONS_COLUMNS, REJECTS_COLUMNS, RESPONSE_COLUMNS, UNSUPPORTED_COLUMNS
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -71,3 +71,8 @@ def archive_sink(df: DataFrame, path: str) -> int:
     """Append archived uploads (report_id, kind, path, bytes), keyed by report and kind."""
     cols = ["report_id", "kind", "path", "size_bytes", "content", "report_date"]
     return append_new(df.select(*cols), path, ["report_id", "kind"], "report_date")
+
+
+def responses_sink(df: DataFrame, path: str) -> int:
+    """Append the nine response fields of accepted reports, keyed by id, by report_date."""
+    return append_new(df.select(*RESPONSE_COLUMNS, "report_date"), path, ["id"], "report_date")
