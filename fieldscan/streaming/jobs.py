@@ -23,6 +23,7 @@ from fieldscan.schemas import RESPONSE_COLUMNS
 from fieldscan.session import checkpoint_dir, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables, read_table_stream, table_path
+from fieldscan.plans.views import with_views
 
 # Resent copies repeat the arrival time, so state older than this behind the newest
 # arrival can be dropped: a later copy is then discarded as late data.
@@ -239,3 +240,28 @@ def latest_cells(spark: SparkSession, path: str) -> DataFrame:
     rows = _stored(spark, path)
     best = rows.groupBy("cell_lat", "cell_lon").agg(F.max_by(F.struct("obs_id", "observed_at", "temperature", "humidity"), "batch").alias("r"))
     return best.select("cell_lat", "cell_lon", "r.*")
+
+
+# Reference SQL (DuckDB) for the final state of each stream; tests compare the jobs with it.
+_PLACES = """cellnames AS (
+  SELECT cell_lat, cell_lon, arg_min(place_name, place_id) AS place_name FROM (
+    SELECT CAST(floor(latitude / 0.25) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.25) AS BIGINT) AS cell_lon, place_id,
+      coalesce(nullif(village, ''), nullif(town, ''), nullif(city, ''), nullif(county, ''), 'Known Area') AS place_name
+    FROM place_names) p GROUP BY ALL
+)"""
+HIGH_RISK_ALERTS_STREAM_SQL = with_views(
+    "\nSELECT d.report_id AS id, d.ts AS timestamp, d.predicted_disease, d.probability, c.place_name, d.lang_code "
+    "FROM diag d LEFT JOIN cellnames c ON c.cell_lat = d.cell_lat AND c.cell_lon = d.cell_lon WHERE d.risk_level = 'High'",
+    "diag_scored",
+).replace("\n\nSELECT d.report_id", ",\n" + _PLACES + "\nSELECT d.report_id", 1)
+RISK_COUNTS_STREAM_SQL = with_views(
+    "SELECT date_trunc('hour', ts) AS window_start, risk_level, count(*) AS reports FROM diag "
+    "WHERE received_at <= date_trunc('hour', ts) + INTERVAL 25 HOUR GROUP BY ALL",
+    "diag_scored",
+)
+REPORT_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM field_reports"
+LATEST_WEATHER_STREAM_SQL = with_views(
+    "SELECT cell_lat, cell_lon, obs_id, observed_at, temperature, humidity FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY cell_lat, cell_lon ORDER BY observed_at DESC, obs_id DESC) AS rn FROM obs) o WHERE rn = 1",
+    "obs",
+)
