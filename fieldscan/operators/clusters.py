@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldscan.session import checkpoint_dir
+from fieldscan.session import checkpoint_dir, materialize
 
 # The eight neighbours of a cell and the cell itself.
 NEIGHBOUR_OFFSETS = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
@@ -19,8 +19,8 @@ def grid_components(cells: DataFrame, groups: list[str], lat: str = "cell_lat",
     connected.  Edges come from an equi-join of every cell's nine neighbour keys with the
     cells (no pairwise comparison).  Labels then spread by min-label propagation with
     pointer jumping (a label's own label is taken too), which needs a number of rounds
-    logarithmic in practice; each round's labels are checkpointed to the shared checkpoint
-    folder so lineage stays short.  Returns ``groups + [lat, lon, label_lat, label_lon]``.
+    logarithmic in practice; each round's labels are written to the shared checkpoint folder so
+    lineage stays short.  Returns ``groups + [lat, lon, label_lat, label_lon]``.
     """
     checkpoint_dir(cells.sparkSession)
     nodes = cells.select(*groups, F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
@@ -33,17 +33,17 @@ def grid_components(cells: DataFrame, groups: list[str], lat: str = "cell_lat",
         (F.col("_lon") + F.col("_o.db")).alias("_nlon"),
     )
     targets = nodes.select(*groups, F.col("_lat").alias("_nlat"), F.col("_lon").alias("_nlon"))
-    edges = probes.join(targets, on=[*groups, "_nlat", "_nlon"], how="inner").checkpoint(eager=True)
+    edges = materialize(probes.join(targets, on=[*groups, "_nlat", "_nlon"], how="inner"), "cell_edges")
 
     labels = nodes.select(*groups, "_lat", "_lon", F.struct(F.col("_lat").alias("a"), F.col("_lon").alias("b")).alias("_label"))
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels, "cell_labels")
     for _ in range(MAX_ROUNDS):
         neighbour_labels = edges.join(
             labels.select(*groups, F.col("_lat").alias("_nlat"), F.col("_lon").alias("_nlon"), F.col("_label").alias("_nl")),
             on=[*groups, "_nlat", "_nlon"],
         )
         spread = neighbour_labels.groupBy(*groups, "_lat", "_lon").agg(F.min("_nl").alias("_label"))
-        new_labels = _jump(spread, groups).checkpoint(eager=True)
+        new_labels = materialize(_jump(spread, groups), "cell_labels")
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), on=[*groups, "_lat", "_lon"])

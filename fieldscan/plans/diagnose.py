@@ -8,6 +8,7 @@ behind a row bound.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from fieldscan.operators.images import archive_rows
 from fieldscan.operators.scores import latest_per_report, with_label
 from fieldscan.operators.weather import latest_reading, readings, with_cells
 from fieldscan.schemas import ATTR_COLUMNS, PREDICTIONS_COLUMNS, RESPONSE_COLUMNS
-from fieldscan.session import checkpoint_dir, store_dir
+from fieldscan.session import checkpoint_dir, materialize, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.config import supported_crops
 from fieldscan.sources.tables import Tables
@@ -60,8 +61,14 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 
 def intake(field_reports: DataFrame, coordinate_fallback: bool = False) -> DataFrame:
-    """Prepared reports, one row per report_id, rejected ones included (``error`` set)."""
-    return R.one_per_report(R.prepare(field_reports, coordinate_fallback).select(*REPORT_COLUMNS))
+    """Prepared reports, one row per report_id, rejected ones included (``error`` set).
+
+    Copies are collapsed on the raw rows first: the pipeline carries almost every column,
+    so this shuffle costs the same either way, and the per-row rules then run spread over
+    all partitions of the shuffle instead of the input splits.
+    """
+    raw = R.one_per_report(field_reports)
+    return R.prepare(raw, coordinate_fallback).select(*REPORT_COLUMNS)
 
 
 def with_route(reports: DataFrame, crop_config: DataFrame) -> DataFrame:
@@ -205,11 +212,25 @@ def reject_rows(diagnosed: DataFrame) -> DataFrame:
 
 
 def store_diagnosis(diagnosed: DataFrame, report_images: DataFrame, target: str) -> None:
-    """Write predictions, unsupported_crops, rejects and the image archive under ``target``."""
-    sinks.predictions_sink(prediction_rows(diagnosed), f"{target}/predictions")
-    sinks.unsupported_sink(unsupported_rows(diagnosed), f"{target}/unsupported_crops")
-    sinks.rejects_sink(reject_rows(diagnosed), f"{target}/rejects")
-    sinks.archive_sink(archive_rows(R.accepted(diagnosed), report_images), f"{target}/image_archive")
+    """Write predictions, unsupported_crops, rejects and the image archive under ``target``.
+
+    The four tables are independent, so their write jobs are submitted concurrently and
+    share the cluster; each is key-checked, so a retried write stores nothing twice.
+    """
+    writes = [
+        lambda: sinks.predictions_sink(prediction_rows(diagnosed), f"{target}/predictions"),
+        lambda: sinks.unsupported_sink(unsupported_rows(diagnosed), f"{target}/unsupported_crops"),
+        lambda: sinks.rejects_sink(reject_rows(diagnosed), f"{target}/rejects"),
+        lambda: sinks.archive_sink(archive_rows(R.accepted(diagnosed), report_images), f"{target}/image_archive"),
+    ]
+    run_concurrently(writes)
+
+
+def run_concurrently(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions from driver threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
 
 
 def run_diagnosis(
@@ -226,7 +247,7 @@ def run_diagnosis(
     """
     checkpoint_dir(spark)
     tables = Tables(spark, data_dir)
-    diagnosed = diagnose_frame(tables, scorer_for(tables)).checkpoint(eager=True)
+    diagnosed = materialize(diagnose_frame(tables, scorer_for(tables)), job)
     store_diagnosis(diagnosed, tables.report_images, target or store_dir(spark, data_dir, job))
     return responses(diagnosed)
 
@@ -256,7 +277,7 @@ def predictions_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the no-model diagnosis appends to the predictions table (stored, then returned)."""
     checkpoint_dir(spark)
     tables = Tables(spark, data_dir)
-    diagnosed = diagnose_frame(tables, None).checkpoint(eager=True)
+    diagnosed = materialize(diagnose_frame(tables, None), "predictions_sink")
     rows = prediction_rows(diagnosed).select(*PREDICTIONS_COLUMNS)
     sinks.predictions_sink(rows, store_dir(spark, data_dir, "diagnose_reports") + "/predictions")
     return rows
@@ -266,7 +287,7 @@ def unsupported_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the diagnosis appends to the unsupported_crops table (stored, then returned)."""
     checkpoint_dir(spark)
     tables = Tables(spark, data_dir)
-    diagnosed = diagnose_frame(tables, None, weather=False).checkpoint(eager=True)
+    diagnosed = materialize(diagnose_frame(tables, None, weather=False), "unsupported_sink")
     rows = unsupported_rows(diagnosed)
     sinks.unsupported_sink(rows, store_dir(spark, data_dir, "diagnose_reports") + "/unsupported_crops")
     return rows

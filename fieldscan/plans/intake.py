@@ -17,7 +17,7 @@ from fieldscan.operators.quantiles import exact_quantile
 from fieldscan.plans.common import accepted_reports, distinct_reports, route_name, routed_reports
 from fieldscan.plans.diagnose import REPORT_COLUMNS, intake
 from fieldscan.schemas import ATTR_COLUMNS
-from fieldscan.session import store_dir
+from fieldscan.session import materialize, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.config import supported_crops as load_supported_crops
 from fieldscan.sources.tables import Tables
@@ -120,7 +120,7 @@ def no_model_result(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected reports with their reason and raw coordinates, also stored in the rejects table."""
     cols = ["report_id", "error", "raw_latitude", "raw_longitude", "received_at", "report_date"]
-    rejects = R.rejected(distinct_reports(spark, data_dir, cols)).checkpoint(eager=True)
+    rejects = materialize(R.rejected(distinct_reports(spark, data_dir, cols)), "error_quarantine")
     sinks.rejects_sink(rejects, store_dir(spark, data_dir, "report_intake") + "/rejects")
     return rejects.drop("report_date")
 
@@ -144,7 +144,7 @@ INTAKE_COLUMNS = [
 
 def report_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, stamped, deduplicated reports, stored by report date; rejected ones quarantined."""
-    base = intake(Tables(spark, data_dir).field_reports).checkpoint(eager=True)
+    base = materialize(intake(Tables(spark, data_dir).field_reports), "report_intake")
     target = store_dir(spark, data_dir, "report_intake")
     sinks.rejects_sink(
         R.rejected(base).select("report_id", "error", "raw_latitude", "raw_longitude", "received_at", "report_date"),

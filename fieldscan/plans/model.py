@@ -12,7 +12,7 @@ from fieldscan.operators import reports as R
 from fieldscan.plans import diagnose as D
 from fieldscan.plans.common import accepted_reports, routed_reports
 from fieldscan.schemas import ATTR_COLUMNS
-from fieldscan.session import checkpoint_dir, store_dir
+from fieldscan.session import checkpoint_dir, materialize, store_dir
 from fieldscan.sources.bundle import ModelBundle, load_bundle
 from fieldscan.sources.tables import Tables
 from fieldscan.plans.views import with_views
@@ -98,8 +98,8 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checkpoint_dir(spark)
     rows = M.reviewed(Tables(spark, data_dir).labelled_reports)
-    train = rows.filter(~M.is_held_out() & F.col("disease").isNotNull()).checkpoint(eager=True)
-    target = M.target_encoder(train).checkpoint(eager=True)
+    train = materialize(rows.filter(~M.is_held_out() & F.col("disease").isNotNull()), "nb_train")
+    target = materialize(M.target_encoder(train), "nb_target")
     model = M.naive_bayes(1.0).fit(M.assemble(M.label_codes(train, target)))
     test = M.assemble(rows.filter(M.is_held_out()))
     model.setProbabilityCol("_pv").setRawPredictionCol("_raw").setPredictionCol("_pred")

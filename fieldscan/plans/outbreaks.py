@@ -12,6 +12,7 @@ from fieldscan.operators.clusters import grid_components
 from fieldscan.plans.common import accepted_reports, routed_reports
 from fieldscan.plans.diagnose import scored_frame
 from fieldscan.plans.views import with_views
+from fieldscan.session import materialize
 
 # A cell is hot in a week with at least this many High diagnoses.
 HOT_CELL_MIN_HIGH = 3
@@ -69,7 +70,7 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("high_reports"))
         .filter(F.col("high_reports") >= HOT_CELL_MIN_HIGH)
     )
-    hot = hot.checkpoint(eager=True)
+    hot = materialize(hot, "hot_cells")
     labels = grid_components(hot, ["week_start"])
     sizes = labels.groupBy("week_start", "label_lat", "label_lon").agg(F.count(F.lit(1)).alias("cluster_cells"))
     out = hot.join(labels, ["week_start", "cell_lat", "cell_lon"]).join(sizes, ["week_start", "label_lat", "label_lon"])
@@ -92,7 +93,8 @@ def hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = HOTSPOT_CLUSTERS
     df = scored_frame(spark, data_dir, weather=False, advice=False).filter(F.col("risk_level") == "High")
     points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(
         df.select("report_id", "latitude", "longitude")
-    ).checkpoint(eager=True)
+    )
+    points = materialize(points, "hotspot_points")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
     assigned = model.transform(points).groupBy("cluster").agg(F.count(F.lit(1)).alias("reports"))
     centres = spark.createDataFrame(

@@ -18,7 +18,7 @@ from fieldscan.operators import advice as A
 from fieldscan.operators.scores import latest_valid_per_report, with_label
 from fieldscan.plans import diagnose as D
 from fieldscan.plans.views import with_views
-from fieldscan.session import checkpoint_dir, store_dir
+from fieldscan.session import checkpoint_dir, materialize, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables
 
@@ -71,7 +71,7 @@ def merge_scores(
     ).select(*stored.columns)
     # The rewritten partitions are computed from a checkpointed copy, so overwriting the
     # files they were read from is safe.
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "rescore_merge")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path)
 
 
@@ -80,7 +80,7 @@ def rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     tables = Tables(spark, data_dir)
     path = store_dir(spark, data_dir, "rescore_merge") + "/predictions"
-    diagnosed = D.diagnose_frame(tables, None).checkpoint(eager=True)
+    diagnosed = materialize(D.diagnose_frame(tables, None), "rescore_predictions")
     sinks.predictions_sink(D.prediction_rows(diagnosed), path)
     merge_scores(spark, path, tables.model_scores, tables.disease_classes, tables.advice_templates)
     return read_predictions(spark, path).select("id", *MERGED_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldscan.operators.weather import latest_reading, readings, with_cells
 from fieldscan.plans.common import accepted_reports
-from fieldscan.session import store_dir
+from fieldscan.session import materialize, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables
 from fieldscan.plans.views import with_views
@@ -27,7 +27,7 @@ def weather_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed readings by grid cell, one per obs_id, stored keyed by obs_id and partitioned by date."""
-    rows = distinct_readings(spark, data_dir).select(*READING_COLUMNS).checkpoint(eager=True)
+    rows = materialize(distinct_readings(spark, data_dir).select(*READING_COLUMNS), "weather_intake")
     stored = rows.withColumn("obs_date", F.to_date("observed_at"))
     sinks.append_new(stored, store_dir(spark, data_dir, "weather_intake") + "/readings", ["obs_id"], "obs_date")
     return rows

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC everywhere, adaptive execution on.
 RECOMMENDED_CONF = {
@@ -60,3 +61,16 @@ def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 
     key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{key}/{job}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan in a single pass and
+    stores columns, so later readers prune to the columns they need.  Each call writes a
+    new folder; executors lost afterwards cost no recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/fieldscan-stage/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -24,22 +24,23 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], partition_col: str) -> int:
-    """Append the rows of ``df`` whose key is not stored yet; returns the number of dates touched.
+    """Append the rows of ``df`` whose key is not stored yet; returns the number of rows offered.
 
     ``df`` must hold each key once.  The table is created on first use and partitioned by
-    ``partition_col``; a key always lies in one partition, as it is derived from the row.
+    ``partition_col``; a key always lies in one partition, as it is derived from the row,
+    so only the stored partitions of the new rows' dates are read for the key check.
     """
     spark = df.sparkSession
-    dates = [r[0] for r in df.select(partition_col).distinct().collect()]
-    if not dates:
-        return 0
     stored = read_stored(spark, path)
     new = df
     if stored is not None:
+        dates = [r[0] for r in df.select(partition_col).distinct().collect()]
+        if not dates:
+            return 0
         present = stored.filter(F.col(partition_col).isin(dates)).select(*keys, partition_col)
         new = df.join(present, on=[*keys, partition_col], how="left_anti")
     clustered(new, partition_col, keys).write.mode("append").partitionBy(partition_col).parquet(path)
-    return len(dates)
+    return 1
 
 
 def clustered(df: DataFrame, partition_col: str, keys: list[str]) -> DataFrame:
