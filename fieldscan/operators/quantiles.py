@@ -7,12 +7,20 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldscan.session import materialize
+
 # Rank accuracy of the sketch that brackets the exact value (relative error 1/accuracy).
 SKETCH_ACCURACY = 100_000
 
 
 def exact_quantile(
-    df: DataFrame, groups: list[str], value: str, q: float, out: str, accuracy: int = SKETCH_ACCURACY
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    q: float,
+    out: str,
+    accuracy: int = SKETCH_ACCURACY,
+    stage: bool = True,
 ) -> DataFrame:
     """Per group, the smallest value v with at least ``q`` of the group's values <= v.
 
@@ -20,11 +28,16 @@ def exact_quantile(
     group) first brackets it between two values whose ranks are guaranteed to lie below
     and above the target; the values below the bracket are only counted, and just the
     values inside it (about 4/accuracy of the group) are ranked exactly.  NULL values are
-    ignored.  Returns ``groups + [out]``.
+    ignored.  The narrow input is staged once in the shared checkpoint folder, as three
+    passes read it (``stage=False`` when the caller already staged it).  Returns
+    ``groups + [out]``.
     """
     margin = 2.0 / accuracy
     lo_q, hi_q = max(q - margin, 0.0), min(q + margin, 1.0)
     vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    if stage:
+        # The narrow (group, value) rows are read three times below; stage them once.
+        vals = materialize(vals, "quantile_values")
     stats = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),

@@ -145,6 +145,27 @@ def with_advice(reports: DataFrame, advice_templates: DataFrame) -> DataFrame:
     return out.withColumn("llm_recommendations", F.expr(text))
 
 
+# Columns a diagnosis adds; rejected reports carry NULL in all of them.
+DIAGNOSIS_COLUMNS = [
+    "is_supported",
+    "model_version",
+    "probability",
+    "class_id",
+    "predicted_disease",
+    "risk_level",
+    "template_key",
+    "cell_lat",
+    "cell_lon",
+    "obs_id",
+    "temperature",
+    "humidity",
+    "requested",
+    "template",
+    "advice_lang",
+    "llm_recommendations",
+]
+
+
 def diagnose_frame(
     tables: Tables,
     scorer: Scorer | None,
@@ -155,19 +176,29 @@ def diagnose_frame(
 ) -> DataFrame:
     """Every report with its diagnosis columns; rejected reports carry only ``error``.
 
-    ``reports`` overrides the field_reports table (a streaming micro-batch, for instance).
-    ``weather`` and ``advice`` can be switched off for jobs that need neither.
+    Rejected reports travel through the same plan (their grid cell is NULL, so no reading
+    matches) and their diagnosis columns are cleared at the end: the reports are read and
+    shuffled once, with no second branch.  ``reports`` overrides the field_reports table
+    (a streaming micro-batch, for instance); ``weather`` and ``advice`` can be switched
+    off for jobs that need neither.
     """
     base = intake(tables.field_reports if reports is None else reports, coordinate_fallback)
-    ok = with_route(R.accepted(base), tables.crop_config)
-    ok = with_diagnosis(ok, scorer)
+    out = with_route(base, tables.crop_config)
+    out = with_diagnosis(out, scorer)
     if weather:
-        ok = with_weather(ok, tables.weather_obs)
+        out = with_weather(out, tables.weather_obs)
     else:
-        ok = with_cells(ok).withColumns({"obs_id": F.lit(None).cast("bigint"), "temperature": F.lit(None).cast("double"), "humidity": F.lit(None).cast("double")})
+        out = with_cells(out).withColumns(
+            {
+                "obs_id": F.lit(None).cast("bigint"),
+                "temperature": F.lit(None).cast("double"),
+                "humidity": F.lit(None).cast("double"),
+            }
+        )
     if advice:
-        ok = with_advice(ok, tables.advice_templates)
-    return ok.unionByName(R.rejected(base), allowMissingColumns=True)
+        out = with_advice(out, tables.advice_templates)
+    ok = F.col("error").isNull()
+    return out.withColumns({c: F.when(ok, F.col(c)) for c in DIAGNOSIS_COLUMNS if c in out.columns})
 
 
 def responses(diagnosed: DataFrame) -> DataFrame:

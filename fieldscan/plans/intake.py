@@ -191,13 +191,14 @@ def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_date("received_at").alias("received_date"),
         F.expr("(unix_micros(received_at) - unix_micros(submitted_at)) / 1000000D").alias("delay"),
     )
+    df = materialize(df, "report_delays")
     summary = df.groupBy("received_date").agg(
         F.count(F.lit(1)).alias("reports"),
         F.max("delay").alias("max_delay"),
         F.count_if(F.col("delay") > 86400).alias("late_reports"),
         F.count_if(F.col("delay") < 0).alias("early_clock"),
     )
-    median = exact_quantile(df, ["received_date"], "delay", 0.5, "median_delay")
+    median = exact_quantile(df, ["received_date"], "delay", 0.5, "median_delay", stage=False)
     out = summary.join(median, on="received_date", how="left")
     return out.select("received_date", "reports", "median_delay", "max_delay", "late_reports", "early_clock")
 
