@@ -9,7 +9,6 @@ from fieldscan.session import checkpoint_dir, materialize
 
 # The eight neighbours of a cell and the cell itself.
 NEIGHBOUR_OFFSETS = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
-MAX_ROUNDS = 64
 
 
 def grid_components(cells: DataFrame, groups: list[str], lat: str = "cell_lat", lon: str = "cell_lon") -> DataFrame:
@@ -37,7 +36,7 @@ def grid_components(cells: DataFrame, groups: list[str], lat: str = "cell_lat",
 
     labels = nodes.select(*groups, "_lat", "_lon", F.struct(F.col("_lat").alias("a"), F.col("_lon").alias("b")).alias("_label"))
     labels = materialize(labels, "cell_labels")
-    for _ in range(MAX_ROUNDS):
+    while True:
         neighbour_labels = edges.join(
             labels.select(*groups, F.col("_lat").alias("_nlat"), F.col("_lon").alias("_nlon"), F.col("_label").alias("_nl")),
             on=[*groups, "_nlat", "_nlon"],

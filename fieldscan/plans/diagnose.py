@@ -123,9 +123,21 @@ def with_diagnosis(reports: DataFrame, scorer: Scorer | None) -> DataFrame:
     return out.withColumn("template_key", F.expr(key))
 
 
-def with_weather(reports: DataFrame, weather_obs: DataFrame) -> DataFrame:
-    """Add cells and the current reading: obs_id, temperature, humidity (NULL when none)."""
-    joined = latest_reading(with_cells(reports), readings(weather_obs))
+def with_weather(reports: DataFrame, weather_obs: DataFrame, raw_reports: DataFrame | None = None) -> DataFrame:
+    """Add cells and the current reading: obs_id, temperature, humidity (NULL when none).
+
+    The as-of join runs on narrow keys (report_id, cell, time) only; its result is reduced
+    to one reading per report_id and joined back on report_id, on which the wide report
+    rows are already partitioned.  So the wide rows (long descriptions included) are not
+    shuffled for the weather, and a busy cell's partition holds only small rows.  With
+    ``raw_reports`` the keys come straight from the raw input (copies collapse after the
+    as-of join), so they need no shuffle of their own before it.
+    """
+    source = reports if raw_reports is None else R.prepare(raw_reports)
+    keys = with_cells(R.accepted(source).select("report_id", "latitude", "longitude", "timestamp"))
+    found = latest_reading(keys, readings(weather_obs)).select("report_id", "reading")
+    found = found.filter(F.col("reading").isNotNull()).dropDuplicates(["report_id"])
+    joined = with_cells(reports).join(found, on="report_id", how="left")
     return joined.withColumns(
         {
             "obs_id": F.col("reading.obs_id"),
@@ -182,11 +194,12 @@ def diagnose_frame(
     (a streaming micro-batch, for instance); ``weather`` and ``advice`` can be switched
     off for jobs that need neither.
     """
-    base = intake(tables.field_reports if reports is None else reports, coordinate_fallback)
+    raw = tables.field_reports if reports is None else reports
+    base = intake(raw, coordinate_fallback)
     out = with_route(base, tables.crop_config)
     out = with_diagnosis(out, scorer)
     if weather:
-        out = with_weather(out, tables.weather_obs)
+        out = with_weather(out, tables.weather_obs, None if coordinate_fallback else raw)
     else:
         out = with_cells(out).withColumns(
             {

@@ -34,10 +34,16 @@ def weather_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_reports(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """Accepted reports with ``columns`` and the current reading (struct ``reading``)."""
+    """Accepted reports with ``columns`` and the current reading (struct ``reading``).
+
+    The as-of join runs on the raw rows' narrow keys; copies collapse afterwards.
+    """
+    from fieldscan.operators import reports as R
+
     cols = list(dict.fromkeys(["report_id", "timestamp", "latitude", "longitude", *columns]))
-    reports = with_cells(accepted_reports(spark, data_dir, cols))
-    return latest_reading(reports, readings(Tables(spark, data_dir).weather_obs))
+    raw = R.accepted(R.prepare(Tables(spark, data_dir).field_reports).select(*cols, "error")).drop("error")
+    joined = latest_reading(with_cells(raw), readings(Tables(spark, data_dir).weather_obs))
+    return joined.dropDuplicates(["report_id"])
 
 
 def weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
