@@ -6,7 +6,7 @@ collapses repeated submissions, so the dedup shuffle carries just those columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldscan.functions import scores as S
@@ -314,3 +314,54 @@ SELECT l."column", count(*) AS non_null, count(DISTINCT l.value) AS distinct_val
   max(l.value) AS max_value, count(*) FILTER (WHERE s.value IS NULL) AS unseen
 FROM long l LEFT JOIN seen s ON s."column" = l."column" AND s.value = l.value
 GROUP BY l."column\""""
+
+
+def device_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: reports sent and the longest silence between consecutive reports.
+
+    ``longest_gap_hours`` is the largest time between two consecutive report times of the
+    device (NULL with a single report) and ``gap_start`` the report time the silence began
+    at (the earliest such gap on a tie).  Computed in two levels so a device sending a
+    large share of all reports never lands in one task: gaps inside each (device, hour)
+    first, then the gaps between a device's consecutive non-empty hours, over one summary
+    row per hour.
+    """
+    df = distinct_reports(spark, data_dir, ["report_id", "device_id", "timestamp"])
+    df = df.withColumn("hour", F.date_trunc("HOUR", "timestamp"))
+    within = Window.partitionBy("device_id", "hour").orderBy("timestamp", "report_id")
+    df = df.withColumn("prev", F.lag("timestamp").over(within))
+    gap = F.expr("(unix_micros(timestamp) - unix_micros(prev)) / 1000000D")
+    hours = df.groupBy("device_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.min(F.when(F.col("prev").isNotNull(), F.struct((-gap).alias("neg"), F.col("prev").alias("start")))).alias("best"),
+    )
+    across = Window.partitionBy("device_id").orderBy("hour")
+    hours = hours.withColumn("prev_last", F.lag("last").over(across))
+    cross = F.when(
+        F.col("prev_last").isNotNull(),
+        F.struct(F.expr("-(unix_micros(first) - unix_micros(prev_last)) / 1000000D").alias("neg"), F.col("prev_last").alias("start")),
+    )
+    per_device = hours.groupBy("device_id").agg(
+        F.sum("n").alias("reports"),
+        F.least(F.min("best"), F.min(cross)).alias("g"),
+    )
+    return per_device.select(
+        "device_id",
+        "reports",
+        (-F.col("g.neg") / 3600).alias("longest_gap_hours"),
+        F.col("g.start").alias("gap_start"),
+    )
+
+
+DEVICE_REPORT_GAPS_SQL = with_views(
+    """SELECT device_id, count(*) AS reports,
+  max(gap) / 3600 AS longest_gap_hours,
+  arg_min(prev, struct_pack(a := -gap, b := prev)) FILTER (WHERE prev IS NOT NULL) AS gap_start
+FROM (SELECT device_id, ts, lag(ts) OVER (PARTITION BY device_id ORDER BY ts, report_id) AS prev,
+        (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY device_id ORDER BY ts, report_id))) / 1000000.0 AS gap
+      FROM rep_base) g
+GROUP BY device_id""",
+    "rep_base",
+)

@@ -210,3 +210,25 @@ TRAINING_BACKLOG_SQL = with_views(
     "min(ts) AS first_seen, max(ts) AS last_seen FROM routed WHERE NOT is_supported GROUP BY ALL",
     "routed",
 )
+
+
+def weekly_supported_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid cell and week: accepted reports, those the model covers, and their share.
+
+    Shows where and when the classifier serves the reports that come in, and where the
+    backlog for new crops builds up.
+    """
+    from fieldscan.operators.weather import with_cells
+
+    df = with_cells(routed_reports(spark, data_dir, ["report_id", "latitude", "longitude", "timestamp"]))
+    counts = df.groupBy("cell_lat", "cell_lon", week_start().alias("week_start")).agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if(F.col("is_supported")).alias("supported")
+    )
+    return counts.withColumn("supported_share", F.col("supported") / F.col("reports"))
+
+
+WEEKLY_SUPPORTED_SHARE_SQL = with_views(
+    f"SELECT cell_lat, cell_lon, {_WEEK} AS week_start, count(*) AS reports, count(*) FILTER (WHERE is_supported) AS supported, "
+    "count(*) FILTER (WHERE is_supported) / count(*) AS supported_share FROM routed GROUP BY ALL",
+    "routed",
+)
