@@ -2,10 +2,11 @@
 
 Micro-batches reuse the batch operators inside ``foreachBatch`` (the weather as-of join
 needs a window that streaming plans do not allow) and store through key-checked sinks,
-so a replayed or restarted batch never stores a row twice.  Dedup of resent rows uses
-Structured Streaming's own state, bounded by a watermark on the arrival time, and an
-exactly-once file sink.  Every job keeps its progress in a checkpoint under its store
-folder and resumes from it; with ``availableNow`` it consumes what has arrived and stops.
+so a replayed or restarted batch never stores a row twice, and a copy arriving in a
+later batch finds its key already stored.  The newest reading per cell is kept in
+Structured Streaming's aggregation state.  Every job keeps its progress in a checkpoint
+under its store folder and resumes from it; with ``availableNow`` it consumes what has
+arrived and stops.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables, read_table_stream, table_path
 from fieldscan.plans.views import with_views
 
-# Resent copies repeat the arrival time, so state older than this behind the newest
-# arrival can be dropped: a later copy is then discarded as late data.
-DEDUP_DELAY = "1 day"
 # A report counts in its hour unless it arrives more than this after the hour ends.
 HOUR_CLOSE_SECONDS = 24 * 3600
 
@@ -177,16 +175,19 @@ def report_dedup_stream(
 ) -> DataFrame:
     """Drop resent copies from the report stream; each submission is stored once.
 
-    Streaming dedup on (report_id, received_at) with a watermark on received_at: copies
-    repeat the arrival time, so a copy is either matched in state or older than the
-    watermark and discarded as late.  The file sink commits each batch exactly once.
+    Each micro-batch collapses its own copies and appends only report_ids not stored yet.
+    Copies repeat the arrival time, so the stored table, partitioned by arrival date, is the
+    memory of seen reports: only the partitions of the batch's dates are read for the check,
+    whatever the arrival order and however late a copy comes.
     """
     target = _target(spark, data_dir, "report_dedup_stream", target)
     stream = read_table_stream(spark, _source(data_dir, "field_reports", source), "field_reports", max_files_per_trigger)
-    unique = stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["report_id", "received_at"])
-    out = unique.withColumn("received_date", F.to_date("received_at"))
-    writer = out.writeStream.format("parquet").option("path", f"{target}/reports").partitionBy("received_date").outputMode("append")
-    _run(writer, f"{target}/_checkpoints/reports")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["report_id"]).withColumn("received_date", F.to_date("received_at"))
+        sinks.append_new(rows, f"{target}/reports", ["report_id"], "received_date")
+
+    _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/reports")
     return _stored(spark, f"{target}/reports").drop("received_date")
 
 
@@ -197,13 +198,19 @@ def weather_intake_stream(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parse and store weather replies as they are logged, each reading once (exactly-once file sink)."""
+    """Parse and store weather replies as they are logged, each reading once.
+
+    Replayed replies are copies, so a reading's observation date is fixed: each batch's new
+    obs_ids are checked against the stored partitions of their dates only.
+    """
     target = _target(spark, data_dir, "weather_intake_stream", target)
     stream = read_table_stream(spark, _source(data_dir, "weather_obs", source), "weather_obs", max_files_per_trigger)
-    unique = stream.withWatermark("fetched_at", DEDUP_DELAY).dropDuplicates(["obs_id", "fetched_at"])
-    parsed = readings(unique).withColumn("obs_date", F.to_date("observed_at"))
-    writer = parsed.writeStream.format("parquet").option("path", f"{target}/readings").partitionBy("obs_date").outputMode("append")
-    _run(writer, f"{target}/_checkpoints/readings")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = readings(batch.dropDuplicates(["obs_id"])).withColumn("obs_date", F.to_date("observed_at"))
+        sinks.append_new(rows, f"{target}/readings", ["obs_id"], "obs_date")
+
+    _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/readings")
     return _stored(spark, f"{target}/readings").drop("obs_date")
 
 
