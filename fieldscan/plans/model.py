@@ -183,3 +183,12 @@ best AS (SELECT report_id, disease AS pd, sc AS m, z FROM ranked WHERE rn = 1)
 SELECT b.report_id, b.pd AS predicted_disease, exp(b.m) / b.z AS probability,
   CASE WHEN l.disease IS NULL THEN NULL ELSE b.pd = l.disease END AS correct
 FROM best b JOIN (SELECT report_id, disease FROM lab WHERE report_id % 5 = 0) l ON l.report_id = b.report_id"""
+
+MODEL_FIT_SQL = f"""WITH train AS (
+  SELECT DISTINCT report_id, {_FILLED}, disease FROM labelled_reports WHERE report_id % 5 <> 0 AND disease IS NOT NULL
+),
+attrs AS (SELECT DISTINCT "column", value FROM (UNPIVOT train ON {", ".join(ATTR_COLUMNS)} INTO NAME "column" VALUE value) u)
+SELECT "column", CAST(value AS VARCHAR) AS value,
+  CAST(dense_rank() OVER (PARTITION BY "column" ORDER BY value) - 1 AS INTEGER) AS code FROM attrs
+UNION ALL
+SELECT 'disease', disease, CAST(dense_rank() OVER (ORDER BY disease) - 1 AS INTEGER) FROM (SELECT DISTINCT disease FROM train) d"""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,12 +90,16 @@ def hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = HOTSPOT_CLUSTERS
     Returns one row per centre with its coordinates and the number of reports it holds.
     """
     df = scored_frame(spark, data_dir, weather=False, advice=False).filter(F.col("risk_level") == "High")
-    points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(
-        df.select("report_id", "latitude", "longitude")
-    )
-    points = materialize(points, "hotspot_points")
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
-    assigned = model.transform(points).groupBy("cluster").agg(F.count(F.lit(1)).alias("reports"))
+    return hotspot_centres(df.select("report_id", "latitude", "longitude"), k, seed)
+
+
+def hotspot_centres(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """k-means (MLlib, distributed) over (latitude, longitude); centres and member counts."""
+    spark = points.sparkSession
+    vectors = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
+    vectors = materialize(vectors, "hotspot_points")
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    assigned = model.transform(vectors).groupBy("cluster").agg(F.count(F.lit(1)).alias("reports"))
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster int, center_lat double, center_lon double",

@@ -103,3 +103,16 @@ def test_exact_quantile_with_coarse_sketch(spark):
     got = exact_quantile(df, ["g"], "v", 0.9, "q", accuracy=50).first().q
     vals = sorted(v for _, v in rows)
     assert got == vals[math.ceil(0.9 * len(vals)) - 1]
+
+
+def test_kmeans_hotspots_find_separated_groups(spark):
+    from fieldscan.plans.outbreaks import hotspot_centres
+
+    rng = random.Random(4)
+    centres = [(10.0, 70.0), (20.0, 80.0), (30.0, 75.0)]
+    rows = [(i, c[0] + rng.uniform(-0.2, 0.2), c[1] + rng.uniform(-0.2, 0.2)) for c in centres for i in range(60)]
+    points = spark.createDataFrame(rows, "report_id bigint, latitude double, longitude double")
+    found = hotspot_centres(points, 3, 7).collect()
+    assert sorted((round(r.center_lat), round(r.center_lon), r.reports) for r in found) == sorted(
+        (round(a), round(b), 60) for a, b in centres
+    )

@@ -103,3 +103,14 @@ def test_latest_weather_ignores_arrival_order(spark, fresh_store):
     got = rows_of_spark(streams.latest_weather_stream(spark, folder, source=source, target=target, max_files_per_trigger=1))
     whole = rows_of_spark(streams.latest_weather_stream(spark, folder, target=tempfile.mkdtemp(prefix="fieldscan-test-target-")))
     assert got == whole
+
+
+def test_alert_and_hourly_streams_equal_one_batch(spark, fresh_store):
+    folder = data_dir("sf0.001")
+    source = tempfile.mkdtemp(prefix="fieldscan-test-source-")
+    for i, chunk in enumerate(_split_source(folder, 4)):
+        pq.write_table(chunk, os.path.join(source, f"part-{i:05d}.parquet"))
+    for job in (streams.high_risk_alerts_stream, streams.risk_counts_stream, streams.unsupported_backlog_stream):
+        split = rows_of_spark(job(spark, folder, source=source, target=tempfile.mkdtemp(prefix="fieldscan-test-target-"), max_files_per_trigger=1))
+        whole = rows_of_spark(job(spark, folder, target=tempfile.mkdtemp(prefix="fieldscan-test-target-")))
+        assert split == whole, job.__name__
