@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldscan.functions import scores as S
-from fieldscan.functions.sql import lit
 from fieldscan.operators import reports as R
 from fieldscan.operators.images import named_attachments
 from fieldscan.operators.quantiles import exact_quantile
-from fieldscan.plans.common import accepted_reports, distinct_reports, route_name, routed_reports
-from fieldscan.plans.diagnose import REPORT_COLUMNS, intake
+from fieldscan.plans.common import distinct_reports, route_name, routed_reports
+from fieldscan.plans.diagnose import intake
 from fieldscan.schemas import ATTR_COLUMNS
 from fieldscan.session import materialize, store_dir
 from fieldscan.sources import sinks

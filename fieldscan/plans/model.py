@@ -6,7 +6,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscan.functions import scores as S
 from fieldscan.operators import model as M
 from fieldscan.operators import reports as R
 from fieldscan.plans import diagnose as D

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscan.operators.weather import latest_reading, readings, with_cells
-from fieldscan.plans.common import accepted_reports
 from fieldscan.session import materialize, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables

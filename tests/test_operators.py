@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from fieldscan.operators.clusters import grid_components
 from fieldscan.operators.quantiles import exact_quantile

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from fieldscan.plans import diagnose
-from fieldscan.plans.rescore import read_predictions, rescore_merge
+from fieldscan.plans.rescore import rescore_merge
 from fieldscan.sources.sinks import append_new
 from fieldscan.streaming import jobs as streams
 from reference import data_dir, rows_of_spark
