@@ -8,6 +8,7 @@ behind a row bound.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -21,7 +22,7 @@ from fieldscan.operators import reports as R
 from fieldscan.operators.dims import dimension
 from fieldscan.operators.images import archive_rows
 from fieldscan.operators.scores import latest_per_report, with_label
-from fieldscan.operators.weather import latest_reading, readings, with_cells
+from fieldscan.operators.weather import DEFAULT_TOLERANCE_SECONDS, latest_reading, readings, with_cells
 from fieldscan.schemas import ATTR_COLUMNS, PREDICTIONS_COLUMNS, RESPONSE_COLUMNS
 from fieldscan.session import checkpoint_dir, materialize, store_dir
 from fieldscan.sources import sinks
@@ -123,7 +124,12 @@ def with_diagnosis(reports: DataFrame, scorer: Scorer | None) -> DataFrame:
     return out.withColumn("template_key", F.expr(key))
 
 
-def with_weather(reports: DataFrame, weather_obs: DataFrame, raw_reports: DataFrame | None = None) -> DataFrame:
+def with_weather(
+    reports: DataFrame,
+    weather_obs: DataFrame,
+    raw_reports: DataFrame | None = None,
+    time_bounded: bool = False,
+) -> DataFrame:
     """Add cells and the current reading: obs_id, temperature, humidity (NULL when none).
 
     The as-of join runs on narrow keys (report_id, cell, time) only; its result is reduced
@@ -131,11 +137,21 @@ def with_weather(reports: DataFrame, weather_obs: DataFrame, raw_reports: DataFr
     rows are already partitioned.  So the wide rows (long descriptions included) are not
     shuffled for the weather, and a busy cell's partition holds only small rows.  With
     ``raw_reports`` the keys come straight from the raw input (copies collapse after the
-    as-of join), so they need no shuffle of their own before it.
+    as-of join), so they need no shuffle of their own before it.  ``time_bounded`` (for a
+    micro-batch) first reads the batch's time range and filters the readings to it, a
+    filter the Parquet scan applies to its row groups.
     """
     source = reports if raw_reports is None else R.prepare(raw_reports)
     keys = with_cells(R.accepted(source).select("report_id", "latitude", "longitude", "timestamp"))
-    found = latest_reading(keys, readings(weather_obs)).select("report_id", "reading")
+    weather = readings(weather_obs)
+    if time_bounded:
+        lo, hi = keys.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if lo is None:
+            weather = weather.limit(0)
+        else:
+            since = lo - dt.timedelta(seconds=DEFAULT_TOLERANCE_SECONDS)
+            weather = weather.filter((F.col("observed_at") >= F.lit(since)) & (F.col("observed_at") <= F.lit(hi)))
+    found = latest_reading(keys, weather).select("report_id", "reading")
     found = found.filter(F.col("reading").isNotNull()).dropDuplicates(["report_id"])
     joined = with_cells(reports).join(found, on="report_id", how="left")
     return joined.withColumns(
@@ -199,7 +215,8 @@ def diagnose_frame(
     out = with_route(base, tables.crop_config)
     out = with_diagnosis(out, scorer)
     if weather:
-        out = with_weather(out, tables.weather_obs, None if coordinate_fallback else raw)
+        keys_from = None if coordinate_fallback else raw
+        out = with_weather(out, tables.weather_obs, keys_from, time_bounded=reports is not None)
     else:
         out = with_cells(out).withColumns(
             {
@@ -255,17 +272,18 @@ def reject_rows(diagnosed: DataFrame) -> DataFrame:
     )
 
 
-def store_diagnosis(diagnosed: DataFrame, report_images: DataFrame, target: str) -> None:
+def store_diagnosis(diagnosed: DataFrame, report_images: DataFrame, target: str, batch: bool = False) -> None:
     """Write predictions, unsupported_crops, rejects and the image archive under ``target``.
 
     The four tables are independent, so their write jobs are submitted concurrently and
     share the cluster; each is key-checked, so a retried write stores nothing twice.
+    ``batch`` marks a micro-batch: only its reports' uploads are read for the archive.
     """
     writes = [
         lambda: sinks.predictions_sink(prediction_rows(diagnosed), f"{target}/predictions"),
         lambda: sinks.unsupported_sink(unsupported_rows(diagnosed), f"{target}/unsupported_crops"),
         lambda: sinks.rejects_sink(reject_rows(diagnosed), f"{target}/rejects"),
-        lambda: sinks.archive_sink(archive_rows(R.accepted(diagnosed), report_images), f"{target}/image_archive"),
+        lambda: sinks.archive_sink(archive_rows(R.accepted(diagnosed), report_images, batch), f"{target}/image_archive"),
     ]
     run_concurrently(writes)
 

@@ -55,7 +55,7 @@ def diagnose_batch(tables: Tables, batch: DataFrame, target: str, scorer=None) -
     """Diagnose one micro-batch and store it; returns the batch's diagnosed frame (persisted)."""
     diagnosed = D.diagnose_frame(tables, scorer, reports=batch).persist(StorageLevel.MEMORY_AND_DISK)
     sinks.responses_sink(D.responses(diagnosed).withColumn("report_date", F.to_date("timestamp")), f"{target}/responses")
-    D.store_diagnosis(diagnosed, tables.report_images, target)
+    D.store_diagnosis(diagnosed, tables.report_images, target, batch=True)
     return diagnosed
 
 
