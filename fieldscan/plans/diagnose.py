@@ -79,11 +79,18 @@ def with_route(reports: DataFrame, crop_config: DataFrame) -> DataFrame:
     return out.withColumn("is_supported", F.col("_crop").isNotNull()).drop("_crop")
 
 
-def stored_scorer(model_scores: DataFrame, disease_classes: DataFrame) -> Scorer:
-    """Score reports from their newest stored score; an invalid newest score scores nothing."""
+def stored_scorer(model_scores: DataFrame, disease_classes: DataFrame, restrict: bool = False) -> Scorer:
+    """Score reports from their newest stored score; an invalid newest score scores nothing.
+
+    ``restrict`` (for a small set of reports, such as a micro-batch) keeps only the scores
+    of those reports before reducing them to the newest per report.
+    """
 
     def score(reports: DataFrame) -> DataFrame:
-        latest = latest_per_report(model_scores).select(
+        scores = model_scores
+        if restrict:
+            scores = scores.join(reports.select("report_id"), "report_id", "left_semi")
+        latest = latest_per_report(scores).select(
             "report_id",
             F.col("model_version"),
             F.when(F.col("valid"), F.col("probability")).alias("probability"),

@@ -92,7 +92,7 @@ def high_risk_alerts_stream(
     """One alert per High-risk diagnosis (stored scores), with place and language, emitted once."""
     target = _target(spark, data_dir, "high_risk_alerts_stream", target)
     tables = Tables(spark, data_dir)
-    scorer = D.stored_scorer(tables.model_scores, tables.disease_classes)
+    scorer = D.stored_scorer(tables.model_scores, tables.disease_classes, restrict=True)
     stream = read_table_stream(spark, _source(data_dir, "field_reports", source), "field_reports", max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -126,7 +126,7 @@ def risk_counts_stream(
     """
     target = _target(spark, data_dir, "risk_counts_stream", target)
     tables = Tables(spark, data_dir)
-    scorer = D.stored_scorer(tables.model_scores, tables.disease_classes)
+    scorer = D.stored_scorer(tables.model_scores, tables.disease_classes, restrict=True)
     stream = read_table_stream(spark, _source(data_dir, "field_reports", source), "field_reports", max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
