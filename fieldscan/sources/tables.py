@@ -40,9 +40,15 @@ def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_t
 
 
 class Tables:
-    """The input tables of one folder, read lazily with their schemas."""
+    """The input tables of one folder, read lazily with their schemas.
+
+    Report dates, hours and weeks are defined in UTC, so the session time zone is pinned
+    to UTC for the jobs that read these tables.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
 

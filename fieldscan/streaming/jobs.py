@@ -262,8 +262,8 @@ HIGH_RISK_ALERTS_STREAM_SQL = with_views(
     "diag_scored",
 ).replace("\n\nSELECT d.report_id", ",\n" + _PLACES + "\nSELECT d.report_id", 1)
 RISK_COUNTS_STREAM_SQL = with_views(
-    "SELECT date_trunc('hour', ts) AS window_start, risk_level, count(*) AS reports FROM diag "
-    "WHERE received_at <= date_trunc('hour', ts) + INTERVAL 25 HOUR GROUP BY ALL",
+    "SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS window_start, risk_level, count(*) AS reports "
+    "FROM diag WHERE received_at <= timezone('UTC', date_trunc('hour', timezone('UTC', ts))) + INTERVAL 25 HOUR GROUP BY ALL",
     "diag_scored",
 )
 REPORT_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM field_reports"
