@@ -56,3 +56,17 @@ class Tables:
         if name in INPUT_TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def read_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Field reports from Parquet, JSON (one object per line) or CSV with a header line.
+
+    The schema is always the declared one; coordinates stay text so that validation sees
+    them as sent.  Malformed JSON or CSV records keep their parseable fields (PERMISSIVE).
+    """
+    reader = spark.read.schema(INPUT_TABLES["field_reports"]).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", "PERMISSIVE").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
+    return reader.load(path)
