@@ -51,6 +51,15 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return stored
 
 
+def _append_once(rows: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    """Key-checked append of a micro-batch's rows, computed once (the append reads them thrice)."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.append_new(rows, path, keys, partition_col)
+    finally:
+        rows.unpersist()
+
+
 def diagnose_batch(tables: Tables, batch: DataFrame, target: str, scorer=None) -> DataFrame:
     """Diagnose one micro-batch and store it; returns the batch's diagnosed frame (persisted)."""
     diagnosed = D.diagnose_frame(tables, scorer, reports=batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -101,7 +110,7 @@ def high_risk_alerts_stream(
         alerts = high.select(
             F.col("report_id").alias("id"), "timestamp", "predicted_disease", "probability", "place_name", "lang_code", "report_date"
         )
-        sinks.append_new(alerts, f"{target}/alerts", ["id"], "report_date")
+        _append_once(alerts, f"{target}/alerts", ["id"], "report_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/alerts")
     stored = sinks.read_stored(spark, f"{target}/alerts")
@@ -136,7 +145,7 @@ def risk_counts_stream(
         ).filter(
             F.expr(f"unix_micros(received_at) <= unix_micros(window_start) + {(3600 + HOUR_CLOSE_SECONDS) * 1_000_000}")
         )
-        sinks.append_new(facts, f"{target}/hour_facts", ["report_id"], "report_date")
+        _append_once(facts, f"{target}/hour_facts", ["report_id"], "report_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/hours")
     facts = _stored(spark, f"{target}/hour_facts")
@@ -160,7 +169,7 @@ def unsupported_backlog_stream(
         rows = routed.filter(~F.col("is_supported")).select(
             F.col("report_id").alias("id"), "crop_type", "soil_type", "crop_image_name", "timestamp", "report_date"
         )
-        sinks.append_new(rows, f"{target}/backlog", ["id"], "report_date")
+        _append_once(rows, f"{target}/backlog", ["id"], "report_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/backlog")
     return backlog_summary(_stored(spark, f"{target}/backlog"))
@@ -185,7 +194,7 @@ def report_dedup_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["report_id"]).withColumn("received_date", F.to_date("received_at"))
-        sinks.append_new(rows, f"{target}/reports", ["report_id"], "received_date")
+        _append_once(rows, f"{target}/reports", ["report_id"], "received_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/reports")
     return _stored(spark, f"{target}/reports").drop("received_date")
@@ -208,7 +217,7 @@ def weather_intake_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = readings(batch.dropDuplicates(["obs_id"])).withColumn("obs_date", F.to_date("observed_at"))
-        sinks.append_new(rows, f"{target}/readings", ["obs_id"], "obs_date")
+        _append_once(rows, f"{target}/readings", ["obs_id"], "obs_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/readings")
     return _stored(spark, f"{target}/readings").drop("obs_date")
