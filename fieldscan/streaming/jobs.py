@@ -20,7 +20,7 @@ from fieldscan.operators.places import with_place
 from fieldscan.operators.weather import readings
 from fieldscan.plans import diagnose as D
 from fieldscan.plans.outbreaks import backlog_summary
-from fieldscan.schemas import RESPONSE_COLUMNS
+from fieldscan.schemas import INPUT_TABLES, RESPONSE_COLUMNS
 from fieldscan.session import checkpoint_dir, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables, read_table_stream, table_path
@@ -44,13 +44,31 @@ def _target(spark: SparkSession, data_dir: str, job: str, target: str | None) ->
     return target or store_dir(spark, data_dir, job)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    """The table a stream maintains, or no rows (with its columns) before anything arrived."""
     stored = sinks.read_stored(spark, path)
     if stored is None:
-        raise RuntimeError(f"nothing stored at {path}")
+        return spark.createDataFrame([], empty_schema)
     return stored
 
 
+_RESPONSE_DDL = (
+    "id bigint, timestamp timestamp, predicted_disease string, probability double, risk_level string, "
+    "temperature double, humidity double, llm_recommendations string, is_supported boolean, report_date date"
+)
+_ALERT_DDL = (
+    "id bigint, timestamp timestamp, predicted_disease string, probability double, place_name string, "
+    "lang_code string, report_date date"
+)
+_HOUR_DDL = "report_id bigint, window_start timestamp, risk_level string, received_at timestamp, report_date date"
+_BACKLOG_DDL = "id bigint, crop_type string, soil_type string, crop_image_name string, timestamp timestamp, report_date date"
+_READING_DDL = (
+    "obs_id bigint, observed_at timestamp, latitude double, longitude double, cell_lat bigint, cell_lon bigint, "
+    "temperature double, humidity double, obs_date date"
+)
+_CELL_DDL = "cell_lat bigint, cell_lon bigint, observed_at timestamp, obs_id bigint, temperature double, humidity double, batch int"
+
+
 def _append_once(rows: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
     """Key-checked append of a micro-batch's rows, computed once (the append reads them thrice)."""
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -88,7 +106,7 @@ def diagnose_stream(
         diagnose_batch(tables, batch, target).unpersist()
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/diagnose")
-    return _stored(spark, f"{target}/responses").select(*RESPONSE_COLUMNS)
+    return _stored(spark, f"{target}/responses", _RESPONSE_DDL).select(*RESPONSE_COLUMNS)
 
 
 def high_risk_alerts_stream(
@@ -113,11 +131,8 @@ def high_risk_alerts_stream(
         _append_once(alerts, f"{target}/alerts", ["id"], "report_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/alerts")
-    stored = sinks.read_stored(spark, f"{target}/alerts")
     columns = ["id", "timestamp", "predicted_disease", "probability", "place_name", "lang_code"]
-    if stored is None:
-        return spark.createDataFrame([], "id bigint, timestamp timestamp, predicted_disease string, probability double, place_name string, lang_code string")
-    return stored.select(*columns)
+    return _stored(spark, f"{target}/alerts", _ALERT_DDL).select(*columns)
 
 
 def risk_counts_stream(
@@ -148,7 +163,7 @@ def risk_counts_stream(
         _append_once(facts, f"{target}/hour_facts", ["report_id"], "report_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/hours")
-    facts = _stored(spark, f"{target}/hour_facts")
+    facts = _stored(spark, f"{target}/hour_facts", _HOUR_DDL)
     return facts.groupBy("window_start", "risk_level").agg(F.count(F.lit(1)).alias("reports"))
 
 
@@ -172,7 +187,7 @@ def unsupported_backlog_stream(
         _append_once(rows, f"{target}/backlog", ["id"], "report_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/backlog")
-    return backlog_summary(_stored(spark, f"{target}/backlog"))
+    return backlog_summary(_stored(spark, f"{target}/backlog", _BACKLOG_DDL))
 
 
 def report_dedup_stream(
@@ -197,7 +212,8 @@ def report_dedup_stream(
         _append_once(rows, f"{target}/reports", ["report_id"], "received_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/reports")
-    return _stored(spark, f"{target}/reports").drop("received_date")
+    reports_ddl = str(INPUT_TABLES["field_reports"].simpleString())[len("struct<"):-1].replace(":", " ")
+    return _stored(spark, f"{target}/reports", reports_ddl + ", received_date date").drop("received_date")
 
 
 def weather_intake_stream(
@@ -220,7 +236,7 @@ def weather_intake_stream(
         _append_once(rows, f"{target}/readings", ["obs_id"], "obs_date")
 
     _run(stream.writeStream.foreachBatch(each), f"{target}/_checkpoints/readings")
-    return _stored(spark, f"{target}/readings").drop("obs_date")
+    return _stored(spark, f"{target}/readings", _READING_DDL).drop("obs_date")
 
 
 def latest_weather_stream(
@@ -253,7 +269,7 @@ def latest_weather_stream(
 
 def latest_cells(spark: SparkSession, path: str) -> DataFrame:
     """The cell table: each cell's row from the latest batch that changed it."""
-    rows = _stored(spark, path)
+    rows = _stored(spark, path, _CELL_DDL)
     best = rows.groupBy("cell_lat", "cell_lon").agg(F.max_by(F.struct("obs_id", "observed_at", "temperature", "humidity"), "batch").alias("r"))
     return best.select("cell_lat", "cell_lon", "r.*")
 

@@ -114,3 +114,20 @@ def test_alert_and_hourly_streams_equal_one_batch(spark, fresh_store):
         split = rows_of_spark(job(spark, folder, source=source, target=tempfile.mkdtemp(prefix="fieldscan-test-target-"), max_files_per_trigger=1))
         whole = rows_of_spark(job(spark, folder, target=tempfile.mkdtemp(prefix="fieldscan-test-target-")))
         assert split == whole, job.__name__
+
+
+def test_streams_before_any_arrival_return_no_rows(spark, fresh_store):
+    folder = data_dir("sf0.001")
+    empty = tempfile.mkdtemp(prefix="fieldscan-test-source-")
+    jobs = [
+        streams.diagnose_stream,
+        streams.high_risk_alerts_stream,
+        streams.risk_counts_stream,
+        streams.unsupported_backlog_stream,
+        streams.report_dedup_stream,
+        streams.weather_intake_stream,
+        streams.latest_weather_stream,
+    ]
+    for job in jobs:
+        out = job(spark, folder, source=empty, target=tempfile.mkdtemp(prefix="fieldscan-test-target-"))
+        assert out.count() == 0, job.__name__
