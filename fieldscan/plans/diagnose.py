@@ -72,10 +72,24 @@ def intake(field_reports: DataFrame, coordinate_fallback: bool = False) -> DataF
     return R.prepare(raw, coordinate_fallback).select(*REPORT_COLUMNS)
 
 
+# A crop list longer than this is joined rather than inlined as a literal list.
+MAX_INLINE_CROPS = 10_000
+
+
 def with_route(reports: DataFrame, crop_config: DataFrame) -> DataFrame:
-    """Add ``is_supported``: the detected crop is exactly an entry of the supported list."""
-    crops = dimension(supported_crops(crop_config).select(F.col("crop").alias("_crop")))
-    out = reports.join(crops, F.col("crop_type") == F.col("_crop"), "left")
+    """Add ``is_supported``: the detected crop is exactly an entry of the supported list.
+
+    The list is configuration (one published body), read once per job and tested as a
+    literal set, so routing adds no join or shuffle; a list beyond ``MAX_INLINE_CROPS``
+    entries is joined instead.
+    """
+    crops = supported_crops(crop_config)
+    listed = [r[0] for r in crops.limit(MAX_INLINE_CROPS + 1).collect()]
+    if len(listed) <= MAX_INLINE_CROPS:
+        member = F.col("crop_type").isin(listed) if listed else F.lit(False)
+        return reports.withColumn("is_supported", F.coalesce(member, F.lit(False)))
+    side = dimension(crops.select(F.col("crop").alias("_crop")))
+    out = reports.join(side, F.col("crop_type") == F.col("_crop"), "left")
     return out.withColumn("is_supported", F.col("_crop").isNotNull()).drop("_crop")
 
 
