@@ -30,3 +30,25 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def dimension(dim: DataFrame) -> DataFrame:
     """A small dimension side of a join; Spark decides broadcast versus shuffle by measured size."""
     return dim
+
+
+# Largest dimension (in rows) turned into a literal map instead of a join.
+MAX_INLINE_ROWS = 10_000
+
+
+def literal_map(dim: DataFrame, key: str, value: str, max_rows: int = MAX_INLINE_ROWS):
+    """A map Column holding ``key -> value`` of a small dimension, or None when it is larger.
+
+    The dimension is read once (at most ``max_rows + 1`` rows) and inlined into the plan,
+    so lookups need no join; the first row wins for a repeated key.
+    """
+    rows = dim.select(key, value).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    entries: dict = {}
+    for k, v in rows:
+        if k is not None and k not in entries:
+            entries[k] = v
+    if not entries:
+        return None
+    return F.create_map(*[F.lit(x) for kv in entries.items() for x in kv])
