@@ -36,12 +36,13 @@ def dimension(dim: DataFrame) -> DataFrame:
 MAX_INLINE_ROWS = 10_000
 
 
-def literal_map(dim: DataFrame, key: str, value: str, max_rows: int = MAX_INLINE_ROWS):
+def literal_map(dim: DataFrame, key: str, value: str, max_rows: int | None = None):
     """A map Column holding ``key -> value`` of a small dimension, or None when it is larger.
 
     The dimension is read once (at most ``max_rows + 1`` rows) and inlined into the plan,
     so lookups need no join; the first row wins for a repeated key.
     """
+    max_rows = MAX_INLINE_ROWS if max_rows is None else max_rows
     rows = dim.select(key, value).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None

@@ -131,3 +131,14 @@ def test_streams_before_any_arrival_return_no_rows(spark, fresh_store):
     for job in jobs:
         out = job(spark, folder, source=empty, target=tempfile.mkdtemp(prefix="fieldscan-test-target-"))
         assert out.count() == 0, job.__name__
+
+
+def test_dimension_joins_beyond_the_inline_bound(spark, fresh_store, monkeypatch):
+    from fieldscan.operators import dims
+    from reference import duck, rows_of_sql
+
+    monkeypatch.setattr(dims, "MAX_INLINE_ROWS", 0)
+    monkeypatch.setattr(diagnose, "MAX_INLINE_CROPS", 0)
+    folder = data_dir("sf0.001")
+    got = rows_of_spark(diagnose.diagnose_scored(spark, folder))
+    assert got == rows_of_sql(duck(folder), diagnose.DIAGNOSE_SCORED_SQL)
