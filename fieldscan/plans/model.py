@@ -62,9 +62,15 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-slot probabilities and top class of every accepted supported report."""
-    bundle = train_and_save(spark, data_dir)
-    bundle = load_bundle(spark, bundle_path(spark, data_dir)) or bundle
+    """Class-slot probabilities and top class of every accepted supported report.
+
+    Uses the saved bundle of the training job, training and saving one first when none is
+    stored for this input.
+    """
+    bundle = load_bundle(spark, bundle_path(spark, data_dir))
+    if bundle is None:
+        train_and_save(spark, data_dir)
+        bundle = load_bundle(spark, bundle_path(spark, data_dir))
     reports = routed_reports(spark, data_dir, ["report_id", *ATTR_COLUMNS]).filter(F.col("is_supported"))
     return M.score(reports, bundle).select("report_id", "probs", "probability", "class_id")
 
