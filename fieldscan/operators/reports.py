@@ -55,8 +55,24 @@ def with_stamp(reports: DataFrame) -> DataFrame:
     )
 
 
+def with_raw_crop(reports: DataFrame) -> DataFrame:
+    """Add ``crop_type`` computed straight from raw report columns (defaults applied inline).
+
+    Detecting the crop before copies are collapsed means the long description text need not
+    travel through that shuffle when nothing after it reads the description.
+    """
+    explicit = f"({I.default_crop('explicit_crop_type')})"
+    description = f"({I.default_description('description')})"
+    stamp = f"({I.record_time('submitted_at', 'received_at')})"
+    path = f"({X.image_path('report_id', 'crop', 'crop_image_name', stamp)})"
+    return reports.withColumn("crop_type", F.expr(C.detect_crop(explicit, description, path)))
+
+
 def with_features(reports: DataFrame) -> DataFrame:
-    """Image paths, detected crop, soil type and advice language of stamped, defaulted reports."""
+    """Image paths, detected crop, soil type and advice language of stamped, defaulted reports.
+
+    A ``crop_type`` already present (see :func:`with_raw_crop`) is kept.
+    """
     out = reports.withColumns(
         {
             "crop_image_path": F.expr(X.image_path("report_id", "crop", "crop_image_name", "timestamp")),
@@ -65,6 +81,8 @@ def with_features(reports: DataFrame) -> DataFrame:
             "lang_code": F.expr(X.language_code("native_language")),
         }
     )
+    if "crop_type" in reports.columns:
+        return out
     return out.withColumn("crop_type", F.expr(C.detect_crop("explicit_crop_type", "description", "crop_image_path")))
 
 

@@ -64,11 +64,11 @@ Scorer = Callable[[DataFrame], DataFrame]
 def intake(field_reports: DataFrame, coordinate_fallback: bool = False) -> DataFrame:
     """Prepared reports, one row per report_id, rejected ones included (``error`` set).
 
-    Copies are collapsed on the raw rows first: the pipeline carries almost every column,
-    so this shuffle costs the same either way, and the per-row rules then run spread over
-    all partitions of the shuffle instead of the input splits.
+    Copies are collapsed on the raw rows first, so the per-row rules run spread over all
+    partitions of that shuffle instead of the input splits.  The crop is detected before
+    the shuffle: jobs that do not read the description then leave it out of the shuffle.
     """
-    raw = R.one_per_report(field_reports)
+    raw = R.one_per_report(R.with_raw_crop(field_reports))
     return R.prepare(raw, coordinate_fallback).select(*REPORT_COLUMNS)
 
 
