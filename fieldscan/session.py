@@ -68,9 +68,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage like ``checkpoint()`` but computes the plan in a single pass and
     stores columns, so later readers prune to the columns they need.  Each call writes a
-    new folder; executors lost afterwards cost no recomputation.
+    new folder, which is removed when the application ends; executors lost afterwards cost
+    no recomputation.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/fieldscan-stage/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
