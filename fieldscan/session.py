@@ -76,4 +76,4 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
