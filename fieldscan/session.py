@@ -63,17 +63,23 @@ def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{root.rstrip('/')}/{key}/{job}"
 
 
+def staging_path(spark: SparkSession, label: str) -> str:
+    """A new folder name in the shared checkpoint folder, removed when the application ends."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/fieldscan-stage/{label}-{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the plan in a single pass and
     stores columns, so later readers prune to the columns they need.  Each call writes a
-    new folder, which is removed when the application ends; executors lost afterwards cost
-    no recomputation.
+    new folder; executors lost afterwards cost no recomputation.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/fieldscan-stage/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    path = staging_path(df.sparkSession, label)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
