@@ -1,6 +1,6 @@
 """Document fingerprints that tell how much two versions differ: invertible Bloom lookup sketches.
 
-A text's passages (pieces between sentence ends, commas and line breaks) are hashed, and each
+A text's passages (sentences and lines) are hashed, and each
 digest is added to three cells of a small table.  Subtracting one version's cells from
 another's cancels shared passages.  Cells left with a single digest give it back, and taking
 it out of its other cells frees further ones.  If that gets stuck, the difference is too
@@ -20,7 +20,7 @@ from fieldscan.llm.tables import read_documents
 WIDTH = 8
 LARGER = (8, 16, 64)
 # Larger sketches divide the digests into sections of about this many.
-SECTION = 8
+SECTION = 5
 ROUNDS = 10
 
 
@@ -31,33 +31,43 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def digests(text: Column) -> Column:
     """Distinct hashes of a text's passages; a text of separators alone is one passage."""
-    pieces = F.filter(F.split(text, r"[.,;:!?\n]+\s*"), lambda p: p != "")
+    pieces = F.filter(F.split(text, r"[.!?\n]+\s*"), lambda p: p != "")
     return F.array_distinct(
         F.transform(F.when((F.size(pieces) == 0) & (text != ""), F.array(text)).otherwise(pieces), lambda p: F.xxhash64(p))
     )
 
 
-def in_cell(digest: Column, place: Column, width: int) -> Column:
-    """Does a digest belong to the cell at this place?  Each third of the cells reads other bits of it."""
-    bits = F.call_function("shiftrightunsigned", digest, (F.floor(place / width) * 11).cast("int"))
-    return bits.bitwiseAND(F.lit(width - 1).cast("long")) == place % width
+def placed(digest: Column, width: int) -> Column:
+    """A digest with its check value and its three cells, one in each third of a sketch."""
+    bits = [F.shiftrightunsigned(digest, 11 * t).bitwiseAND(F.lit(width - 1).cast("long")).cast("int").bitwiseOR(F.lit(width * t)) for t in range(3)]
+    if width & (width - 1):
+        raise ValueError("the width of a sketch must be a power of two")
+    return F.struct(digest.alias("key"), F.xxhash64(digest).alias("check"), *(b.alias(f"cell{t}") for t, b in enumerate(bits)))
 
 
-def changed(cell: Column, n: Column, digest: Column) -> Column:
+def in_cell(entry: Column, cell: Column) -> Column:
+    """Does a placed digest belong to this cell?"""
+    return (entry["cell0"] == cell) | (entry["cell1"] == cell) | (entry["cell2"] == cell)
+
+
+def changed(cell: Column, n: Column, entry: Column) -> Column:
     """A cell after adding ``n`` to its count and the digest to its sums."""
     return F.struct(
         (cell["n"] + n).alias("n"),
-        cell["key"].bitwiseXOR(digest).alias("key"),
-        cell["check"].bitwiseXOR(F.xxhash64(digest)).alias("check"),
+        cell["key"].bitwiseXOR(entry["key"]).alias("key"),
+        cell["check"].bitwiseXOR(entry["check"]).alias("check"),
     )
 
 
 def sketch(keys: Column, width: int) -> Column:
     """Cells of a set of digests."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(3 * width - 1)),
-        lambda i: F.aggregate(keys, empty, lambda c, d: F.when(in_cell(d, i, width), changed(c, F.lit(1), d)).otherwise(c)),
+    return let(
+        F.transform(keys, lambda d: placed(d, width)),
+        lambda entries: F.transform(
+            F.sequence(F.lit(0), F.lit(3 * width - 1)),
+            lambda i: F.aggregate(entries, empty, lambda c, e: F.when(in_cell(e, i), changed(c, F.lit(1), e)).otherwise(c)),
+        ),
     )
 
 
@@ -77,18 +87,20 @@ def peel(cells: Column, width: int) -> Column:
 
     def free(state: Column, _: Column) -> Column:
         alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
-        found = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
+        found = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), placed(c["key"], width).alias("entry"))))
 
         def without(keys: Column) -> Column:
             left = F.transform(
                 state["cells"],
-                lambda c, i: F.aggregate(keys, c, lambda c, k: F.when(in_cell(k["key"], i, width), changed(c, -k["n"], k["key"])).otherwise(c)),
+                lambda c, i: F.aggregate(keys, c, lambda c, k: F.when(in_cell(k["entry"], i), changed(c, -k["n"], k["entry"])).otherwise(c)),
             )
-            return F.struct(left.alias("cells"), F.concat(state["found"], keys["key"]).alias("found"))
+            after = F.struct(left.alias("cells"), F.concat(state["found"], keys["entry"]["key"]).alias("found"), F.lit(False).alias("stuck"))
+            stuck = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck"))
+            return F.when(F.size(keys) > 0, after).otherwise(stuck)
 
-        return F.when(F.exists(state["cells"], lambda c: F.abs(c["n"]) == 1), let(found, without)).otherwise(state)
+        return F.when(state["stuck"], state).otherwise(let(found, without))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(False).alias("stuck"))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)),
         start,
@@ -99,14 +111,14 @@ def peel(cells: Column, width: int) -> Column:
 
 def sections(keys: Column, side: Column) -> Column:
     """Digests dealt to ``side`` squared sections by their upper bits, in two steps to stay near linear."""
-    upper = lambda d: F.shiftrightunsigned(d, 33)
-    each = F.sequence(F.lit(0).cast("long"), side - 1)
+    upper = lambda d: F.shiftrightunsigned(d, 33).cast("int")
+    each = F.sequence(F.lit(0), side - 1)
     return F.flatten(
         F.transform(
             each,
             lambda i: let(
                 F.filter(keys, lambda d: upper(d) % side == i),
-                lambda part: F.transform(each, lambda j: F.filter(part, lambda d: F.floor(upper(d) / side) % side == j)),
+                lambda part: F.transform(each, lambda j: F.filter(part, lambda d: F.call_function("div", upper(d), side) % side == j)),
             ),
         )
     )
@@ -116,21 +128,16 @@ def difference(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Colu
     """Number of digests in just one of two sets, from their sketches or else from larger ones."""
 
     def of_section(pair: Column) -> Column:
-        tries = [F.size(peel(subtract(sketch(pair["a"], w), sketch(pair["b"], w)), w)) for w in LARGER]
+        tries = [F.array_size(peel(subtract(sketch(pair["a"], w), sketch(pair["b"], w)), w)) for w in LARGER]
         result = F.size(F.array_except(pair["a"], pair["b"])) + F.size(F.array_except(pair["b"], pair["a"]))
         for attempt in reversed(tries):
-            result = first_known(attempt, result)
+            result = F.coalesce(attempt, result)
         return result
 
     side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.greatest(F.size(a), F.size(b)) / SECTION))).cast("long")
     paired = F.zip_with(sections(a, side), sections(b, side), lambda x, y: F.struct(x.alias("a"), y.alias("b")))
     larger = F.aggregate(paired, F.lit(0), lambda total, pair: total + of_section(pair))
-    return first_known(F.size(peel(subtract(sketch_a, sketch_b), WIDTH)), larger)
-
-
-def first_known(attempt: Column, otherwise: Column) -> Column:
-    """The attempt's size, or the other value if it failed; a null array has size -1 or null."""
-    return F.coalesce(F.nullif(attempt, F.lit(-1)), otherwise)
+    return F.coalesce(F.array_size(peel(subtract(sketch_a, sketch_b), WIDTH)), larger)
 
 
 def likeness(a: str, b: str) -> Column:
