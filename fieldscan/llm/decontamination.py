@@ -162,12 +162,12 @@ def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[list[Phrases
     yield phrases_of(block, window)
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13, keep_text: bool = False) -> DataFrame:
     """Find the benchmark's windows of ``window`` words in whole documents.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lowered.  An item of
     fewer words is one window; an item without words is none.  ``benchmark`` has ``item_id``
-    and ``text``.  Returns all columns of ``docs`` but ``text``, with ``n_words``, ``spans``
+    and ``text``.  Returns all columns of ``docs``, ``text`` only if asked, with ``n_words``, ``spans``
     (hit word positions, end exclusive) and ``items`` (ids, as text, of the items found).
     A null text has no words; an item without an id hits but is not listed.  Every row is
     judged alone, so repeated rows give repeated results.  No row is shuffled.
@@ -178,6 +178,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     found_before = docs.select(*keep, "text", F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
 
     def search(groups: list[Phrases], last: bool) -> DataFrame:
+        passed = {"text": "string"} if keep_text or not last else {}
+        passed |= {"n_words": "long"} if last else {}
+        names = [*keep, *passed, "spans", "items"]
+
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in words.slices(batches):
                 found = words.find_words(part.column("text"), words.ALPHANUMERIC)
@@ -189,12 +193,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13)
                     for d, p, first in zip(doc.tolist(), phrase.tolist(), (at - found.bounds[doc]).tolist(), strict=True):
                         spans[d].append((first, first + phrases.rows.shape[1]))
                         items[d].update(phrases.items[p])
-                columns = [part.column(c) for c in keep] + ([] if last else [part.column("text")])
+                columns = [part.column(c) for c in keep] + ([part.column("text")] if keep_text or not last else [])
                 columns += [pa.array(np.diff(found.bounds), pa.int64())] if last else []
                 columns += [pa.array([merge(x) for x in spans], SPAN_TYPE), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
-                yield pa.record_batch(columns, keep + (["n_words"] if last else ["text"]) + ["spans", "items"])
+                yield pa.record_batch(columns, names)
 
-        return found_before.mapInArrow(scan, f"{rest}{'n_words long' if last else 'text string'}, spans {SPANS}, items array<string>")
+        return found_before.mapInArrow(scan, rest + "".join(f"{k} {v}, " for k, v in passed.items()) + f"spans {SPANS}, items array<string>")
 
     for i, groups in enumerate(blocks):
         found_before = search(groups, last=i == len(blocks) - 1)

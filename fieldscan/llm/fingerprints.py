@@ -39,17 +39,12 @@ def digests(text: Column) -> Column:
 
 def placed(digest: Column, width: int) -> Column:
     """A digest with its check value and its three cells, one in each third of a sketch."""
-    bits = [F.shiftrightunsigned(digest, 11 * t).bitwiseAND(F.lit(width - 1).cast("long")).cast("int").bitwiseOR(F.lit(width * t)) for t in range(3)]
+    bits = [F.shiftrightunsigned(digest, 11 * t).bitwiseAND(F.lit(width - 1).cast("long")).cast("int") for t in range(3)]
     if width & (width - 1):
         raise ValueError("the width of a sketch must be a power of two")
     return F.struct(digest.alias("key"), F.xxhash64(digest).alias("check"), *(b.alias(f"cell{t}") for t, b in enumerate(bits)))
 
 
-def in_cell(entry: Column, cell: Column) -> Column:
-    """Does a placed digest belong to this cell?"""
-    return (entry["cell0"] == cell) | (entry["cell1"] == cell) | (entry["cell2"] == cell)
-
-
 def changed(cell: Column, n: Column, entry: Column) -> Column:
     """A cell after adding ``n`` to its count and the digest to its sums."""
     return F.struct(
@@ -62,12 +57,16 @@ def changed(cell: Column, n: Column, entry: Column) -> Column:
 def sketch(keys: Column, width: int) -> Column:
     """Cells of a set of digests."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
+
+    def third(entries: Column, t: int) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(width - 1)),
+            lambda i: F.aggregate(entries, empty, lambda c, e: F.when(e[f"cell{t}"] == i, changed(c, F.lit(1), e)).otherwise(c)),
+        )
+
     return let(
         F.transform(keys, lambda d: placed(d, width)),
-        lambda entries: F.transform(
-            F.sequence(F.lit(0), F.lit(3 * width - 1)),
-            lambda i: F.aggregate(entries, empty, lambda c, e: F.when(in_cell(e, i), changed(c, F.lit(1), e)).otherwise(c)),
-        ),
+        lambda entries: F.concat(*(third(entries, t) for t in range(3))),
     )
 
 
@@ -89,11 +88,14 @@ def peel(cells: Column, width: int) -> Column:
         alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
         found = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), placed(c["key"], width).alias("entry"))))
 
-        def without(keys: Column) -> Column:
-            left = F.transform(
-                state["cells"],
-                lambda c, i: F.aggregate(keys, c, lambda c, k: F.when(in_cell(k["entry"], i), changed(c, -k["n"], k["entry"])).otherwise(c)),
+        def third(keys: Column, t: int) -> Column:
+            return F.transform(
+                F.slice(state["cells"], t * width + 1, width),
+                lambda c, i: F.aggregate(keys, c, lambda c, k: F.when(k["entry"][f"cell{t}"] == i, changed(c, -k["n"], k["entry"])).otherwise(c)),
             )
+
+        def without(keys: Column) -> Column:
+            left = F.concat(*(third(keys, t) for t in range(3)))
             after = F.struct(left.alias("cells"), F.concat(state["found"], keys["entry"]["key"]).alias("found"), F.lit(False).alias("stuck"))
             stuck = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck"))
             return F.when(F.size(keys) > 0, after).otherwise(stuck)
@@ -135,7 +137,7 @@ def difference(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Colu
         return result
 
     side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.greatest(F.size(a), F.size(b)) / SECTION))).cast("long")
-    paired = F.zip_with(sections(a, side), sections(b, side), lambda x, y: F.struct(x.alias("a"), y.alias("b")))
+    paired = let(side, lambda n: F.zip_with(sections(a, n), sections(b, n), lambda x, y: F.struct(x.alias("a"), y.alias("b"))))
     larger = F.aggregate(paired, F.lit(0), lambda total, pair: total + of_section(pair))
     return F.coalesce(F.array_size(peel(subtract(sketch_a, sketch_b), WIDTH)), larger)
 

@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns a row per input row:
     ``doc_id``, ``n_shingles`` (set size), ``component_id`` (smallest doc_id reachable over
-    links, itself included) and ``kept`` (it is that document).  Null or blank texts have no
+    links, itself included), ``kept`` (it is that document) and ``text_key`` (hash of the text).  Null or blank texts have no
     set and stand alone.  Rows that repeat a doc_id count as one document when linking.  A
     row without doc_id takes the group of an equal set, if any, and else has a null group.
     """
@@ -248,10 +248,11 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     groups = connected_components(sure)
     named = sets.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return (
-        sketches.select("doc_id", "n_shingles", "digest")
+        sketches.select("doc_id", "n_shingles", "digest", "text_key")
         .join(named, "digest", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "text_key")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select("doc_id", "n_shingles", "component_id", "kept", "text_key")
     )
 
 

@@ -206,14 +206,14 @@ def fit_toxic_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
     return field
 
 
-def score_toxicity(docs: DataFrame, field: ToxicField) -> DataFrame:
-    """Score whole documents: all columns but ``text``, with ``score`` and ``toxic_spans``.
+def score_toxicity(docs: DataFrame, field: ToxicField, keep_text: bool = False) -> DataFrame:
+    """Score whole documents: all columns, but ``text`` only if asked, with ``score`` and ``toxic_spans``.
 
     Only the text decides.  A span is a telling word that is toxic with probability of a
     half or more: its characters (end exclusive) and that probability.  A null or empty text
     gets the score of a text without telling words.  No row is shuffled.
     """
-    keep = [c for c in docs.columns if c not in ("text", "score", "toxic_spans")]
+    keep = [c for c in docs.columns if c not in ("text", "score", "toxic_spans")] + ["text"] * keep_text
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches):
@@ -236,7 +236,7 @@ def score_toxicity(docs: DataFrame, field: ToxicField) -> DataFrame:
             )
 
     rest = "".join(f"`{name}` {kind}, " for name, kind in docs.select(*keep).dtypes)
-    return docs.select(*keep, "text").mapInArrow(scan, f"{rest}score double, toxic_spans {SPANS}")
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(scan, f"{rest}score double, toxic_spans {SPANS}")
 
 
 def held_out() -> str:
