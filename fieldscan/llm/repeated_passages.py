@@ -22,8 +22,8 @@ from fieldscan.session import materialize
 
 # Words in the runs that minimisers are chosen from.
 RUN_WORDS = 12
-# A minimiser with more windows than this is dealt over many buckets, window by window.
-BUCKET_WINDOWS = 20_000
+# A minimiser with more windows than this, about 30 MB, is dealt over many buckets, window by window.
+BUCKET_WINDOWS = 250_000
 # Marks a packed string that is one window's digest, not words.
 DIGEST = b"d"
 RUNS = "array<struct<start:int,n:int,spot:long>>"
@@ -55,6 +55,23 @@ def window_digests(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.stack([words.run_hashes(hashes, window), words.run_hashes(words.mix(hashes ^ np.uint64(0x5BD1E995)), window)], 1)
 
 
+def unpack(packed: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in the row and digest of each window in packed strings, all rows at once."""
+    single = np.array([len(x) % 8 != 0 for x in packed])
+    sizes = np.array([len(x) // 8 for x in packed])
+    windows = np.where(single, 1, sizes - window + 1)
+    row = np.repeat(np.arange(len(packed)), windows)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    digest = np.empty((len(row), 2), np.uint64)
+    whole = ~single[row]
+    if whole.any():
+        begins = np.cumsum(np.where(single, 0, sizes)) - np.where(single, 0, sizes)
+        joined = np.frombuffer(b"".join(x for x, one in zip(packed, single, strict=True) if not one), np.uint64)
+        digest[whole] = window_digests(joined, window)[(begins[row] + place)[whole]]
+    digest[~whole] = np.frombuffer(b"".join(x[:16] for x, one in zip(packed, single, strict=True) if one), np.uint64).reshape(-1, 2)
+    return row, place, digest
+
+
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Drop each word inside a window that also occurs in a document with a smaller doc_id.
 
@@ -129,13 +146,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in words.whole_groups(batches, ["bucket"]):
-            digests = [
-                np.frombuffer(x, np.uint64, 2).reshape(1, 2) if len(x) % 8 else window_digests(np.frombuffer(x, np.uint64), window)
-                for x in table.column("packed").to_pylist()
-            ]
-            row = np.repeat(np.arange(len(digests)), [len(x) for x in digests])
-            place = np.arange(len(row)) - np.searchsorted(row, row)
-            digest, doc = np.concatenate(digests), table.column("doc_id").to_numpy()[row]
+            row, place, digest = unpack(table.column("packed").to_pylist(), window)
+            doc = table.column("doc_id").to_numpy()[row]
             order = np.lexsort((doc, digest[:, 1], digest[:, 0]))
             ranked = digest[order]
             first = np.concatenate([[True], (ranked[1:] != ranked[:-1]).any(1)])
