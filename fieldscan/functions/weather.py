@@ -15,9 +15,12 @@ def parse_reply(payload: str) -> str:
     """The reply's ``current`` struct (temperature_2m, relative_humidity_2m) from JSON text.
 
     A broken reply, a missing or non-object ``current`` or a missing, null or non-numeric
-    value gives NULL for that field only; integers widen to double.
+    value gives NULL for that field only; integers widen to double.  The reply is parsed as
+    the only element of a list, so text after it or a second object makes it broken.
     """
-    return f"from_json({name(payload)}, '{REPLY_SCHEMA}').current"
+    strict = "map('allowNonNumericNumbers', 'false', 'allowSingleQuotes', 'false')"
+    parsed = f"from_json(concat('[', {name(payload)}, ']'), 'array<{REPLY_SCHEMA}>', {strict})"
+    return f"get(get(filter(array({parsed}), r -> size(r) = 1), 0), 0).current"
 
 
 def grid_cell(coordinate: str, cell_degrees: float = CELL_DEGREES) -> str:

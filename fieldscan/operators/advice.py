@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldscan.functions import text as X
 from fieldscan.functions.sql import lit, name
-from fieldscan.operators.dims import dimension, literal_map
 
 FALLBACK_KEY = "fallback"
 ENGLISH = "en"
@@ -23,21 +22,13 @@ def with_template(df: DataFrame, advice_templates: DataFrame) -> DataFrame:
     """Add ``template`` and ``advice_lang`` for ``template_key`` in language ``requested``.
 
     The requested language's template is used when it exists, else the English one; a NULL
-    key gives NULL for both.  The template table is configuration-sized: it is inlined as a
-    literal map keyed by (key, language) when small, and joined twice otherwise.
+    key gives NULL for both.
     """
     t = template_table(advice_templates)
-    keyed = t.select(F.concat_ws("|", "template_key", "lang_code").alias("k"), "template")
-    lookup = literal_map(keyed, "k", "template")
-    if lookup is not None:
-        wanted = F.try_element_at(lookup, F.concat_ws("|", "template_key", "requested"))
-        english = F.try_element_at(lookup, F.concat_ws("|", "template_key", F.lit(ENGLISH)))
-        out = df.withColumns({"_t1": F.when(F.col("template_key").isNotNull(), wanted), "_t2": F.when(F.col("template_key").isNotNull(), english)})
-    else:
-        w = dimension(t.select(F.col("template_key").alias("_k1"), F.col("lang_code").alias("_l1"), F.col("template").alias("_t1")))
-        e = dimension(t.filter(F.col("lang_code") == ENGLISH).select(F.col("template_key").alias("_k2"), F.col("template").alias("_t2")))
-        out = df.join(w, (F.col("template_key") == F.col("_k1")) & (F.col("requested") == F.col("_l1")), "left")
-        out = out.join(e, F.col("template_key") == F.col("_k2"), "left").drop("_k1", "_l1", "_k2")
+    wanted = t.select(F.col("template_key").alias("_k1"), F.col("lang_code").alias("_l1"), F.col("template").alias("_t1"))
+    english = t.filter(F.col("lang_code") == ENGLISH).select(F.col("template_key").alias("_k2"), F.col("template").alias("_t2"))
+    out = df.join(wanted, (F.col("template_key") == F.col("_k1")) & (F.col("requested") == F.col("_l1")), "left")
+    out = out.join(english, F.col("template_key") == F.col("_k2"), "left").drop("_k1", "_l1", "_k2")
     return out.withColumns(
         {
             "template": F.expr("coalesce(_t1, _t2)"),

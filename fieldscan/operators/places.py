@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldscan.functions.sql import lit
 from fieldscan.functions.weather import CELL_DEGREES, grid_cell
-from fieldscan.operators.dims import dimension
 
 UNNAMED_PLACE = "Known Area"
 NAME_FIELDS = ["village", "town", "city", "county"]
@@ -31,5 +30,5 @@ def cell_places(place_names: DataFrame, cell_degrees: float = CELL_DEGREES) -> D
 
 def with_place(reports: DataFrame, place_names: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
     """Add ``place_name`` (NULL when the cell has no place row); reports need cell columns."""
-    cells = dimension(cell_places(place_names, cell_degrees))
+    cells = cell_places(place_names, cell_degrees)
     return reports.join(cells, on=["cell_lat", "cell_lon"], how="left")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldscan.functions import scores as S
-from fieldscan.operators.dims import dimension, literal_map
 
 
 def with_top_class(model_scores: DataFrame) -> DataFrame:
@@ -19,17 +18,9 @@ def with_top_class(model_scores: DataFrame) -> DataFrame:
 
 
 def with_label(scored: DataFrame, disease_classes: DataFrame) -> DataFrame:
-    """Add ``predicted_disease``: the class's name, else ``Class_<id>``.
-
-    The class table is configuration-sized: it is inlined as a literal map when small,
-    and joined otherwise.
-    """
-    names = literal_map(disease_classes, "class_id", "disease")
-    if names is not None:
-        out = scored.withColumn("_disease", F.try_element_at(names, F.col("class_id")))
-    else:
-        side = dimension(disease_classes.dropDuplicates(["class_id"]).select("class_id", F.col("disease").alias("_disease")))
-        out = scored.join(side, on="class_id", how="left")
+    """Add ``predicted_disease``: the class's name, else ``Class_<id>``."""
+    names = disease_classes.dropDuplicates(["class_id"]).select("class_id", F.col("disease").alias("_disease"))
+    out = scored.join(names, on="class_id", how="left")
     return out.withColumn("predicted_disease", F.expr(S.class_label("class_id", "_disease"))).drop("_disease")
 
 

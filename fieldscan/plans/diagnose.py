@@ -8,7 +8,6 @@ behind a row bound.
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -19,7 +18,6 @@ from fieldscan.functions import scores as S
 from fieldscan.functions.sql import lit
 from fieldscan.operators import advice as A
 from fieldscan.operators import reports as R
-from fieldscan.operators.dims import dimension
 from fieldscan.operators.images import archive_rows
 from fieldscan.operators.scores import latest_per_report, with_label
 from fieldscan.operators.weather import DEFAULT_TOLERANCE_SECONDS, latest_reading, readings, with_cells
@@ -72,24 +70,10 @@ def intake(field_reports: DataFrame, coordinate_fallback: bool = False) -> DataF
     return R.prepare(raw, coordinate_fallback).select(*REPORT_COLUMNS)
 
 
-# A crop list longer than this is joined rather than inlined as a literal list.
-MAX_INLINE_CROPS = 10_000
-
-
 def with_route(reports: DataFrame, crop_config: DataFrame) -> DataFrame:
-    """Add ``is_supported``: the detected crop is exactly an entry of the supported list.
-
-    The list is configuration (one published body), read once per job and tested as a
-    literal set, so routing adds no join or shuffle; a list beyond ``MAX_INLINE_CROPS``
-    entries is joined instead.
-    """
-    crops = supported_crops(crop_config)
-    listed = [r[0] for r in crops.limit(MAX_INLINE_CROPS + 1).collect()]
-    if len(listed) <= MAX_INLINE_CROPS:
-        member = F.col("crop_type").isin(listed) if listed else F.lit(False)
-        return reports.withColumn("is_supported", F.coalesce(member, F.lit(False)))
-    side = dimension(crops.select(F.col("crop").alias("_crop")))
-    out = reports.join(side, F.col("crop_type") == F.col("_crop"), "left")
+    """Add ``is_supported``: the detected crop is exactly an entry of the supported list."""
+    crops = supported_crops(crop_config).select(F.col("crop").alias("_crop"))
+    out = reports.join(crops, F.col("crop_type") == F.col("_crop"), "left")
     return out.withColumn("is_supported", F.col("_crop").isNotNull()).drop("_crop")
 
 
@@ -166,12 +150,13 @@ def with_weather(
     keys = with_cells(R.accepted(source).select("report_id", "latitude", "longitude", "timestamp"))
     weather = readings(weather_obs)
     if time_bounded:
-        lo, hi = keys.agg(F.min("timestamp"), F.max("timestamp")).first()
+        # Times cross to Python as microseconds, which no process time zone can shift.
+        lo, hi = keys.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
         if lo is None:
             weather = weather.limit(0)
         else:
-            since = lo - dt.timedelta(seconds=DEFAULT_TOLERANCE_SECONDS)
-            weather = weather.filter((F.col("observed_at") >= F.lit(since)) & (F.col("observed_at") <= F.lit(hi)))
+            since = lo - DEFAULT_TOLERANCE_SECONDS * 1_000_000
+            weather = weather.filter(F.expr(f"observed_at BETWEEN timestamp_micros({since}) AND timestamp_micros({hi})"))
     found = latest_reading(keys, weather).select("report_id", "reading")
     found = found.filter(F.col("reading").isNotNull()).dropDuplicates(["report_id"])
     joined = with_cells(reports).join(found, on="report_id", how="left")

@@ -85,11 +85,12 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = HOTSPOT_CLUSTERS, seed: int = 7) -> DataFrame:
-    """Centres of High-risk report concentrations: k-means over their coordinates.
+    """Centres of High-risk report concentrations: k-means over their coordinates on the globe.
 
     Returns one row per centre with its coordinates and the number of reports it holds.
     """
     df = scored_frame(spark, data_dir, weather=False, advice=False).filter(F.col("risk_level") == "High")
+    df = df.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
     return hotspot_centres(df.select("report_id", "latitude", "longitude"), k, seed)
 
 

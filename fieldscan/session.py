@@ -59,7 +59,8 @@ def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
         root = checkpoint_dir(spark).rstrip("/") + "/fieldscan-store"
     from fieldscan import __version__
 
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:12]
+    location = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(f"{location}|{__version__}".encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{key}/{job}"
 
 

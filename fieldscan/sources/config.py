@@ -10,8 +10,11 @@ from fieldscan.functions.crops import DEFAULT_SUPPORTED_CROPS
 
 def _crop_list(body: Column) -> Column:
     """Lower-cased ``supported_crops`` of a JSON object, [] without the key, the default if not an object."""
-    doc = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # Parsed as the only element of a list, so text after the object makes the body broken.
+    listing = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    doc = F.try_variant_get(listing, "$[0]", "variant")
+    single = F.try_variant_get(listing, "$[1]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & single, F.lit(False))
     listed = F.coalesce(F.try_variant_get(doc, "$.supported_crops", "array<string>"), F.array().cast("array<string>"))
     default = F.array(*[F.lit(c) for c in DEFAULT_SUPPORTED_CROPS])
     return F.when(is_object, F.transform(listed, lambda c: F.lower(c))).otherwise(default)

@@ -104,3 +104,29 @@ def test_report_sample_bounds_and_reproducibility(spark, fresh_store):
     got = Counter(r.crop_type for r in a)
     for crop, n in per_crop.items():
         assert abs(got[crop] - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+
+
+def test_encoders_of_any_size_and_more_classes_than_slots(spark):
+    values = spark.range(100_500).select(F.lit("attr_1").alias("column"), F.col("id").cast("double").alias("value"), F.col("id").cast("int").alias("code"))
+    rows = spark.createDataFrame([(100_400.0, 3.0), (-1.0, 4.0), (None, None)], "attr_1 double, attr_2 double")
+    coded = M.encode(rows, values, ["attr_1", "attr_2"], prefix="e_").select("e_attr_1", "e_attr_2")
+    assert {tuple(r) for r in coded.collect()} == {(100_400, 3.0), (0, 4.0), (0, None)}
+    labelled = spark.range(500).select(
+        F.col("id").alias("report_id"), *[(F.col("id") % 25).cast("double").alias(c) for c in M.ATTR_COLUMNS], F.format_string("d%02d", F.col("id") % 25).alias("disease")
+    )
+    bundle = M.fit_bundle(labelled, M.naive_bayes())
+    scored = M.score(labelled.limit(1), bundle).first()
+    # Of the 25 diseases five occur only in reports held out of training.
+    assert len(scored.probs) == 20
+
+
+def test_stopped_save_keeps_the_last_bundle_and_any_classifier_loads(spark, tmp_path):
+    from pyspark.ml.classification import GBTClassifier
+
+    labelled = spark.range(60).select(
+        F.col("id").alias("report_id"), *[(F.col("id") % 2).cast("double").alias(c) for c in M.ATTR_COLUMNS], F.when(F.col("id") % 2 == 0, "rust").otherwise("blight").alias("disease")
+    )
+    bundle = M.fit_bundle(labelled, GBTClassifier(featuresCol="features", labelCol="label", maxIter=2, maxDepth=2))
+    bundle.save(str(tmp_path))
+    bundle.classifier.write().save(f"{tmp_path}/unfinished/classifier")
+    assert type(load_bundle(spark, str(tmp_path)).classifier) is type(bundle.classifier)

@@ -119,6 +119,22 @@ def test_weather_reply_parsing(spark):
                    (None, 7.0), (None, None)]
 
 
+def test_weather_reply_must_be_strict_json(spark):
+    # Deliberately broken replies, made up for the test.
+    reply = '{"current":{"temperature_2m":%s,"relative_humidity_2m":40}}'
+    rows = [reply % "NaN", reply % '"NaN"', reply.replace('"', "'") % "1", reply % "1" + " x", reply % "1" + "," + reply % "2"]
+    assert one_column(spark, rows, f"{parse_reply('v')}.temperature_2m") == [None] * 5
+
+
+def test_crop_list_with_text_after_the_object_falls_back(spark):
+    from fieldscan.sources.config import supported_crops
+
+    for body, crops in (('{"supported_crops":["Rice"]}', {"rice"}), ('{"supported_crops":["Rice"]} x', {"soybean", "soya bean", "soybeans"}),
+                        ('{"supported_crops":["Rice"]},{}', {"soybean", "soya bean", "soybeans"})):
+        config = spark.createDataFrame([(1, body)], "version long, body string").selectExpr("*", "timestamp'2026-06-01' AS published_at")
+        assert {r[0] for r in supported_crops(config).collect()} == crops
+
+
 def test_grid_cells_use_floor(spark):
     got = one_column(spark, [-0.1, 0.1, 0.25, -0.25, 28.6139], grid_cell("v"), "v double")
     assert got == [-1, 0, 1, -1, 114]

@@ -133,12 +133,9 @@ def test_streams_before_any_arrival_return_no_rows(spark, fresh_store):
         assert out.count() == 0, job.__name__
 
 
-def test_dimension_joins_beyond_the_inline_bound(spark, fresh_store, monkeypatch):
-    from fieldscan.operators import dims
-    from reference import duck, rows_of_sql
+def test_store_folder_of_a_uri_does_not_depend_on_the_working_directory(spark, tmp_path, monkeypatch):
+    from fieldscan.session import store_dir
 
-    monkeypatch.setattr(dims, "MAX_INLINE_ROWS", 0)
-    monkeypatch.setattr(diagnose, "MAX_INLINE_CROPS", 0)
-    folder = data_dir("sf0.001")
-    got = rows_of_spark(diagnose.diagnose_scored(spark, folder))
-    assert got == rows_of_sql(duck(folder), diagnose.DIAGNOSE_SCORED_SQL)
+    first = store_dir(spark, "s3a://bucket/season", "job")
+    monkeypatch.chdir(tmp_path)
+    assert store_dir(spark, "s3a://bucket/season/", "job") == first
