@@ -186,9 +186,10 @@ def fit_toxic_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
         .select("text", "toxic")
         .collect()
     )
-    texts = pa.array([r.text for r in rows], pa.string())
+    texts, marks = pa.array([r.text for r in rows], pa.string()), np.array([r.toxic for r in rows], np.int64)
+    del rows
     kept = without_copies(words.find_words(texts, words.ALPHANUMERIC))
-    toxic = np.array([rows[i].toxic for i in kept], np.int64)
+    toxic = marks[kept] if kept else marks[:0]
     if not 0 < toxic.sum() < len(toxic):
         return nothing
     found = words.find_words(texts.take(pa.array(kept)), words.ALPHANUMERIC)
