@@ -112,13 +112,20 @@ def find_words(column: pa.Array, table: np.ndarray) -> Words:
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each run of ``length`` consecutive words (none when there are fewer)."""
-    n = len(hashes) - length + 1
-    if n <= 0:
+    """Hash of each run of ``length`` consecutive words (none when there are fewer).
+
+    Two neighbouring runs make one of twice their size, so the steps grow with the logarithm
+    of ``length``.
+    """
+    if len(hashes) < length:
         return np.empty(0, np.uint64)
-    total = np.zeros(n, np.uint64)
-    for i in range(length):
-        total = total * np.uint64(MULTIPLIER) + hashes[i : i + n]
+    total, size = hashes, 1
+    for bit in f"{length:b}"[1:]:
+        total = total[:-size] * np.uint64(pow(MULTIPLIER, size, 1 << 64)) + total[size:]
+        size *= 2
+        if bit == "1":
+            total = total[:-1] * np.uint64(MULTIPLIER) + hashes[size:]
+            size += 1
     return mix(total + np.uint64(length))
 
 
