@@ -3,7 +3,8 @@
 A window is a fixed number of consecutive words.  The smallest hash among the short word
 runs inside a window is its minimiser; equal windows have equal minimisers.  Consecutive
 windows with one minimiser travel together as one packed string of words to that
-minimiser's bucket, where sorting finds the smallest doc_id of each window.
+minimiser's bucket, where sorting finds the smallest doc_id of each window.  Of equal
+strings only that of the smallest doc_id travels; the others repeat it as a whole.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ RUN_WORDS = 12
 BUCKET_WINDOWS = 250_000
 # Marks a packed string that is one window's digest, not words.
 DIGEST = b"d"
-RUNS = "array<struct<start:int,n:int,spot:long>>"
+RUNS = "array<struct<start:int,n:int,spot:long,piece:long>>"
+RANGES = "array<struct<first:int,last:int>>"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,14 +42,15 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: n - width + 1], ahead[width - 1 : n])
 
 
-def minimiser_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and minimiser of each run of windows that share one."""
+def minimiser_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows, minimiser and hash of all windows of each run of windows that share a minimiser."""
     part = min(RUN_WORDS, window)
     if len(hashes) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     low = sliding_minimum(words.run_hashes(hashes, part), window - part + 1)
     starts = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
-    return starts, np.diff(np.append(starts, len(low))), low[starts]
+    pieces = np.add.reduceat(words.run_hashes(hashes, window), starts)
+    return starts, np.diff(np.append(starts, len(low))), low[starts], pieces
 
 
 def window_digests(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -86,20 +89,22 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches):
             found = words.find_words(part.column("text"), words.PLAIN)
-            counts, starts, ns, spots = [], [], [], []
+            counts, starts, ns, spots, pieces = [], [], [], [], []
             for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True):
-                start, n, spot = minimiser_runs(found.hashes[a:b], window)
+                start, n, spot, piece = minimiser_runs(found.hashes[a:b], window)
                 counts.append(len(start))
                 starts.append(start)
                 ns.append(n)
                 spots.append(spot)
+                pieces.append(piece)
             runs = pa.StructArray.from_arrays(
                 [
                     pa.array(np.concatenate(starts), pa.int32()),
                     pa.array(np.concatenate(ns), pa.int32()),
                     pa.array(np.concatenate(spots).view(np.int64)),
+                    pa.array(np.concatenate(pieces).view(np.int64)),
                 ],
-                ["start", "n", "spot"],
+                ["start", "n", "spot", "piece"],
             )
             kept = [hashlib.sha256(b" ".join((t or "").encode().split())).hexdigest() for t in part.column("text").to_pylist()]
             yield pa.record_batch(
@@ -201,26 +206,42 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     scanned = materialize(
         texts.mapInArrow(scan, f"doc_id long, text_key long, n_words long, kept_sha256 string, runs {RUNS}"), "runs"
     )
-    # Only windows whose minimiser occurs in two documents can repeat, so only those travel.
     runs = scanned.where("doc_id is not null").select(*key, F.inline("runs"))
-    shared = (
-        runs.groupBy("spot")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("n").alias("windows"))
-        .where("low < high")
-        .select("spot", (F.col("windows") > BUCKET_WINDOWS).alias("busy"))
+    pieces = runs.groupBy("spot", "piece").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.first("n").alias("windows")
+    )
+    spots = pieces.groupBy("spot").agg(
+        (F.min("earliest") < F.max("earliest")).alias("contested"), (F.sum("windows") > BUCKET_WINDOWS).alias("busy")
+    )
+    # Runs of later documents repeat the earliest one's as a whole.  Different runs of one minimiser need a closer look.
+    shared = pieces.join(spots, "spot").where("contested or earliest < latest").drop("latest", "windows")
+    late = F.col("doc_id") > F.col("earliest")
+    whole = F.struct(F.col("start").alias("first"), (F.col("start") + F.col("n") + F.lit(window - 1)).alias("last"))
+    wanted = (
+        runs.join(shared, ["spot", "piece"])
+        .where(late | F.col("contested"))
+        .groupBy(*key)
+        .agg(
+            F.collect_set(F.when(late, whole)).alias("repeats"),
+            F.collect_set(F.when(~late, F.struct("start", "n", "spot", "busy"))).alias("runs"),
+        )
     )
-    wanted = runs.join(shared, "spot").groupBy(*key).agg(F.collect_set(F.struct("start", "n", "spot", "busy")).alias("runs"))
     affected = materialize(texts.join(wanted, key).dropDuplicates(key), "texts")
     ranges = (
-        affected.mapInArrow(pack, "bucket long, doc_id long, text_key long, start int, packed binary")
+        affected.where("size(runs) > 0")
+        .mapInArrow(pack, "bucket long, doc_id long, text_key long, start int, packed binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(judge, "doc_id long, text_key long, first int, last int")
         .groupBy(*key)
-        .agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+        .agg(F.collect_list(F.struct("first", "last")).alias("found"))
     )
-    changed = affected.select(*key, "text").join(ranges, key).mapInArrow(
-        cut, "doc_id long, text_key long, n_removed long, left_sha256 string, removed array<struct<first:int,last:int>>"
+    changed = (
+        affected.select(*key, "text", "repeats")
+        .join(ranges, key, "left")
+        .select(*key, "text", F.concat("repeats", F.coalesce("found", F.array().cast(RANGES))).alias("ranges"))
+        .where("size(ranges) > 0")
+        .mapInArrow(cut, f"doc_id long, text_key long, n_removed long, left_sha256 string, removed {RANGES}")
     )
     return (
         scanned.drop("runs")
@@ -230,7 +251,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             "n_words",
             F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
             F.coalesce("left_sha256", "kept_sha256").alias("kept_sha256"),
-            F.coalesce("removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed"),
+            F.coalesce("removed", F.array().cast(RANGES)).alias("removed"),
         )
     )
 
