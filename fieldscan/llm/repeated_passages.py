@@ -217,16 +217,18 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = pieces.join(spots, "spot").where("contested or earliest < latest").drop("latest", "windows")
     late = F.col("doc_id") > F.col("earliest")
     whole = F.struct(F.col("start").alias("first"), (F.col("start") + F.col("n") + F.lit(window - 1)).alias("last"))
-    wanted = (
+    wanted = materialize(
         runs.join(shared, ["spot", "piece"])
         .where(late | F.col("contested"))
         .groupBy(*key)
         .agg(
             F.collect_set(F.when(late, whole)).alias("repeats"),
             F.collect_set(F.when(~late, F.struct("start", "n", "spot", "busy"))).alias("runs"),
-        )
+        ),
+        "wanted",
     )
-    affected = materialize(texts.join(wanted, key).dropDuplicates(key), "texts")
+    # Packing and cutting read the texts from one shuffle on the documents' key.
+    affected = texts.join(wanted, key).dropDuplicates(key)
     ranges = (
         affected.where("size(runs) > 0")
         .mapInArrow(pack, "bucket long, doc_id long, text_key long, start int, packed binary")
