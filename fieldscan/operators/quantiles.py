@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,14 +46,11 @@ def exact_quantile(
         F.col("_b")[0].alias("_lo"),
         F.col("_b")[1].alias("_hi"),
     )
+    # Staged, the brackets have a known size: when small they are broadcast and no value is shuffled.
+    stats = materialize(stats, "quantile_brackets")
     tagged = vals.join(stats, on=groups, how="inner")
     below = tagged.groupBy(*groups).agg(F.sum(F.expr("CASE WHEN _v < _lo THEN 1 ELSE 0 END")).alias("_below"))
     band = tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).join(below, on=groups)
     ranked = band.withColumn("_r", F.row_number().over(Window.partitionBy(*groups).orderBy("_v")))
     picked = ranked.filter(F.col("_r") + F.col("_below") == F.col("_k")).select(*groups, F.col("_v").alias(out))
     return stats.select(*groups).join(picked, on=groups, how="left")
-
-
-def lower_rank(q: float, n: int) -> int:
-    """Rank (1-based) of the value ``exact_quantile`` returns in a group of ``n`` values."""
-    return math.ceil(q * n)

@@ -284,12 +284,15 @@ def store_diagnosis(diagnosed: DataFrame, report_images: DataFrame, target: str,
     The four tables are independent, so their write jobs are submitted concurrently and
     share the cluster; each is key-checked, so a retried write stores nothing twice.
     ``batch`` marks a micro-batch: only its reports' uploads are read for the archive.
+    Otherwise uploads archived before are left out before their bytes are read.
     """
+    archive = f"{target}/image_archive"
+    stored = None if batch else sinks.read_stored(diagnosed.sparkSession, archive)
     writes = [
         lambda: sinks.predictions_sink(prediction_rows(diagnosed), f"{target}/predictions"),
         lambda: sinks.unsupported_sink(unsupported_rows(diagnosed), f"{target}/unsupported_crops"),
         lambda: sinks.rejects_sink(reject_rows(diagnosed), f"{target}/rejects"),
-        lambda: sinks.archive_sink(archive_rows(R.accepted(diagnosed), report_images, batch), f"{target}/image_archive"),
+        lambda: sinks.archive_sink(archive_rows(R.accepted(diagnosed), report_images, batch, stored), archive),
     ]
     run_concurrently(writes)
 
@@ -307,15 +310,17 @@ def run_diagnosis(
     job: str,
     scorer_for: Callable[[Tables], Scorer | None],
     target: str | None = None,
+    reports: DataFrame | None = None,
 ) -> DataFrame:
     """Diagnose all reports, store the results, and return the response rows.
 
     The diagnosed frame is checkpointed once to the shared checkpoint folder; the four
-    stored tables and the returned responses all read from that copy.
+    stored tables and the returned responses all read from that copy.  ``reports`` replaces
+    the folder's field_reports table, for instance by ``read_reports`` of JSON or CSV files.
     """
     checkpoint_dir(spark)
     tables = Tables(spark, data_dir)
-    diagnosed = materialize(diagnose_frame(tables, scorer_for(tables)), job)
+    diagnosed = materialize(diagnose_frame(tables, scorer_for(tables), reports=reports), job)
     store_diagnosis(diagnosed, tables.report_images, target or store_dir(spark, data_dir, job))
     return responses(diagnosed)
 

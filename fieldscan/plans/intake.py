@@ -205,28 +205,23 @@ def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per attribute column: filled count, distinct values, range, and values reviewers never had.
 
-    The attributes are unpivoted to (column, value) rows; the reviewed values form a small
-    dimension of distinct (column, value) pairs.
+    The attributes are unpivoted to (column, value) rows and counted, so only distinct
+    values meet the reviewed ones.
     """
     tables = Tables(spark, data_dir)
+
+    def values(rows: DataFrame) -> DataFrame:
+        return rows.unpivot("report_id", ATTR_COLUMNS, "column", "value").filter(F.col("value").isNotNull())
+
     reports = R.one_per_report(tables.field_reports.select("report_id", *ATTR_COLUMNS))
-    long = reports.unpivot("report_id", ATTR_COLUMNS, "column", "value").filter(F.col("value").isNotNull())
-    seen = (
-        tables.labelled_reports.unpivot("report_id", ATTR_COLUMNS, "column", "value")
-        .filter(F.col("value").isNotNull())
-        .select("column", F.col("value").alias("_seen"))
-        .distinct()
-    )
-    marked = long.join(seen, (long["column"] == seen["column"]) & (long["value"] == seen["_seen"]), "left").drop(seen["column"])
-    per_value = marked.groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.col("_seen").isNull().cast("int")).alias("_unseen")
-    )
-    stats = per_value.groupBy("column").agg(
+    per_value = values(reports).groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    seen = values(tables.labelled_reports).select("column", "value").distinct().withColumn("_seen", F.lit(True))
+    stats = per_value.join(seen, ["column", "value"], "left").groupBy("column").agg(
         F.sum("_n").alias("non_null"),
         F.count(F.lit(1)).alias("distinct_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.sum(F.expr("_n * _unseen")).alias("unseen"),
+        F.sum(F.when(F.col("_seen").isNull(), F.col("_n"))).alias("unseen"),
     )
     columns = spark.createDataFrame([(c,) for c in ATTR_COLUMNS], "column string")
     out = columns.join(stats, on="column", how="left")

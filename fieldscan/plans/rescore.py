@@ -1,10 +1,10 @@
 """Upsert of new model scores into the stored predictions table.
 
 The predictions table is partitioned by report date.  A merge reads only the partitions
-holding a report with a valid score, recomputes their rows and overwrites just those
-partitions (dynamic partition overwrite); other partitions are not touched.  The result
-for a row is its newest valid score, which equals applying the scores in scored_at order,
-so rerunning a merge changes nothing.
+holding a report with a valid score newer than its stored one, recomputes their rows and
+overwrites just those partitions (dynamic partition overwrite); other partitions are not
+touched.  The result for a row is its newest valid score, which equals applying the scores
+in scored_at order, so neither rerunning a merge nor merging older scores changes anything.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ from fieldscan.sources import sinks
 from fieldscan.sources.tables import Tables
 
 MERGED_COLUMNS = ["predicted_disease", "probability", "risk_level", "llm_recommendations", "model_version"]
+# Columns that only merges set.
+SCORE_COLUMNS = {"model_version": "string", "scored_at": "timestamp", "score_id": "bigint"}
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """The predictions table, with ``model_version`` (NULL where no merge has set it)."""
+    """The predictions table, with the columns that merges set (NULL where none has)."""
     stored = spark.read.option("mergeSchema", "true").parquet(path)
-    if "model_version" not in stored.columns:
-        stored = stored.withColumn("model_version", F.lit(None).cast("string"))
-    return stored
+    return stored.withColumns({c: F.lit(None).cast(t) for c, t in SCORE_COLUMNS.items() if c not in stored.columns})
 
 
 def merge_scores(
@@ -44,8 +44,11 @@ def merge_scores(
         F.col("model_version").alias("_version"),
         F.col("probability").alias("_p"),
         F.col("predicted_disease").alias("_disease"),
+        F.col("scored_at").alias("_scored_at"),
+        F.col("score_id").alias("_score_id"),
     )
-    hit = stored.select("id", "report_date").join(latest, F.col("id") == F.col("_id"), "left_semi")
+    newer = F.expr("_id IS NOT NULL AND (score_id IS NULL OR struct(_scored_at, _score_id) > struct(scored_at, score_id))")
+    hit = stored.select("id", "report_date", "scored_at", "score_id").join(latest, F.col("id") == F.col("_id")).filter(newer)
     dates = [r[0] for r in hit.select("report_date").distinct().collect()]
     if not dates:
         return
@@ -59,14 +62,16 @@ def merge_scores(
     scored = scored.withColumn("template_key", F.expr(S.template_key("_risk")))
     scored = A.with_template(scored, advice_templates)
     advice = F.expr(f"CASE WHEN template_key IS NOT NULL THEN {A.risk_advice('template', '_disease', 'temperature', 'humidity')} END")
-    matched = F.col("_id").isNotNull()
-    merged = scored.withColumns(
+    matched = F.col("_newer")
+    merged = scored.withColumn("_newer", newer).withColumns(
         {
             "predicted_disease": F.when(matched, F.col("_disease")).otherwise(F.col("predicted_disease")),
             "probability": F.when(matched, F.col("_p")).otherwise(F.col("probability")),
             "risk_level": F.when(matched, F.col("_risk")).otherwise(F.col("risk_level")),
             "llm_recommendations": F.when(matched, advice).otherwise(F.col("llm_recommendations")),
             "model_version": F.when(matched, F.col("_version")).otherwise(F.col("model_version")),
+            "scored_at": F.when(matched, F.col("_scored_at")).otherwise(F.col("scored_at")),
+            "score_id": F.when(matched, F.col("_score_id")).otherwise(F.col("score_id")),
         }
     ).select(*stored.columns)
     # The rewritten partitions are computed from a checkpointed copy, so overwriting the

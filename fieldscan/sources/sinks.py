@@ -39,18 +39,17 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_col: str) ->
             return 0
         present = stored.filter(F.col(partition_col).isin(dates)).select(*keys, partition_col)
         new = df.join(present, on=[*keys, partition_col], how="left_anti")
-    clustered(new, partition_col, keys).write.mode("append").partitionBy(partition_col).parquet(path)
+    clustered(new, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return 1
 
 
-def clustered(df: DataFrame, partition_col: str, keys: list[str]) -> DataFrame:
-    """Range-partition rows by (date, key) so each writer holds a few adjacent dates.
+def clustered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Bring the rows of a date together for writing.
 
-    A busy date is split over several writers by the key, and the number of files stays
-    near the number of writers plus the number of dates.
+    Adaptive execution splits a busy date over several writers and lets one writer hold
+    several small dates, so files come out near the advised size.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, partition_col, *keys)
+    return df.hint("rebalance", partition_col)
 
 
 def predictions_sink(df: DataFrame, path: str) -> int:

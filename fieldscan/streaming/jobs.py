@@ -66,7 +66,7 @@ _READING_DDL = (
     "obs_id bigint, observed_at timestamp, latitude double, longitude double, cell_lat bigint, cell_lon bigint, "
     "temperature double, humidity double, obs_date date"
 )
-_CELL_DDL = "cell_lat bigint, cell_lon bigint, observed_at timestamp, obs_id bigint, temperature double, humidity double, batch int"
+_CELL_DDL = "cell_lat bigint, cell_lon bigint, observed_at timestamp, obs_id bigint, temperature double, humidity double"
 
 
 def _append_once(rows: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
@@ -249,9 +249,8 @@ def latest_weather_stream(
     """The newest reading per grid cell, whatever the arrival order.
 
     A streaming aggregation keeps, per cell, the greatest (observed_at, obs_id) reading in
-    state, so a late older reading never wins.  Each batch's changed cells are written to
-    a folder named by batch id (rewritten whole on replay); reading the table takes each
-    cell's row from its latest batch.
+    state, so a late older reading never wins.  Each batch replaces the stored table, which
+    has one row per cell: its size depends on the area covered, not on the readings so far.
     """
     target = _target(spark, data_dir, "latest_weather_stream", target)
     stream = read_table_stream(spark, _source(data_dir, "weather_obs", source), "weather_obs", max_files_per_trigger)
@@ -260,18 +259,10 @@ def latest_weather_stream(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("cell_lat", "cell_lon", "r.*")
-        rows.write.mode("overwrite").parquet(f"{target}/cells/batch={batch_id}")
+        batch.select("cell_lat", "cell_lon", "r.*").write.mode("overwrite").parquet(f"{target}/cells")
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(each), f"{target}/_checkpoints/cells")
-    return latest_cells(spark, f"{target}/cells")
-
-
-def latest_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The cell table: each cell's row from the latest batch that changed it."""
-    rows = _stored(spark, path, _CELL_DDL)
-    best = rows.groupBy("cell_lat", "cell_lon").agg(F.max_by(F.struct("obs_id", "observed_at", "temperature", "humidity"), "batch").alias("r"))
-    return best.select("cell_lat", "cell_lon", "r.*")
+    _run(latest.writeStream.outputMode("complete").foreachBatch(each), f"{target}/_checkpoints/cells")
+    return _stored(spark, f"{target}/cells", _CELL_DDL).select("cell_lat", "cell_lon", "obs_id", "observed_at", "temperature", "humidity")
 
 
 # Reference SQL (DuckDB) for the final state of each stream; tests compare the jobs with it.

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from fieldscan.plans import diagnose
-from fieldscan.plans.rescore import rescore_merge
+from fieldscan.plans.rescore import MERGED_COLUMNS, rescore_merge
 from fieldscan.sources.sinks import append_new
 from fieldscan.streaming import jobs as streams
 from reference import data_dir, rows_of_spark
@@ -45,6 +45,16 @@ def test_diagnosis_rerun_stores_nothing_twice(spark, fresh_store):
     assert "report_date" in pred.columns
 
 
+def test_reports_from_json_are_diagnosed_like_the_table(spark, fresh_store, tmp_path):
+    from fieldscan.sources.tables import Tables, read_reports
+
+    folder = data_dir("sf0.001")
+    Tables(spark, folder).field_reports.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(str(tmp_path / "reports"))
+    reports = read_reports(spark, str(tmp_path / "reports"), "json")
+    got = diagnose.run_diagnosis(spark, folder, "from_json", lambda tables: None, reports=reports)
+    assert rows_of_spark(got) == rows_of_spark(diagnose.diagnose_reports(spark, folder))
+
+
 def test_rescore_merge_rerun_changes_nothing(spark, fresh_store):
     folder = data_dir("sf0.001")
     first = rows_of_spark(rescore_merge(spark, folder))
@@ -52,6 +62,24 @@ def test_rescore_merge_rerun_changes_nothing(spark, fresh_store):
     assert first == second
 
 
+def test_older_scores_merged_late_change_nothing(spark, fresh_store):
+    from pyspark.sql import functions as F
+
+    from fieldscan.plans.rescore import merge_scores, read_predictions
+    from fieldscan.session import store_dir
+    from fieldscan.sources.tables import Tables
+
+    folder = data_dir("sf0.001")
+    first = rows_of_spark(rescore_merge(spark, folder))
+    path = store_dir(spark, folder, "rescore_merge") + "/predictions"
+    files = set(spark.read.parquet(path).inputFiles())
+    tables = Tables(spark, folder)
+    older = tables.model_scores.where(F.col("model_version") == "rf-2026.07.1")
+    merge_scores(spark, path, older, tables.disease_classes, tables.advice_templates)
+    assert set(spark.read.parquet(path).inputFiles()) == files
+    assert rows_of_spark(read_predictions(spark, path).select("id", *MERGED_COLUMNS)) == first
+
+
 def _split_source(folder: str, parts: int) -> list[pa.Table]:
     table = pq.read_table(f"{folder}/field_reports.parquet")
     table = table.take(pc.sort_indices(table, [("received_at", "ascending")]))
