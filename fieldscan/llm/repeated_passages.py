@@ -23,9 +23,9 @@ from fieldscan.session import materialize
 
 # Words in the runs that minimisers are chosen from.
 RUN_WORDS = 12
-# A minimiser with more windows than this, about 30 MB, is dealt over many buckets, window by window.
+# A minimiser with more windows than this, about 30 MB, is dealt over several buckets by its windows' digests.
 BUCKET_WINDOWS = 250_000
-# Marks a packed string that is one window's digest, not words.
+# Marks a packed string that lists digests and places of windows, not words.
 DIGEST = b"d"
 RUNS = "array<struct<start:int,n:int,spot:long,piece:long>>"
 RANGES = "array<struct<first:int,last:int>>"
@@ -62,7 +62,7 @@ def unpack(packed: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np
     """Row, place in the row and digest of each window in packed strings, all rows at once."""
     single = np.array([len(x) % 8 != 0 for x in packed])
     sizes = np.array([len(x) // 8 for x in packed])
-    windows = np.where(single, 1, sizes - window + 1)
+    windows = np.where(single, sizes // 3, sizes - window + 1)
     row = np.repeat(np.arange(len(packed)), windows)
     place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     digest = np.empty((len(row), 2), np.uint64)
@@ -71,7 +71,8 @@ def unpack(packed: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np
         begins = np.cumsum(np.where(single, 0, sizes)) - np.where(single, 0, sizes)
         joined = np.frombuffer(b"".join(x for x, one in zip(packed, single, strict=True) if not one), np.uint64)
         digest[whole] = window_digests(joined, window)[(begins[row] + place)[whole]]
-    digest[~whole] = np.frombuffer(b"".join(x[:16] for x, one in zip(packed, single, strict=True) if one), np.uint64).reshape(-1, 2)
+    listed = np.frombuffer(b"".join(x[:-1] for x, one in zip(packed, single, strict=True) if one), np.uint64).reshape(-1, 3)
+    digest[~whole], place[~whole] = listed[:, :2], listed[:, 2]
     return row, place, digest
 
 
@@ -132,11 +133,15 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 own = found.hashes[found.bounds[row] : found.bounds[row + 1]]
                 for run in runs:
                     piece = own[run["start"] : run["start"] + run["n"] + window - 1]
-                    if not run["busy"]:
+                    if run["buckets"] == 1:
                         put(row, run["start"], run["spot"], piece.tobytes())
                         continue
-                    for i, digest in enumerate(window_digests(piece, window)):
-                        put(row, run["start"] + i, int(digest[:1].view(np.int64)[0]), digest.tobytes() + DIGEST)
+                    digests = window_digests(piece, window)
+                    share = digests[:, 0] % np.uint64(run["buckets"])
+                    for number in np.unique(share):
+                        at = np.flatnonzero(share == number)
+                        bucket = words.mix(np.array([run["spot"]]).view(np.uint64) + number).view(np.int64)
+                        put(row, run["start"], int(bucket[0]), np.column_stack([digests[at], at.astype(np.uint64)]).tobytes() + DIGEST)
             if out["bucket"]:
                 yield pa.record_batch(
                     [
@@ -161,7 +166,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             late[order] = doc[order] > earliest
             hit = np.flatnonzero(late)
             if len(hit):
-                cut = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0)) + 1
+                # Windows that touch or overlap cover one range of words.
+                cut = np.flatnonzero((np.diff(place[hit]) > window) | (np.diff(row[hit]) != 0)) + 1
                 a, b = hit[np.concatenate([[0], cut])], hit[np.append(cut, len(hit)) - 1]
                 start = table.column("start").to_numpy()[row[a]]
                 yield pa.record_batch(
@@ -211,7 +217,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.first("n").alias("windows")
     )
     spots = pieces.groupBy("spot").agg(
-        (F.min("earliest") < F.max("earliest")).alias("contested"), (F.sum("windows") > BUCKET_WINDOWS).alias("busy")
+        (F.min("earliest") < F.max("earliest")).alias("contested"), F.ceil(F.sum("windows") / BUCKET_WINDOWS).cast("int").alias("buckets")
     )
     # Runs of later documents repeat the earliest one's as a whole.  Different runs of one minimiser need a closer look.
     shared = pieces.join(spots, "spot").where("contested or earliest < latest").drop("latest", "windows")
@@ -223,7 +229,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         .groupBy(*key)
         .agg(
             F.collect_set(F.when(late, whole)).alias("repeats"),
-            F.collect_set(F.when(~late, F.struct("start", "n", "spot", "busy"))).alias("runs"),
+            F.collect_set(F.when(~late, F.struct("start", "n", "spot", "buckets"))).alias("runs"),
         ),
         "wanted",
     )
