@@ -127,8 +127,10 @@ def fit_chain(word: np.ndarray, label: np.ndarray, size: int, rounds: int = 80)
             back[t - 1] /= back[t - 1].sum(1, keepdims=True)
         both = ahead * back
         miss = label - (both[..., 1] / both.sum(2)).T
-        pair = ahead[:-1, :, :, None] * links * (local.transpose(1, 0, 2)[1:] * back[1:])[:, :, None, :]
-        expected = (pair / pair.sum((2, 3), keepdims=True)).sum((0, 1))
+        expected = np.zeros((2, 2))
+        for t in range(1, length):
+            pair = ahead[t - 1, :, :, None] * links * (local[:, t] * back[t])[:, None, :]
+            expected += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
         actual = np.bincount((label[:, :-1] * 2 + label[:, 1:]).ravel(), minlength=4).reshape(2, 2)
         known = word >= 0
         weights[:size] += 4 * (np.bincount(word[known], miss[known], size) - 0.02 * weights[:size]) / seen
@@ -193,6 +195,7 @@ def fit_toxic_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
     if not 0 < toxic.sum() < len(toxic):
         return nothing
     found = words.find_words(texts.take(pa.array(kept)), words.ALPHANUMERIC)
+    del texts
     vocabulary = telling_words(found, toxic)
     number = lookup(vocabulary, found.hashes)
     label = np.where(number >= 0, np.repeat(toxic, np.diff(found.bounds)), 0)
