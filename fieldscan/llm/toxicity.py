@@ -7,6 +7,7 @@ and their sum gives the document's score.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -68,6 +69,10 @@ class ToxicField:
         return both[:, 1] / both.sum(1)
 
 
+# Field without telling words, which scores all documents alike.
+NOTHING_LEARNED = ToxicField(np.empty(0, np.uint64), np.empty(0), -3.0, np.ones((2, 2)), 0.0, -2.0)
+
+
 def telling_words(found: words.Words, toxic: np.ndarray) -> np.ndarray:
     """Hashes of the words that occur in clearly more toxic than clean documents."""
     own = [np.unique(found.hashes[a:b]) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
@@ -160,42 +165,13 @@ def document_marginals(field: ToxicField, found: words.Words) -> Iterator[tuple[
         yield own, field.marginals(field.weights[number[own]], np.diff(own, prepend=start - 1) - 1) if b > a else own.astype(float)
 
 
-def fit_toxic_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
-    """Fit the field on a sample of labelled documents.
-
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values and unlabelled documents
-    are ignored.  At most SAMPLE_DOCUMENTS documents of each class, chosen by a hash of
-    their id, are read.  In a toxic document every telling word counts as toxic, in a clean
-    one none.  Without both classes the field finds nothing and scores all documents alike.
-    """
-    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    totals = dict(known.groupBy("toxic").count().collect())
-    chosen = [
-        row
-        for value in (0, 1)
-        for row in known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
-    ]
-    nothing = ToxicField(np.empty(0, np.uint64), np.empty(0), -3.0, np.ones((2, 2)), 0.0, -2.0)
-    if len(totals) < 2:
-        return nothing
-    sample = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
-    rows = (
-        docs.select("doc_id", "text")
-        .where(F.length("text") <= SAMPLE_CHARS)
-        .join(F.broadcast(sample), "doc_id")
-        .orderBy("doc_id", "text")
-        .limit(2 * SAMPLE_DOCUMENTS)
-        .select("text", "toxic")
-        .collect()
-    )
-    texts, marks = pa.array([r.text for r in rows], pa.string()), np.array([r.toxic for r in rows], np.int64)
-    del rows
+def learn_field(texts: pa.Array, marks: np.ndarray, totals: dict[int, int]) -> ToxicField:
+    """Fit the field on texts marked toxic (1) or clean (0); ``totals`` counts all labelled documents of either class."""
     kept = without_copies(words.find_words(texts, words.ALPHANUMERIC))
     toxic = marks[kept] if kept else marks[:0]
     if not 0 < toxic.sum() < len(toxic):
-        return nothing
+        return NOTHING_LEARNED
     found = words.find_words(texts.take(pa.array(kept)), words.ALPHANUMERIC)
-    del texts
     vocabulary = telling_words(found, toxic)
     number = lookup(vocabulary, found.hashes)
     label = np.where(number >= 0, np.repeat(toxic, np.diff(found.bounds)), 0)
@@ -210,6 +186,43 @@ def fit_toxic_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
     return field
 
 
+def fit_toxic_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
+    """Fit the field on a sample of labelled documents.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values and unlabelled documents
+    are ignored.  At most SAMPLE_DOCUMENTS documents of each class, chosen by a hash of
+    their id, are read.  One task fits the field on them, and only the fitted field reaches
+    the driver.  In a toxic document every telling word counts as toxic, in a clean one
+    none.  Without both classes the field finds nothing and scores all documents alike.
+    """
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    totals = dict(known.groupBy("toxic").count().collect())
+    if len(totals) < 2:
+        return NOTHING_LEARNED
+    clean, toxic = (
+        known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS) for value in (0, 1)
+    )
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            field = learn_field(pa.array(rows["text"].to_pylist(), pa.string()), rows["toxic"].to_numpy().astype(np.int64), totals)
+            yield pa.record_batch({"field": pa.array([pickle.dumps(field)], pa.binary())})
+
+    fitted = (
+        docs.select("doc_id", "text")
+        .where(F.length("text") <= SAMPLE_CHARS)
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .select("doc_id", "text", "toxic")
+        .repartition(1)
+        .sortWithinPartitions("doc_id", "text")
+        .limit(2 * SAMPLE_DOCUMENTS)
+        .mapInArrow(fit, "field binary")
+        .first()
+    )
+    return pickle.loads(fitted.field) if fitted else NOTHING_LEARNED
+
+
 def score_toxicity(docs: DataFrame, field: ToxicField, keep_text: bool = False) -> DataFrame:
     """Score whole documents: all columns, but ``text`` only if asked, with ``score`` and ``toxic_spans``.
 
