@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldscan.llm.tables import read_documents
+from fieldscan.session import materialize
 
 # A source's documents are dealt to so many blocks; budgets are met to a block.
 BLOCKS = 1024
@@ -60,18 +61,19 @@ def find_exponent(shares: DataFrame, entropy: float, repeats: float) -> float:
 def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0) -> DataFrame:
     """Plan how often and where each document is read, so that sources reach their target weights.
 
-    Reads ``source`` and ``text``.  Returns all columns of ``docs`` with ``target_weight`` (the
+    Reads ``doc_id``, ``source`` and ``text``.  Returns all columns of ``docs`` with ``target_weight`` (the
     source's share of the mix), ``copies`` (one or more) and ``positions``, a place between 0
     and 1 in the training order for each copy; reading by position mixes the sources evenly.
     No document is dropped.  Null and empty sources count as one.  A source without tokens is
-    read once.
+    read once.  Documents meet their source's plan by block, so a large source is spread over
+    many tasks.
     """
     keep = [c for c in docs.columns if c not in ("target_weight", "copies", "positions")]
     source = F.coalesce("source", F.lit(""))
-    block = F.pmod(F.xxhash64("text"), F.lit(BLOCKS))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS))
     order = F.xxhash64("mix_source", "mix_block")
     blocks = docs.select(source.alias("mix_source"), block.alias("mix_block"), token_count().alias("tokens")).groupBy("mix_source", "mix_block").agg(F.sum("tokens").alias("tokens"))
-    blocks = blocks.persist()
+    blocks = materialize(blocks, "blocks")
     sources = blocks.groupBy("mix_source").agg(F.sum("tokens").alias("total")).where("total > 0")
     all_tokens = sources.agg(F.sum("total")).first()[0] or 1
     shares = sources.withColumn("share", F.col("total") / F.lit(all_tokens))
@@ -95,12 +97,21 @@ def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0) ->
     )
     plan = plan.join(last, "mix_source", "left").select("mix_source", "target_weight", F.floor("passes").cast("int").alias("whole"), "until")
     place = lambda k: F.pmod(F.xxhash64("mix_source", "mix_block", k), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    planned = (
+        blocks.join(plan, "mix_source", "left")
+        .withColumn("copies", F.coalesce(F.col("whole") + F.when(order <= F.col("until"), 1).otherwise(0), F.lit(1)))
+        .select(
+            "mix_source",
+            "mix_block",
+            F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"),
+            "copies",
+            F.transform(F.sequence(F.lit(1), "copies"), place).alias("positions"),
+        )
+    )
     return (
         docs.select(*keep, source.alias("mix_source"), block.alias("mix_block"))
-        .join(plan, "mix_source", "left")
-        .withColumn("copies", F.coalesce(F.col("whole") + F.when(order <= F.col("until"), 1).otherwise(0), F.lit(1)))
-        .withColumn("positions", F.transform(F.sequence(F.lit(1), "copies"), place))
-        .select(*keep, F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"), "copies", "positions")
+        .join(planned, ["mix_source", "mix_block"])
+        .select(*keep, "target_weight", "copies", "positions")
     )
 
 
