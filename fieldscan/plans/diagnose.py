@@ -9,6 +9,7 @@ behind a row bound.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from fieldscan.schemas import ATTR_COLUMNS, PREDICTIONS_COLUMNS, RESPONSE_COLUMN
 from fieldscan.session import checkpoint_dir, materialize, store_dir
 from fieldscan.sources import sinks
 from fieldscan.sources.config import supported_crops
-from fieldscan.sources.tables import Tables
+from fieldscan.sources.tables import Tables, read_reports
 from fieldscan.plans.views import with_views
 
 # Columns of a prepared report that the pipeline carries.
@@ -330,6 +331,21 @@ def diagnose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_diagnosis(spark, data_dir, "diagnose_reports", lambda t: None)
 
 
+def diagnose_files(spark: SparkSession, data_dir: str, files: dict[str, str], target: str) -> DataFrame:
+    """Diagnose reports delivered as files; ``files`` maps a format (json, csv) to its folder.
+
+    The files are parsed once.  Records that cannot be read as a report are stored with
+    their text in ``unreadable`` under ``target``, beside the tables of the diagnosis.
+    """
+    parts = [read_reports(spark, path, fmt, "record").withColumn("format", F.lit(fmt)) for fmt, path in files.items()]
+    delivered = materialize(reduce(DataFrame.unionByName, parts), "delivered_reports")
+    sound = "record IS NULL AND report_id IS NOT NULL AND received_at IS NOT NULL"
+    fields = delivered.drop("record", "format").columns
+    broken = delivered.where(f"NOT ({sound})").select(F.coalesce("record", F.to_json(F.struct(*fields))).alias("record"), "format")
+    sinks.append_new(broken.distinct(), f"{target}/unreadable", ["record"], "format")
+    return run_diagnosis(spark, data_dir, "diagnose_files", lambda t: None, target, delivered.where(sound).select(*fields))
+
+
 def diagnose_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnose every report, taking supported crops' class probabilities from stored scores."""
     return run_diagnosis(

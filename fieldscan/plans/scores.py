@@ -84,7 +84,48 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return q.select("model_version", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def score_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each risk band of each model version names the disease that an agronomist found.
+
+    A version's newest score of a report counts; when it is unusable, the report is left out
+    for that version.
+    """
+    tables = Tables(spark, data_dir)
+    reviews = tables.labelled_reports.where("disease IS NOT NULL").dropDuplicates(["report_id"]).select("report_id", "disease")
+    row = F.struct("probability", "class_id", "risk_level")
+    newest = (
+        scored_rows(spark, data_dir)
+        .groupBy("report_id", "model_version")
+        .agg(F.max_by(row, F.struct("scored_at", "score_id")).alias("s"))
+        .select("report_id", "model_version", "s.*")
+        .where("probability IS NOT NULL")
+    )
+    compared = with_label(newest.join(reviews, "report_id"), tables.disease_classes)
+    return (
+        compared.groupBy("model_version", "risk_level")
+        .agg(
+            F.count(F.lit(1)).alias("reviewed"),
+            F.count_if(F.col("predicted_disease") == F.col("disease")).alias("correct"),
+            F.avg("probability").alias("mean_probability"),
+        )
+        .select("model_version", "risk_level", "reviewed", "correct", (F.col("correct") / F.col("reviewed")).alias("accuracy"), "mean_probability")
+    )
+
+
 # Reference SQL (DuckDB) stating what each job returns; tests compare the jobs with it.
+SCORE_REVIEW_SQL = with_views(
+    """SELECT model_version, risk_level, count(*) AS reviewed, count(*) FILTER (WHERE named = disease) AS correct,
+  count(*) FILTER (WHERE named = disease) / count(*) AS accuracy, avg(probability) AS mean_probability
+FROM (
+  SELECT s.*, coalesce(c.disease, 'Class_' || CAST(s.class_id AS VARCHAR)) AS named, l.disease
+  FROM (SELECT *, row_number() OVER (PARTITION BY report_id, model_version ORDER BY scored_at DESC, score_id DESC) AS rn FROM scores) s
+  JOIN (SELECT DISTINCT report_id, disease FROM labelled_reports WHERE disease IS NOT NULL) l ON l.report_id = s.report_id
+  LEFT JOIN classes c ON c.class_id = s.class_id
+  WHERE s.rn = 1 AND s.probability IS NOT NULL) x
+GROUP BY ALL""",
+    "scores",
+    "classes",
+)
 PROBABILITY_ALIGN_SQL = with_views("SELECT score_id, report_id, aligned FROM scores", "scores")
 TOP_CLASS_SQL = with_views("SELECT score_id, probability, class_id FROM scores", "scores")
 LABEL_DECODE_SQL = with_views(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldscan.schemas import INPUT_TABLES
 
@@ -58,13 +59,19 @@ class Tables:
         raise AttributeError(name)
 
 
-def read_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_reports(spark: SparkSession, path: str, fmt: str = "parquet", unreadable: str | None = None) -> DataFrame:
     """Field reports from Parquet, JSON (one object per line) or CSV with a header line.
 
     The schema is always the declared one; coordinates stay text so that validation sees
-    them as sent.  Malformed JSON or CSV records keep their parseable fields (PERMISSIVE).
+    them as sent.  Malformed JSON or CSV records keep their parseable fields (PERMISSIVE);
+    ``unreadable`` names a further column for their text, NULL in sound records.
     """
-    reader = spark.read.schema(INPUT_TABLES["field_reports"]).format(fmt)
+    schema = StructType(list(INPUT_TABLES["field_reports"]))
+    if unreadable:
+        schema = schema.add(unreadable, "string")
+    reader = spark.read.schema(schema).format(fmt)
+    if unreadable:
+        reader = reader.option("columnNameOfCorruptRecord", unreadable)
     if fmt == "csv":
         reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
     if fmt in ("csv", "json"):
