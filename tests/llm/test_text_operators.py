@@ -101,6 +101,21 @@ def test_personal_data_formats_and_redaction(spark):
     assert redacted[:2] == ["[email][email] [ip].5 256.1.1.1", "é😀 [email],[phone]"] and redacted[4] is None
 
 
+def test_local_numbers_and_unnamed_secrets_are_found(spark):
+    # Numbers, keys and passwords made up for the test.
+    numbers = ["id 123-45-6789.", "(555) 123-4567", "DE89 3704 0044 0532 0130 00 AND", "DE88 3704 0044 0532 0130 00", "account no: 12345678", "2024-05-12 1000", "0171 2345678", "+1 (743) 555-3824"]
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(240)]
+    named = [f'x token = "{k}" y' for k in keys[:120]] + [f"x password={k[:18]} y" for k in keys[120:160]]
+    plain = [f"see notes/{text(i, 1)}/page-{i}.html now" for i in range(200)]
+    for others in ([], plain):
+        rows = numbers + [f"x {k} y" for k in keys[200:]] + named + others
+        table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+        found = personal_data.find_personal_data(table, personal_data.fit_selector(table))
+        got = [r[0] for r in found.orderBy("doc_id").select(personal_data.listed("spans")).collect()]
+        assert got[:8] == ["identity:3:14", "phone:0:14", "account:0:27", "", "number:12:20", "", "phone:0:12", "phone:0:17"]
+        assert got[8:48] == ["secret:2:42"] * 40 and all(got[48:208]) and not any(got[208:])
+
+
 def test_fingerprints_measure_shared_passages(spark, docs):
     rows = [(3, "A b. C d. E f."), (2, "A b. C d. X y."), (1, "A b. C d. X y."), (0, None)]
     table = fingerprints.with_next_text(spark.createDataFrame(rows, "doc_id long, text string").fillna(""))
