@@ -76,6 +76,29 @@ def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]
     return sorted(matched)
 
 
+def notices(text: Sequence[int], template: Sequence[int], least: float) -> list[tuple[int, int]]:
+    """Ranges of ``text`` that may each hold the template once, in order.
+
+    Each word votes for the places where a template with that word would begin.  Words left
+    out or put in shift the votes by a few places, so those of near places are added up.
+    """
+    slack = len(template) - int(least) + 1
+    places: dict[int, list[int]] = {}
+    for j, word in enumerate(template):
+        places.setdefault(word, []).append(j)
+    votes = np.bincount([i - j + len(template) for i, word in enumerate(text) for j in places.get(word, ())], minlength=len(text) + len(template) + 1)
+    near = np.convolve(votes, np.ones(2 * slack + 1, int), "same")
+    found, begin = [], 0
+    while len(high := np.flatnonzero(near[begin:] >= least)):
+        first = begin + int(high[0])
+        # The place with the most votes of its own is where the notice begins.
+        best = first + int(np.argmax(votes[first : first + 2 * slack + 1]))
+        start = best - len(template)
+        found.append((max(start - slack, 0), min(start + len(template) + slack, len(text))))
+        begin = best + max(len(template) - slack, 1)
+    return found
+
+
 def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_coverage: float = 0.85) -> DataFrame:
     """Find licence texts in whole documents: all columns but ``text``, with ``licenses``.
 
@@ -90,14 +113,23 @@ def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_cove
     keep = [c for c in docs.columns if c not in ("text", "licenses")]
 
     def passages(hashes: np.ndarray, template: np.ndarray) -> Iterator[tuple[float, int, int]]:
+        least, wanted = min_coverage * len(template), template.tolist()
         at = np.flatnonzero(np.isin(hashes, template))
         for piece in np.split(at, np.flatnonzero(np.diff(at) > NEAR_WORDS) + 1):
-            while len(piece) >= min_coverage * len(template):
-                pairs = align(hashes[piece].tolist(), template.tolist())
-                if len(pairs) < min_coverage * len(template):
-                    break
-                yield len(pairs) / len(template), int(piece[pairs[0][0]]), int(piece[pairs[-1][0]]) + 1
-                piece = piece[pairs[-1][0] + 1 :]
+            if len(piece) < least:
+                continue
+            # Single notices first, so that a repeated one is not aligned with parts of both; then what is left as a whole.
+            own, done, rest = hashes[piece].tolist(), 0, []
+            for start, end in [*notices(own, wanted, least), (len(own), len(own))]:
+                pairs = [(a + max(start, done), b) for a, b in align(own[max(start, done) : end], wanted)]
+                if len(pairs) >= least:
+                    rest.append((done, pairs[0][0]))
+                    done = pairs[-1][0] + 1
+                    yield len(pairs) / len(template), int(piece[pairs[0][0]]), int(piece[done - 1]) + 1
+            for start, end in [*rest, (done, len(own))]:
+                while end - start >= least and len(pairs := align(own[start:end], wanted)) >= least:
+                    yield len(pairs) / len(template), int(piece[start + pairs[0][0]]), int(piece[start + pairs[-1][0]]) + 1
+                    start += pairs[-1][0] + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches):

@@ -141,6 +141,14 @@ def test_licenses_align_with_gaps_and_repeat(spark):
     assert len(got[1]) == 2 and not got[2] and not got[3]
 
 
+def test_repeated_licence_notices_are_each_found(spark):
+    notice = licenses.LICENSES["GPL-3.0"]
+    rows = [(0, f"the end is under review\n{notice}\n{notice}\nthis is the rest"), (1, f"is the {notice} {notice.replace('GNU', 'new GNU')} {notice} the work")]
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(m.license, m.coverage, m.first, m.last) for m in got[0]] == [("GPL-3.0", 1.0, 5, 17), ("GPL-3.0", 1.0, 17, 29)]
+    assert [(m.coverage, m.first, m.last) for m in got[1]] == [(1.0, 2, 14), (1.0, 14, 27), (1.0, 27, 39)]
+
+
 def test_url_rules_prefer_the_longest(spark):
     urls = ["http://A.Example.NET/en/x?q", "https://example.net/de", "http://x.org/fr/", "http://x.com/de/", "http://notexample.com/de/", "ftp:/x", None, "http://net"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
