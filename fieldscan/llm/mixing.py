@@ -68,7 +68,9 @@ def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0) ->
     """
     keep = [c for c in docs.columns if c not in ("target_weight", "copies", "positions")]
     source = F.coalesce("source", F.lit(""))
-    block = F.pmod(F.xxhash64("text"), F.lit(BLOCKS))
+    # All columns count, so that copies of a text spread over the blocks; maps have no hash.
+    hashed = [name for name, kind in docs.dtypes if "map<" not in kind]
+    block = F.pmod(F.xxhash64(*hashed), F.lit(BLOCKS))
     order = F.xxhash64("mix_source", "mix_block")
     blocks = docs.select(source.alias("mix_source"), block.alias("mix_block"), token_count().alias("tokens")).groupBy("mix_source", "mix_block").agg(F.sum("tokens").alias("tokens"))
     blocks = blocks.persist()

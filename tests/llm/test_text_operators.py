@@ -133,6 +133,14 @@ def test_mixing_lifts_small_sources_within_the_limit(spark):
     assert abs(got["small"].w - 0.25) < 0.01
 
 
+def test_copies_of_a_text_are_mixed_apart(spark):
+    rows = [(i, "big" if i % 10 else "small", text(7 if i % 20 == 0 else i, 30)) for i in range(4000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), entropy=1.0, repeats=2.5)
+    small = mixed.where("source = 'small'")
+    assert 2.4 <= small.agg(F.avg("copies")).first()[0] <= 2.5
+    assert small.where("doc_id % 20 = 0").select(F.col("positions")[0]).distinct().count() > 100
+
+
 def test_licenses_align_with_gaps_and_repeat(spark):
     notice = licenses.LICENSES["GPL-3.0"]
     rows = [(0, f"x y {notice} z"), (1, notice.replace("GNU", "GNU big") + " " + notice), (2, "the public work"), (3, None)]
