@@ -28,11 +28,27 @@ LICENSES = {
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0 notice": "Licensed under the Mozilla Public License, Version 2.0.",
     "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
 }
+# Creative Commons licences, each by its full name and by its short one.
+for short, full in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    names = (f"CC-{short}-4.0 name", f"CC-{short}-4.0") if short == "BY-NC" else (f"CC-{short}-4.0", f"CC-{short}-4.0 notice")
+    LICENSES[names[0]] = f"This work is licensed under a Creative Commons {full} 4.0 International License."
+    LICENSES[names[1]] = f"Licensed under CC {short} 4.0."
 # Licence words farther apart than this belong to different passages.
 NEAR_WORDS = 8
 MATCHES = "array<struct<license:string,coverage:double,first:int,last:int>>"
@@ -99,11 +115,29 @@ def notices(text: Sequence[int], template: Sequence[int], least: float) -> list[
     return found
 
 
+def best_explained(matches: list[tuple[int, dict]]) -> list[dict]:
+    """Matches without those that another licence explains better.
+
+    Each match comes with its number of aligned words.  Words left over, in the passage or in
+    the licence text, count against it; a match that leaves none over always stays.
+    """
+    kept: list[dict] = []
+    rated = []
+    for aligned, match in matches:
+        left_over = match["last"] - match["first"] - aligned + round(aligned / match["coverage"]) - aligned
+        rated.append((left_over - aligned, left_over, match["license"], match["first"], match))
+    for _, left_over, _, _, match in sorted(rated, key=lambda x: x[:4]):
+        if not left_over or all(match["last"] <= k["first"] or k["last"] <= match["first"] for k in kept):
+            kept.append(match)
+    return kept
+
+
 def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_coverage: float = 0.85) -> DataFrame:
     """Find licence texts in whole documents: all columns but ``text``, with ``licenses``.
 
     Each match has the licence's name, the share of its words found in order in one passage,
-    and the passage's word positions (end exclusive).  Words are runs of letters, digits and
+    and the passage's word positions (end exclusive).  Of similar licences, a passage gives the
+    one that leaves the fewest words unexplained.  Words are runs of letters, digits and
     non-ASCII characters, A-Z lowered.  Each passage gives a licence once; passages in text
     order, then names in order.  Null and empty texts have no match.  No row is shuffled.
     """
@@ -112,7 +146,7 @@ def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_cove
     vocabulary = np.unique(found.hashes)
     keep = [c for c in docs.columns if c not in ("text", "licenses")]
 
-    def passages(hashes: np.ndarray, template: np.ndarray) -> Iterator[tuple[float, int, int]]:
+    def passages(hashes: np.ndarray, template: np.ndarray) -> Iterator[tuple[int, int, int]]:
         least, wanted = min_coverage * len(template), template.tolist()
         at = np.flatnonzero(np.isin(hashes, template))
         for piece in np.split(at, np.flatnonzero(np.diff(at) > NEAR_WORDS) + 1):
@@ -125,10 +159,10 @@ def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_cove
                 if len(pairs) >= least:
                     rest.append((done, pairs[0][0]))
                     done = pairs[-1][0] + 1
-                    yield len(pairs) / len(template), int(piece[pairs[0][0]]), int(piece[done - 1]) + 1
+                    yield len(pairs), int(piece[pairs[0][0]]), int(piece[done - 1]) + 1
             for start, end in [*rest, (done, len(own))]:
                 while end - start >= least and len(pairs := align(own[start:end], wanted)) >= least:
-                    yield len(pairs) / len(template), int(piece[start + pairs[0][0]]), int(piece[start + pairs[-1][0]]) + 1
+                    yield len(pairs), int(piece[start + pairs[0][0]]), int(piece[start + pairs[-1][0]]) + 1
                     start += pairs[-1][0] + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,19 +172,18 @@ def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_cove
             at = np.flatnonzero(vocabulary[place] == found.hashes) if len(vocabulary) else place[:0]
             present = np.zeros((len(part), len(vocabulary)), bool)
             present[np.searchsorted(found.bounds, at, "right") - 1, place[at]] = True
-            matches: list[list[dict]] = [[] for _ in range(len(part))]
+            matches: list[list[tuple[int, dict]]] = [[] for _ in range(len(part))]
             for name, template in templates.items():
                 # A document that lacks too many of the licence's words cannot reach the coverage.
                 enough = present[:, np.searchsorted(vocabulary, template)].mean(1) >= min_coverage
                 for doc in np.flatnonzero(enough):
                     own = found.hashes[found.bounds[doc] : found.bounds[doc + 1]]
                     matches[doc] += [
-                        {"license": name, "coverage": share, "first": first, "last": last} for share, first, last in passages(own, template)
+                        (n, {"license": name, "coverage": n / len(template), "first": first, "last": last}) for n, first, last in passages(own, template)
                     ]
-            for own in matches:
-                own.sort(key=lambda m: (m["first"], m["license"]))
+            chosen = [sorted(best_explained(own), key=lambda m: (m["first"], m["license"])) for own in matches]
             kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first", pa.int32()), ("last", pa.int32())]))
-            yield pa.record_batch([*(part.column(c) for c in keep), pa.array(matches, kind)], [*keep, "licenses"])
+            yield pa.record_batch([*(part.column(c) for c in keep), pa.array(chosen, kind)], [*keep, "licenses"])
 
     rest = "".join(f"`{name}` {kind}, " for name, kind in docs.select(*keep).dtypes)
     return docs.select(*keep, "text").mapInArrow(scan, f"{rest}licenses {MATCHES}")

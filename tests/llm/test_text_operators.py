@@ -157,6 +157,14 @@ def test_repeated_licence_notices_are_each_found(spark):
     assert [(m.coverage, m.first, m.last) for m in got[1]] == [(1.0, 2, 14), (1.0, 14, 27), (1.0, 27, 39)]
 
 
+def test_similar_licences_are_told_apart(spark):
+    rows = list(enumerate(f"see {notice} now" for notice in licenses.LICENSES.values()))
+    both = f"{licenses.LICENSES['GPL-3.0']} {licenses.LICENSES['LGPL-3.0']}"
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame([*rows, (99, both)], "doc_id long, text string")).collect()}
+    assert {i: [m.license for m in got[i]] for i, _ in rows} == {i: [name] for i, name in enumerate(licenses.LICENSES)}
+    assert [m.license for m in got[99]] == ["GPL-3.0", "LGPL-3.0"]
+
+
 def test_url_rules_prefer_the_longest(spark):
     urls = ["http://A.Example.NET/en/x?q", "https://example.net/de", "http://x.org/fr/", "http://x.com/de/", "http://notexample.com/de/", "ftp:/x", None, "http://net"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
