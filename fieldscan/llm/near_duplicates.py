@@ -5,7 +5,8 @@ a shingle's hash picks a register, which keeps the smallest remainder as its cou
 leading zeros and the first ten bits after them (two bytes in all).  Bands of registers
 bring alike documents together, the share of equal registers, corrected for chance
 collisions, estimates their similarity, and pairs near or above the limit are confirmed
-on their full sets.
+on their full sets.  Small sets fill too few registers for that.  They meet by their first
+shingles in a fixed order instead, of which any pair at the limit shares one.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ COLLISION = 0.18 / 1024
 # Groups above these sizes are split into blocks, and each pair of blocks meets in a task of its own.
 BLOCK_SKETCHES = 4096
 BLOCK_SHINGLES = 2_000_000
+# Sets up to this size meet by their first shingles, so that none of their links is missed.
+SMALL_SET = 256
+# Shingles in more than one in COMMON of the small sets come last in the order; one text in SAMPLED is looked at.
+COMMON, SAMPLED = 1000, 32
 # Registers are dealt to bands in a fixed shuffled order, so that neighbours fall into different bands.
 BAND_ORDER = np.random.default_rng(7).permutation(REGISTERS)[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
 
@@ -78,6 +83,14 @@ def band_keys(table: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def first_shingles(own: np.ndarray, common: np.ndarray, similarity_percent: int) -> np.ndarray:
+    """The set's first shingles, common ones last: so many that every set alike shares one of them."""
+    if len(common):
+        place = np.minimum(np.searchsorted(common, own), len(common) - 1)
+        own = own[np.argsort(common[place] == own, kind="stable")]
+    return own[: len(own) + similarity_percent * len(own) // -100 + 1].view(np.int64)
+
+
 def estimated_alike(similarity: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Test of one sketch against many: is their estimated similarity within four errors of the limit?"""
 
@@ -152,13 +165,24 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     """
     limit = similarity_percent / 100
 
+    def small_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in words.slices(batches):
+            sets = [s for s in shingle_sets(part.column("text"), shingle_words) if 0 < len(s) <= SMALL_SET]
+            if sets:
+                yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), "first": np.concatenate([np.arange(len(s)) == 0 for s in sets])})
+
+    def meeting_keys(bands: np.ndarray, own: np.ndarray) -> np.ndarray:
+        # A set somewhat above the small size has both, as it can be alike to sets on either side.
+        firsts = first_shingles(own, common, similarity_percent) if similarity_percent * len(own) <= 100 * SMALL_SET else bands[:0]
+        return np.concatenate([firsts, bands]) if len(own) > SMALL_SET else firsts
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches):
             sets = shingle_sets(part.column("text"), shingle_words)
             table = registers_of(sets)
             # A set too small to reach the limit with one more shingle has only equal partners, met by digest.
             keys = [
-                k if 100 * len(s) >= similarity_percent * (len(s) + 1) else k[:0]
+                meeting_keys(k, s) if 100 * len(s) >= similarity_percent * (len(s) + 1) else k[:0]
                 for k, s in zip(band_keys(table), sets, strict=True)
             ]
             yield pa.record_batch(
@@ -174,8 +198,16 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
 
     def compare_sketches(table: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
         sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        alike = estimated_alike(limit)
-        return lambda i, many: alike(sketches[i], sketches[many])
+        sizes = table.column("n_shingles").to_numpy()
+        likely = estimated_alike(limit)
+
+        def alike(i: int, many: np.ndarray) -> np.ndarray:
+            # Each register that differs takes a shingle that only one set has, and sets alike have few of those.
+            differ = (sketches[many] != sketches[i]).sum(1)
+            possible = differ * (100 + similarity_percent) <= (100 - similarity_percent) * (sizes[many] + sizes[i])
+            return np.where(np.minimum(sizes[many], sizes[i]) <= SMALL_SET, possible, likely(sketches[i], sketches[many]))
+
+        return alike
 
     def compare_sets(table: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
         raw = table.column("hashes").to_pylist()
@@ -209,6 +241,10 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
             )
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text").mapInArrow(small_shingles, "shingle long, first boolean").persist()
+    often = max(sample.where("first").count() // COMMON, 8)
+    common = np.sort(np.array([r.shingle for r in sample.groupBy("shingle").count().where(F.col("count") > often).collect()], np.int64).view(np.uint64))
+    sample.unpersist()
     sketches = materialize(
         texts.mapInArrow(
             sketch,
@@ -231,7 +267,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     )
     keys = sets.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    candidates = keys.join(shared, "key").join(sets.select("node", "registers"), "node")
+    candidates = keys.join(shared, "key").join(sets.select("node", "registers", "n_shingles"), "node")
     likely = in_blocks(candidates, "key", "members", BLOCK_SKETCHES).mapInArrow(
         links_in_groups(compare_sketches, ["key", "low", "high"]), "a long, b long"
     )

@@ -48,6 +48,17 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_short_near_duplicates_are_all_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SAMPLED", 1)
+    # Pairs of 4 and 5 shingles that share 4, behind which all texts of the second half share a passage.
+    rows = []
+    for i in range(400):
+        value = text(i, 7) if i < 200 else text(i, 30) + " " + text(999, 20)
+        rows += [(2 * i, value), (2 * i + 1, f"{value} more")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 80, 4).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - d % 2 for d, _ in rows}
+
+
 @pytest.mark.parametrize("limit", [250_000, 20])
 def test_repeated_passages_match_a_scan_of_all_windows(docs, monkeypatch, limit):
     monkeypatch.setattr(repeated_passages, "BUCKET_WINDOWS", limit)
