@@ -120,7 +120,7 @@ def _long_neighbours(words: DataFrame) -> DataFrame:
 
     longer = keyed(F.col("size"))
     other = keyed(F.col("size")).union(keyed(F.col("size") + 1)).withColumnRenamed("word", "near")
-    pairs = longer.join(other, ["longer", "half"]).where("near < word or char_length(near) < longer")
+    pairs = longer.join(other, ["longer", "half"]).where("near > word or char_length(near) < longer")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct()
 
 
