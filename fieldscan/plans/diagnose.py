@@ -208,6 +208,7 @@ def diagnose_frame(
     reports: DataFrame | None = None,
     weather: bool = True,
     advice: bool = True,
+    route: Callable[[DataFrame, DataFrame], DataFrame] = with_route,
 ) -> DataFrame:
     """Every report with its diagnosis columns; rejected reports carry only ``error``.
 
@@ -215,11 +216,11 @@ def diagnose_frame(
     matches) and their diagnosis columns are cleared at the end: the reports are read and
     shuffled once, with no second branch.  ``reports`` overrides the field_reports table
     (a streaming micro-batch, for instance); ``weather`` and ``advice`` can be switched
-    off for jobs that need neither.
+    off for jobs that need neither.  ``route`` adds ``is_supported`` from the crop lists.
     """
     raw = tables.field_reports if reports is None else reports
     base = intake(raw, coordinate_fallback)
-    out = with_route(base, tables.crop_config)
+    out = route(base, tables.crop_config)
     out = with_diagnosis(out, scorer)
     if weather:
         keys_from = None if coordinate_fallback else raw
