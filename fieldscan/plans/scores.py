@@ -84,8 +84,8 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return q.select("model_version", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def score_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each risk band of each model version names the disease that an agronomist found.
+def reviewed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of reviewed reports, one per report and model version, with the ``disease`` an agronomist found.
 
     A version's newest score of a report counts; when it is unusable, the report is left out
     for that version.
@@ -100,9 +100,14 @@ def score_review(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("report_id", "model_version", "s.*")
         .where("probability IS NOT NULL")
     )
-    compared = with_label(newest.join(reviews, "report_id"), tables.disease_classes)
+    return with_label(newest.join(reviews, "report_id"), tables.disease_classes)
+
+
+def score_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each risk band of each model version names the disease that an agronomist found."""
     return (
-        compared.groupBy("model_version", "risk_level")
+        reviewed_scores(spark, data_dir)
+        .groupBy("model_version", "risk_level")
         .agg(
             F.count(F.lit(1)).alias("reviewed"),
             F.count_if(F.col("predicted_disease") == F.col("disease")).alias("correct"),
