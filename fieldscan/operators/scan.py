@@ -32,21 +32,24 @@ COUNTS = "cell_lat long, cell_lon long, week long, reports long, marked array<in
 FOUND = "trial int, week long, weeks int, cell_lat long, cell_lon long, side int, reports long, high_reports long, score double"
 
 
-def log_ratio(n: np.ndarray, c: np.ndarray, all_n: float, all_c: np.ndarray | float) -> np.ndarray:
+def log_ratio(n: np.ndarray, c: np.ndarray, all_n: int, all_c: np.ndarray) -> np.ndarray:
     """Log likelihood ratio of one share of marked rows inside and another outside against one share everywhere.
 
     ``n`` rows and ``c`` marked ones are inside.  0 where the share inside is not the greater one.
     """
 
     def part(count: np.ndarray, of: np.ndarray) -> np.ndarray:
-        share = np.divide(count, of, out=np.ones_like(count, dtype=float), where=(of > 0) & (count > 0))
-        return count * np.log(share)
+        return count * np.log(np.where(count > 0, count, 1) / np.where(count > 0, of, 1))
 
-    out_n, out_c = all_n - n, all_c - c
+    n, c, all_c = np.broadcast_arrays(n, c, all_c)
+    more = c * (all_n - n) > (all_c - c) * n
+    n, c, all_c = n[more], c[more], all_c[more]
     inside = part(c, n) + part(n - c, n)
-    outside = part(out_c, out_n) + part(out_n - out_c, out_n)
-    same = part(all_c * np.ones_like(c), all_n * np.ones_like(c)) + part((all_n - all_c) * np.ones_like(c), all_n * np.ones_like(c))
-    return np.where(c * out_n > out_c * n, np.round(inside + outside - same, DIGITS), 0.0)
+    outside = part(all_c - c, all_n - n) + part(all_n - n - all_c + c, all_n - n)
+    same = part(all_c, np.int64(all_n)) + part(all_n - all_c, np.int64(all_n))
+    score = np.zeros(more.shape)
+    score[more] = np.round(inside + outside - same, DIGITS)
+    return score
 
 
 def _shifted_sum(values: np.ndarray, axis: int, count: int) -> np.ndarray:
@@ -62,14 +65,18 @@ def _shifted_sum(values: np.ndarray, axis: int, count: int) -> np.ndarray:
 def _scan_tile(key: tuple, rows: pd.DataFrame, all_n: int, totals: np.ndarray) -> pd.DataFrame:
     """Best real window of each first week in a tile, and the best score of each random labelling."""
     week, lat, lon = (int(k) for k in key)
-    shape = (TILE_WEEKS + MAX_WEEKS - 1, TILE_CELLS + MAX_SIDE - 1, TILE_CELLS + MAX_SIDE - 1)
-    spot = (rows["week"] - week * TILE_WEEKS, rows["cell_lat"] - lat * TILE_CELLS, rows["cell_lon"] - lon * TILE_CELLS)
-    spot = tuple(s.to_numpy() for s in spot)
+    whole = (TILE_WEEKS + MAX_WEEKS - 1, TILE_CELLS + MAX_SIDE - 1, TILE_CELLS + MAX_SIDE - 1)
+    spot = [rows["week"] - week * TILE_WEEKS, rows["cell_lat"] - lat * TILE_CELLS, rows["cell_lon"] - lon * TILE_CELLS]
+    # Only the part of the tile that holds rows or begins a window over them is laid out.
+    low = [max(int(s.min()) - reach + 1, 0) for s, reach in zip(spot, (MAX_WEEKS, MAX_SIDE, MAX_SIDE), strict=True)]
+    shape = tuple(min(int(s.max()) + 1, size) - first for s, size, first in zip(spot, whole, low, strict=True))
+    week, lat, lon = week * TILE_WEEKS + low[0], lat * TILE_CELLS + low[1], lon * TILE_CELLS + low[2]
+    spot = tuple(s.to_numpy() - first for s, first in zip(spot, low, strict=True))
     reports = np.zeros(shape, np.int64)
     reports[spot] = rows["reports"]
     marked = np.stack(rows["marked"].to_numpy())
     own = np.zeros(shape, bool)
-    own[:TILE_WEEKS, :TILE_CELLS, :TILE_CELLS] = True
+    own[: TILE_WEEKS - low[0], : TILE_CELLS - low[1], : TILE_CELLS - low[2]] = True
     best, chance = {}, np.zeros(len(totals))
     # A slice of the labellings at a time bounds the memory of a task.
     for start in range(0, len(totals), 50):
@@ -83,7 +90,7 @@ def _scan_tile(key: tuple, rows: pd.DataFrame, all_n: int, totals: np.ndarray) -
                 at = np.nonzero(own & (n > 0))
                 inside = n[at]
                 c = _shifted_sum(_shifted_sum(c_weeks, 2, side), 3, side)[(slice(None), *at)]
-                score = log_ratio(inside[None].astype(float), c.astype(float), float(all_n), totals[part, None].astype(float))
+                score = log_ratio(inside[None], c.astype(np.int64), all_n, totals[part, None])
                 if score.size:
                     chance[part] = np.maximum(chance[part], score.max(axis=1))
                 if start == 0:
@@ -92,7 +99,7 @@ def _scan_tile(key: tuple, rows: pd.DataFrame, all_n: int, totals: np.ndarray) -
                         found = (-score[0][i], weeks, side, int(at[1][i]), int(at[2][i]), int(inside[i]), int(c[0][i]))
                         begin = int(at[0][i])
                         best[begin] = min(best.get(begin, found), found)
-    real = [(0, week * TILE_WEEKS + w, b[1], lat * TILE_CELLS + b[3], lon * TILE_CELLS + b[4], b[2], b[5], b[6], -b[0]) for w, b in best.items()]
+    real = [(0, week + w, b[1], lat + b[3], lon + b[4], b[2], b[5], b[6], -b[0]) for w, b in best.items()]
     random = [(t, None, None, None, None, None, None, None, chance[t]) for t in range(1, len(totals))]
     return pd.DataFrame(real + random, columns=[c.split()[0] for c in FOUND.split(", ")]).astype(
         {c: "Int64" for c in ("week", "weeks", "cell_lat", "cell_lon", "side", "reports", "high_reports")}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldscan.functions import scores as S
 from fieldscan.operators import reports as R
+from fieldscan.operators.answers import complete_answers
 from fieldscan.operators.images import named_attachments
 from fieldscan.operators.quantiles import exact_quantile
 from fieldscan.plans.common import distinct_reports, route_name, routed_reports
@@ -202,6 +203,12 @@ def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("received_date", "reports", "median_delay", "max_delay", "late_reports", "early_clock")
 
 
+def attribute_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questionnaire answers of every report, rejected ones included, with gaps filled from the other answers."""
+    answers = Tables(spark, data_dir).field_reports.select("report_id", *ATTR_COLUMNS)
+    return complete_answers(R.one_per_report(answers), ATTR_COLUMNS)
+
+
 def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per attribute column: filled count, distinct values, range, and values reviewers never had.
 

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldscan.functions.geo import distance_km, space_km
 from fieldscan.functions.intake import FALLBACK_LATITUDE, FALLBACK_LONGITUDE
 from fieldscan.operators.weather import readings
 from fieldscan.plans.diagnose import scored_frame
@@ -18,7 +19,6 @@ from fieldscan.session import materialize
 from fieldscan.sources.tables import Tables
 
 CELL = ["cell_lat", "cell_lon"]
-EARTH_KM = 6371.0
 WARN_KM = 10.0
 # A device counts as present for this long after a report.
 PRESENT = "INTERVAL 7 DAYS"
@@ -92,19 +92,6 @@ def disease_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """Great-circle distance between two points in degrees (haversine)."""
-    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-    east = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    return F.expr(f"2 * {EARTH_KM}D * asin(least(1D, sqrt({north} + {east})))")
-
-
-def space_km() -> list[Column]:
-    """A point's three coordinates in space, in km from the earth's centre; they know no date line and no poles."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    return [EARTH_KM * F.cos(lat) * F.cos(lon), EARTH_KM * F.cos(lat) * F.sin(lon), EARTH_KM * F.sin(lat)]
-
-
 def presences(rows: DataFrame) -> DataFrame:
     """Periods in which each device counts as present at each of its points: ``since`` and ``until``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldscan.operators.nearest import nearest_reading
 from fieldscan.operators.weather import latest_reading, readings, with_cells
 from fieldscan.session import materialize, store_dir
 from fieldscan.sources import sinks
@@ -51,6 +52,17 @@ def weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("report_id", "reading.obs_id", "reading.temperature", "reading.humidity")
 
 
+def weather_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reports without a current reading in their own grid cell, the nearest current one and its distance.
+
+    Only readings with both temperature and humidity count, and only points on the globe.
+    """
+    on_globe = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+    missing = enriched_reports(spark, data_dir, []).where("reading IS NULL").where(on_globe)
+    usable = distinct_readings(spark, data_dir).where("temperature IS NOT NULL AND humidity IS NOT NULL").where(on_globe)
+    return nearest_reading(missing, usable)
+
+
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report date: accepted reports, those with a current reading, with temperature, humidity."""
     df = enriched_reports(spark, data_dir, ["report_date"])
@@ -97,3 +109,18 @@ WEATHER_DAILY_CELL_SQL = with_views(
     "avg(humidity) AS avg_humidity FROM obs GROUP BY ALL",
     "obs",
 )
+WEATHER_NEAREST_SQL = with_views(
+    """near AS (
+  SELECT e.report_id, o.obs_id, o.observed_at, o.temperature, o.humidity, round(2 * 6371 * asin(least(1, sqrt(
+    pow(sin(radians(o.latitude - e.latitude) / 2), 2)
+    + cos(radians(e.latitude)) * cos(radians(o.latitude)) * pow(sin(radians(o.longitude - e.longitude) / 2), 2)))), 3) AS distance_km
+  FROM enriched e JOIN obs o ON o.observed_at BETWEEN e.ts - INTERVAL 3 HOUR AND e.ts
+  WHERE e.obs_id IS NULL AND o.temperature IS NOT NULL AND o.humidity IS NOT NULL
+    AND o.latitude BETWEEN -90 AND 90 AND o.longitude BETWEEN -180 AND 180
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY distance_km, observed_at DESC, obs_id DESC) AS rk FROM near)
+SELECT e.report_id, b.obs_id, b.distance_km, b.temperature, b.humidity
+FROM enriched e LEFT JOIN (SELECT * FROM best WHERE rk = 1) b ON b.report_id = e.report_id
+WHERE e.obs_id IS NULL AND e.latitude BETWEEN -90 AND 90 AND e.longitude BETWEEN -180 AND 180""",
+    "enriched",
+).replace("\nnear AS (", ",\nnear AS (", 1)
