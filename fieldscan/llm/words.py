@@ -28,8 +28,12 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER))
 
 
 def byte_map(separators: bytes, lower: bool) -> np.ndarray:
-    """Table that sends separator bytes to 0 and, with ``lower``, A-Z to a-z."""
+    """Table that sends separator bytes to 0 and, with ``lower``, A-Z to a-z.
+
+    A NUL character that doesn't separate becomes 0xFF, a byte that UTF-8 never uses.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 0xFF
     if lower:
         table[65:91] += 32
     table[np.frombuffer(separators, np.uint8)] = 0
