@@ -50,13 +50,19 @@ def record(fields: dict[str, object], block: bytes) -> bytes:
     return VERSION + f"\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
+def header_url(url: str) -> str:
+    """A URL for a header line: on one line, and without the version mark that begins a record."""
+    mark = VERSION.decode()
+    return " ".join(url.splitlines()).replace(mark, mark.replace("/", "%2F"))
+
+
 def write_archive(pages: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` (null: empty) to a new folder.
 
     Of rows with equal payloads of REVISIT_BYTES or more, the one with the smallest page_id is
     stored as a response and the others refer to it; rows that repeat that page_id are stored
     too.  A row without page_id refers to another row's payload, never the other way round.
-    Line breaks in URLs become spaces.
+    Line breaks in URLs become spaces, and a version mark in them is percent-encoded.
     """
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
     first = (
@@ -80,7 +86,7 @@ def write_archive(pages: DataFrame, path: str, compression: str = "gzip") -> Non
                 revisit = refers_to.is_valid
                 common = {
                     "WARC-Date": written,
-                    "WARC-Target-URI": " ".join(url.as_py().splitlines()) if url.is_valid else None,
+                    "WARC-Target-URI": header_url(url.as_py()) if url.is_valid else None,
                     "Page-ID": page.as_py(),
                 }
                 done, total = 0, len(payload)
