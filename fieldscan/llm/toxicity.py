@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from fieldscan.llm import words
 from fieldscan.llm.tables import read_documents, read_text_table
 
-# The field is fitted on at most this many labelled documents of either class, of at most so many characters.
+# The field is fitted on at most this many labelled documents of either class.
 SAMPLE_DOCUMENTS = 2500
-SAMPLE_CHARS = 20_000
 # Likelihood-ratio statistic beyond which a word tells toxic documents from clean ones.
 TELLING = 18.0
 SEGMENT = 24
@@ -44,24 +43,31 @@ class ToxicField:
         """Probability that a document is toxic, from its expected number of toxic words."""
         return 1 / (1 + np.exp(-(self.offset + self.slope * np.log(expected + 0.01))))
 
-    def marginals(self, evidence: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    def marginals(self, evidence: np.ndarray, gaps: np.ndarray, after: int) -> np.ndarray:
         """Probability that each telling word of a document is toxic, given all its words.
 
-        ``gaps`` holds the number of plain words before each telling word.  A stretch of
-        plain words is one power of the same matrix, so only telling words take a step.
+        ``gaps`` holds the number of plain words before each telling word, ``after`` that
+        behind the last.  A stretch of plain words is one power of the same matrix, so only
+        telling words take a step.
         """
-        plain = self.links * np.exp([0.0, self.bias])
-        values, vectors = np.linalg.eig(plain)
+        word = np.exp([0.0, self.bias])
+        values, vectors = np.linalg.eig(self.links * word)
         inverse = np.linalg.inv(vectors)
         shrink = values / np.abs(values).max()
-        across = np.einsum("ij,nj,jk->nik", vectors, shrink ** gaps[:, None], inverse) @ self.links
+
+        def plain(count: np.ndarray) -> np.ndarray:
+            return np.einsum("ij,nj,jk->nik", vectors, shrink ** np.atleast_1d(count)[:, None], inverse)
+
+        across = plain(gaps) @ self.links
         local = np.exp(np.stack([np.zeros(len(evidence)), self.bias + evidence], 1))
-        ahead, back = np.empty((len(evidence), 2)), np.ones((len(evidence), 2))
-        state = np.ones(2)
-        for i in range(len(evidence)):
-            state = state @ across[i] * local[i]
-            state /= state.sum()
-            ahead[i] = state
+        ahead, back = np.empty((len(evidence), 2)), np.empty((len(evidence), 2))
+        # No link leads to a document's first word.
+        state = (word @ plain(gaps[0] - 1)[0] @ self.links if gaps[0] else np.ones(2)) * local[0]
+        ahead[0] = state / state.sum()
+        for i in range(1, len(evidence)):
+            state = ahead[i - 1] @ across[i] * local[i]
+            ahead[i] = state / state.sum()
+        back[-1] = plain(after)[0].sum(1)
         for i in range(len(evidence) - 1, 0, -1):
             state = across[i] @ (local[i] * back[i])
             back[i - 1] = state / state.sum()
@@ -160,9 +166,10 @@ def document_marginals(field: ToxicField, found: words.Words) -> Iterator[tuple[
     number = lookup(field.vocabulary, found.hashes)
     at = np.flatnonzero(number >= 0)
     bounds = np.searchsorted(at, found.bounds)
-    for start, a, b in zip(found.bounds[:-1], bounds[:-1], bounds[1:], strict=True):
+    for start, end, a, b in zip(found.bounds[:-1], found.bounds[1:], bounds[:-1], bounds[1:], strict=True):
         own = at[a:b]
-        yield own, field.marginals(field.weights[number[own]], np.diff(own, prepend=start - 1) - 1) if b > a else own.astype(float)
+        gaps = np.diff(own, prepend=start - 1) - 1
+        yield own, field.marginals(field.weights[number[own]], gaps, end - 1 - own[-1]) if b > a else own.astype(float)
 
 
 def learn_field(texts: pa.Array, marks: np.ndarray, totals: dict[int, int]) -> ToxicField:
@@ -211,7 +218,6 @@ def fit_toxic_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
 
     fitted = (
         docs.select("doc_id", "text")
-        .where(F.length("text") <= SAMPLE_CHARS)
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .select("doc_id", "text", "toxic")
         .repartition(1)
