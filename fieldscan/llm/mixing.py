@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldscan.llm.tables import read_documents
+from fieldscan.session import materialize
 
 # A source's documents are dealt to so many blocks; budgets are met to a block.
 BLOCKS = 1024
@@ -96,13 +97,16 @@ def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0) ->
         .agg(F.max(order).alias("until"))
     )
     plan = plan.join(last, "mix_source", "left").select("mix_source", "target_weight", F.floor("passes").cast("int").alias("whole"), "until")
+    # Stored, its size is known: where sources are few the plan goes to the documents, not they to it.
+    plan = materialize(plan, "source-plan")
+    blocks.unpersist()
     place = lambda k: F.pmod(F.xxhash64("mix_source", "mix_block", k), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (
-        docs.select(*keep, source.alias("mix_source"), block.alias("mix_block"))
+        docs.select(F.struct(*keep).alias("kept"), source.alias("mix_source"), block.alias("mix_block"))
         .join(plan, "mix_source", "left")
         .withColumn("copies", F.coalesce(F.col("whole") + F.when(order <= F.col("until"), 1).otherwise(0), F.lit(1)))
         .withColumn("positions", F.transform(F.sequence(F.lit(1), "copies"), place))
-        .select(*keep, F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"), "copies", "positions")
+        .select("kept.*", F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"), "copies", "positions")
     )
 
 
