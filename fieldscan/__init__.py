@@ -8,6 +8,6 @@ reports of unsupported crops aside for later training.  Batch jobs live in
 ``fieldscan.plans``, streaming jobs in ``fieldscan.streaming``.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldscan.functions.geo import space_km
 from fieldscan.operators.clusters import grid_components
 from fieldscan.plans.common import accepted_reports, routed_reports
 from fieldscan.plans.diagnose import scored_frame
@@ -95,14 +98,19 @@ def hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = HOTSPOT_CLUSTERS
 
 
 def hotspot_centres(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """k-means (MLlib, distributed) over (latitude, longitude); centres and member counts."""
+    """k-means (MLlib, distributed) over positions in space; centres and member counts.
+
+    In space, points on both sides of the date line are neighbours.  Each centre is given by
+    the point of the globe above it.
+    """
     spark = points.sparkSession
-    vectors = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
+    positions = points.withColumns(dict(zip(["x", "y", "z"], space_km(), strict=True)))
+    vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(positions)
     vectors = materialize(vectors, "hotspot_points")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).groupBy("cluster").agg(F.count(F.lit(1)).alias("reports"))
     centres = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
+        [(i, math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))) for i, (x, y, z) in enumerate(model.clusterCenters())],
         "cluster int, center_lat double, center_lon double",
     )
     return centres.join(assigned, "cluster", "left").select(

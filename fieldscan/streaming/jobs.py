@@ -22,7 +22,7 @@ from fieldscan.plans import diagnose as D
 from fieldscan.plans.outbreaks import backlog_summary
 from fieldscan.schemas import INPUT_TABLES, RESPONSE_COLUMNS
 from fieldscan.session import checkpoint_dir, store_dir
-from fieldscan.sources import sinks
+from fieldscan.sources import sinks, versions
 from fieldscan.sources.tables import Tables, read_table_stream, table_path
 from fieldscan.plans.views import with_views
 
@@ -249,8 +249,9 @@ def latest_weather_stream(
     """The newest reading per grid cell, whatever the arrival order.
 
     A streaming aggregation keeps, per cell, the greatest (observed_at, obs_id) reading in
-    state, so a late older reading never wins.  Each batch replaces the stored table, which
-    has one row per cell: its size depends on the area covered, not on the readings so far.
+    state, so a late older reading never wins.  Each batch publishes the table anew with one
+    row per cell: its size depends on the area covered, not on the readings so far.  Readers
+    see the table before until the new one is complete, also when the job stops in between.
     """
     target = _target(spark, data_dir, "latest_weather_stream", target)
     stream = read_table_stream(spark, _source(data_dir, "weather_obs", source), "weather_obs", max_files_per_trigger)
@@ -259,10 +260,12 @@ def latest_weather_stream(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.select("cell_lat", "cell_lon", "r.*").write.mode("overwrite").parquet(f"{target}/cells")
+        versions.publish(batch.select("cell_lat", "cell_lon", "r.*"), f"{target}/cells")
 
     _run(latest.writeStream.outputMode("complete").foreachBatch(each), f"{target}/_checkpoints/cells")
-    return _stored(spark, f"{target}/cells", _CELL_DDL).select("cell_lat", "cell_lon", "obs_id", "observed_at", "temperature", "humidity")
+    newest = versions.current_version(spark, f"{target}/cells")
+    cells = spark.read.parquet(newest) if newest else spark.createDataFrame([], _CELL_DDL)
+    return cells.select("cell_lat", "cell_lon", "obs_id", "observed_at", "temperature", "humidity")
 
 
 # Reference SQL (DuckDB) for the final state of each stream; tests compare the jobs with it.

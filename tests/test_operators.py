@@ -115,3 +115,11 @@ def test_kmeans_hotspots_find_separated_groups(spark):
     assert sorted((round(r.center_lat), round(r.center_lon), r.reports) for r in found) == sorted(
         (round(a), round(b), 60) for a, b in centres
     )
+
+
+def test_kmeans_hotspots_know_no_date_line(spark):
+    from fieldscan.plans.outbreaks import hotspot_centres
+
+    rows = [(i, -17.0, 179.5 if i % 2 else -179.5) for i in range(20)] + [(100 + i, 20.0, 78.0) for i in range(10)]
+    found = {round(c.center_lat): c for c in hotspot_centres(spark.createDataFrame(rows, "report_id long, latitude double, longitude double"), 2, 7).collect()}
+    assert {lat: c.reports for lat, c in found.items()} == {-17: 20, 20: 10} and abs(found[-17].center_lon) > 179.9

@@ -131,6 +131,9 @@ def test_latest_weather_ignores_arrival_order(spark, fresh_store):
     got = rows_of_spark(streams.latest_weather_stream(spark, folder, source=source, target=target, max_files_per_trigger=1))
     whole = rows_of_spark(streams.latest_weather_stream(spark, folder, target=tempfile.mkdtemp(prefix="fieldscan-test-target-")))
     assert got == whole
+    # A batch that stops while it writes leaves a version that nobody reads.
+    spark.range(3).write.parquet(f"{target}/cells/unfinished")
+    assert rows_of_spark(streams.latest_weather_stream(spark, folder, source=source, target=target)) == got
 
 
 def test_alert_and_hourly_streams_equal_one_batch(spark, fresh_store):
