@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from fieldscan.llm import words
 from fieldscan.llm.tables import read_documents, read_text_table
+from fieldscan.session import materialize
 
 # Benchmark words read and searched at a time; a larger benchmark takes several passes.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 250_000
 SAMPLE_EVERY = 8
 SPANS = "array<struct<first:int,last:int>>"
 SPAN_TYPE = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
@@ -73,7 +74,8 @@ class PhraseIndex:
         order = suffix_order(text)
         last = text[order - 1]
         self.before = np.concatenate([[0], np.cumsum(np.bincount(text))])
-        self.last, self.sampled, self.position = last, order % SAMPLE_EVERY == 0, order
+        self.last, self.sampled = last, order % SAMPLE_EVERY == 0
+        self.position, self.place = order[self.sampled], np.cumsum(self.sampled, dtype=np.int32) - 1
         self.levels = []
         for bit in reversed(range(int(text.max()).bit_length())):
             ones = (last >> bit) & 1
@@ -108,7 +110,7 @@ class PhraseIndex:
             row[walking] = self.before[symbol] + self.rank(symbol, row[walking])
             steps[walking] += 1
             walking = walking[~self.sampled[row[walking]]]
-        return phrase, self.position[row] + steps
+        return phrase, self.position[self.place[row]] + steps
 
 
 def occurrences(found: words.Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
@@ -149,20 +151,23 @@ def merge(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
     return merged
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[list[Phrases]]:
-    """The benchmark's phrases, read in blocks of about BLOCK_WORDS words."""
+def benchmark_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The benchmark's items in blocks of about ``block_words`` words; a longer item is a block of its own."""
     block: list[tuple[str | None, str | None]] = []
     size = 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        block.append(tuple(row))
-        size += len(row[1] or "") // 6
-        if size >= BLOCK_WORDS:
-            yield phrases_of(block, window)
+        words_about = len(row[1] or "") // 6
+        if block and size + words_about > block_words:
+            yield block
             block, size = [], 0
-    yield phrases_of(block, window)
+        block.append(tuple(row))
+        size += words_about
+    yield block
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13, keep_text: bool = False) -> DataFrame:
+def find_benchmark_text(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, keep_text: bool = False, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Find the benchmark's windows of ``window`` words in whole documents.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lowered.  An item of
@@ -171,10 +176,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     (hit word positions, end exclusive) and ``items`` (ids, as text, of the items found).
     A null text has no words; an item without an id hits but is not listed.  Every row is
     judged alone, so repeated rows give repeated results.  No row is shuffled.
+
+    Only one block of about ``block_words`` benchmark words is sent to the tasks at a time.  Each
+    further block takes another pass over the documents, which are stored in between.
     """
     keep = [c for c in docs.columns if c not in ("text", "n_words", "spans", "items")]
     rest = "".join(f"`{name}` {kind}, " for name, kind in docs.select(*keep).dtypes)
-    blocks = list(benchmark_blocks(benchmark, window))
     found_before = docs.select(*keep, "text", F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
 
     def search(groups: list[Phrases], last: bool) -> DataFrame:
@@ -200,9 +207,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
         return found_before.mapInArrow(scan, rest + "".join(f"{k} {v}, " for k, v in passed.items()) + f"spans {SPANS}, items array<string>")
 
-    for i, groups in enumerate(blocks):
-        found_before = search(groups, last=i == len(blocks) - 1)
-    return found_before
+    blocks = benchmark_blocks(benchmark, block_words)
+    block = next(blocks)
+    while (following := next(blocks, None)) is not None:
+        found_before = materialize(search(phrases_of(block, window), last=False), "benchmark-pass")
+        block = following
+    return search(phrases_of(block, window), last=True)
 
 
 HIT_WORDS = "aggregate(spans, 0L, (n, s) -> n + s.last - s.first)"
