@@ -19,36 +19,76 @@ from pyspark.sql import functions as F
 from fieldscan.llm import words
 from fieldscan.llm.tables import read_documents
 
-# Licence texts and usual notices to look for.
+# Titles, grants and recommended file headers of licences.
 LICENSES = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    "MIT": [
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so""",
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "MPL-2.0 notice": "Licensed under the Mozilla Public License, Version 2.0.",
-    "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted
+        copies of the Software, and to permit persons to whom the Software is furnished to do so"""
+    ],
+    "Apache-2.0": [
+        "Apache License Version 2.0, January 2004",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at""",
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "MPL-2.0": [
+        "Mozilla Public License Version 2.0 1. Definitions",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    "BSD": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ],
 }
-# Creative Commons licences, each by its full name and by its short one.
-for short, full in {
+# Names that notices call each licence by.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+}
+# Creative Commons licences by their short names.
+CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
     "BY-ND": "Attribution-NoDerivatives",
     "BY-NC": "Attribution-NonCommercial",
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
-}.items():
-    names = (f"CC-{short}-4.0 name", f"CC-{short}-4.0") if short == "BY-NC" else (f"CC-{short}-4.0", f"CC-{short}-4.0 notice")
-    LICENSES[names[0]] = f"This work is licensed under a Creative Commons {full} 4.0 International License."
-    LICENSES[names[1]] = f"Licensed under CC {short} 4.0."
+}
+for short, full in CREATIVE_COMMONS.items():
+    for version, reach in {"4.0": "International", "3.0": "Unported"}.items():
+        NAMES[f"CC-{short}-{version}"] = [f"Creative Commons {full} {version} {reach} License", f"CC {short} {version}"]
+        LICENSES[f"CC-{short}-{version}"] = [f"https://creativecommons.org/licenses/{short.lower()}/{version}"]
+# Articles are left out, as the alignment passes over them.
+for licence, called in NAMES.items():
+    LICENSES[licence] += [f"{verb} under {name}" for name in called for verb in ("Licensed", "Released")]
+    LICENSES[licence].append(f"SPDX-License-Identifier: {licence}")
+# The file header that the GNU licences recommend.
+for licence, kind, version in [
+    ("GPL-3.0", "General", "3"),
+    ("GPL-2.0", "General", "2"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("AGPL-3.0", "Affero General", "3"),
+]:
+    LICENSES[licence].append(
+        f"""you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the
+        Free Software Foundation, either version {version} of the License, or (at your option) any later version"""
+    )
 # Licence words farther apart than this belong to different passages.
 NEAR_WORDS = 8
 MATCHES = "array<struct<license:string,coverage:double,first:int,last:int>>"
@@ -119,7 +159,8 @@ def best_explained(matches: list[tuple[int, dict]]) -> list[dict]:
     """Matches without those that another licence explains better.
 
     Each match comes with its number of aligned words.  Words left over, in the passage or in
-    the licence text, count against it; a match that leaves none over always stays.
+    the licence text, count against it; a match that leaves none over stays beside those of other
+    licences.  Of a licence's own texts, a passage gives the one that explains most of it.
     """
     kept: list[dict] = []
     rated = []
@@ -127,22 +168,25 @@ def best_explained(matches: list[tuple[int, dict]]) -> list[dict]:
         left_over = match["last"] - match["first"] - aligned + round(aligned / match["coverage"]) - aligned
         rated.append((left_over - aligned, left_over, match["license"], match["first"], match))
     for _, left_over, _, _, match in sorted(rated, key=lambda x: x[:4]):
-        if not left_over or all(match["last"] <= k["first"] or k["last"] <= match["first"] for k in kept):
+        beside = [k for k in kept if match["first"] < k["last"] and k["first"] < match["last"]]
+        if not beside or not left_over and all(k["license"] != match["license"] for k in beside):
             kept.append(match)
     return kept
 
 
-def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_coverage: float = 0.85) -> DataFrame:
+def find_licenses(docs: DataFrame, licenses: dict[str, list[str]] = LICENSES, min_coverage: float = 0.85) -> DataFrame:
     """Find licence texts in whole documents: all columns but ``text``, with ``licenses``.
 
-    Each match has the licence's name, the share of its words found in order in one passage,
+    ``licenses`` gives the texts and notices that each licence is known by.  Each match has the
+    licence's name, the share of the text's words found in order in one passage,
     and the passage's word positions (end exclusive).  Of similar licences, a passage gives the
     one that leaves the fewest words unexplained.  Words are runs of letters, digits and
     non-ASCII characters, A-Z lowered.  Each passage gives a licence once; passages in text
     order, then names in order.  Null and empty texts have no match.  No row is shuffled.
     """
-    found = words.find_words(pa.array(licenses.values(), pa.string()), words.ALPHANUMERIC)
-    templates = {name: found.hashes[a:b] for name, a, b in zip(licenses, found.bounds[:-1], found.bounds[1:], strict=True) if b > a}
+    names = [name for name, texts in licenses.items() for _ in texts]
+    found = words.find_words(pa.array([text for texts in licenses.values() for text in texts], pa.string()), words.ALPHANUMERIC)
+    templates = [(name, found.hashes[a:b]) for name, a, b in zip(names, found.bounds[:-1], found.bounds[1:], strict=True) if b > a]
     vocabulary = np.unique(found.hashes)
     keep = [c for c in docs.columns if c not in ("text", "licenses")]
 
@@ -173,7 +217,7 @@ def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, min_cove
             present = np.zeros((len(part), len(vocabulary)), bool)
             present[np.searchsorted(found.bounds, at, "right") - 1, place[at]] = True
             matches: list[list[tuple[int, dict]]] = [[] for _ in range(len(part))]
-            for name, template in templates.items():
+            for name, template in templates:
                 # A document that lacks too many of the licence's words cannot reach the coverage.
                 enough = present[:, np.searchsorted(vocabulary, template)].mean(1) >= min_coverage
                 for doc in np.flatnonzero(enough):

@@ -88,6 +88,32 @@ def test_benchmark_phrases_are_found_at_every_length(spark, docs):
     assert empty.where("size(spans) > 0").count() == 0
 
 
+def test_benchmark_blocks_equal_a_plain_search(spark, docs):
+    items = [(str(i), text(i, 30 + i)) for i in range(8)] + [("8", "w1 W2"), ("9", text(99, 70)), ("10", "one")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    windows = {}
+    for name, value in items:
+        own = value.lower().split()
+        for i in range(max(1, len(own) - 12)):
+            windows.setdefault(tuple(own[i : i + 13]), set()).add(name)
+
+    def search(value: str | None) -> tuple[list[int], list[str]]:
+        own, hit, names = (value or "").lower().split(), set(), set()
+        for length in {len(w) for w in windows}:
+            for i in range(len(own) - length + 1):
+                if found := windows.get(tuple(own[i : i + length])):
+                    hit |= set(range(i, i + length))
+                    names |= found
+        return sorted(hit), sorted(names)
+
+    for block_words in (decontamination.BLOCK_WORDS, 40):
+        found = decontamination.find_benchmark_text(docs, benchmark, keep_text=True, block_words=block_words).collect()
+        assert len(found) == docs.count()
+        for row in found:
+            hit = [i for s in row.spans for i in range(s.first, s.last)]
+            assert (hit, row["items"]) == search(row.text), row.doc_id
+
+
 def test_toxicity_is_learned_from_labels_and_located(spark):
     # "grumble" stands in for an insult.
     rows = [(i, text(i, 40) + (" Grumble! " if i % 4 == 0 else " ") + text(i + 900, 20)) for i in range(240)] + [(900, None), (901, "")]
@@ -152,28 +178,52 @@ def test_copies_of_a_text_are_mixed_apart(spark):
     assert small.where("doc_id % 20 = 0").select(F.col("positions")[0]).distinct().count() > 100
 
 
+GPL_NOTICE = "This work is licensed under the GNU General Public License, version 3."
+
+
 def test_licenses_align_with_gaps_and_repeat(spark):
-    notice = licenses.LICENSES["GPL-3.0"]
+    notice = GPL_NOTICE
     rows = [(0, f"x y {notice} z"), (1, notice.replace("GNU", "GNU big") + " " + notice), (2, "the public work"), (3, None)]
-    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {"GPL-3.0": [GPL_NOTICE]}).collect()}
     assert [(m.license, m.coverage, m.first) for m in got[0]] == [("GPL-3.0", 1.0, 2)]
     assert len(got[1]) == 2 and not got[2] and not got[3]
 
 
 def test_repeated_licence_notices_are_each_found(spark):
-    notice = licenses.LICENSES["GPL-3.0"]
+    notice = GPL_NOTICE
     rows = [(0, f"the end is under review\n{notice}\n{notice}\nthis is the rest"), (1, f"is the {notice} {notice.replace('GNU', 'new GNU')} {notice} the work")]
-    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {"GPL-3.0": [GPL_NOTICE]}).collect()}
     assert [(m.license, m.coverage, m.first, m.last) for m in got[0]] == [("GPL-3.0", 1.0, 5, 17), ("GPL-3.0", 1.0, 17, 29)]
     assert [(m.coverage, m.first, m.last) for m in got[1]] == [(1.0, 2, 14), (1.0, 14, 27), (1.0, 27, 39)]
 
 
 def test_similar_licences_are_told_apart(spark):
-    rows = list(enumerate(f"see {notice} now" for notice in licenses.LICENSES.values()))
-    both = f"{licenses.LICENSES['GPL-3.0']} {licenses.LICENSES['LGPL-3.0']}"
-    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame([*rows, (99, both)], "doc_id long, text string")).collect()}
-    assert {i: [m.license for m in got[i]] for i, _ in rows} == {i: [name] for i, name in enumerate(licenses.LICENSES)}
-    assert [m.license for m in got[99]] == ["GPL-3.0", "LGPL-3.0"]
+    known = [(name, text) for name, texts in licenses.LICENSES.items() for text in texts]
+    rows = [(i, f"see {text} now") for i, (_, text) in enumerate(known)]
+    both = f"{GPL_NOTICE} {GPL_NOTICE.replace('General', 'Lesser General')}"
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame([*rows, (9999, both)], "doc_id long, text string")).collect()}
+    assert {i: [m.license for m in got[i]] for i, _ in rows} == {i: [name] for i, (name, _) in enumerate(known)}
+    assert [m.license for m in got[9999]] == ["GPL-3.0", "LGPL-3.0"]
+
+
+def test_usual_notices_are_found(spark):
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version. This program is distributed in the hope that it will be useful."""
+    expected = {
+        header: "GPL-3.0",
+        header.replace("General", "Affero General"): "AGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright": "GPL-3.0",
+        "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/": "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "The code is licensed under the MIT License.": "MIT",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "The public may use this under a general licence of version 3.": None,
+    }
+    table = spark.createDataFrame(list(expected.items()), "text string, expected string").withColumn("doc_id", F.col("text"))
+    for row in licenses.find_licenses(table).collect():
+        assert [m.license for m in row.licenses] == ([row.expected] if row.expected else []), row.doc_id
 
 
 def test_url_rules_prefer_the_longest(spark):
