@@ -4,7 +4,9 @@ A window is a fixed number of consecutive words.  The smallest hash among the sh
 runs inside a window is its minimiser; equal windows have equal minimisers.  Consecutive
 windows with one minimiser travel together as one packed string of words to that
 minimiser's bucket, where sorting finds the smallest doc_id of each window.  Of equal
-strings only that of the smallest doc_id travels; the others repeat it as a whole.
+strings only that of the smallest doc_id travels; the others repeat it as a whole.  The
+windows of a minimiser too frequent for one bucket are counted as rows instead, combined
+before they travel, so a passage that very many documents share fills no task.
 """
 
 from __future__ import annotations
@@ -23,10 +25,8 @@ from fieldscan.session import materialize
 
 # Words in the runs that minimisers are chosen from.
 RUN_WORDS = 12
-# A minimiser with more windows than this, about 30 MB, is dealt over several buckets by its windows' digests.
+# The windows of a minimiser with more than this, about 30 MB, are compared as rows of their own.
 BUCKET_WINDOWS = 250_000
-# Marks a packed string that lists digests and places of windows, not words.
-DIGEST = b"d"
 RUNS = "array<struct<start:int,n:int,spot:long,piece:long>>"
 RANGES = "array<struct<first:int,last:int>>"
 
@@ -60,20 +60,12 @@ def window_digests(hashes: np.ndarray, window: int) -> np.ndarray:
 
 def unpack(packed: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, place in the row and digest of each window in packed strings, all rows at once."""
-    single = np.array([len(x) % 8 != 0 for x in packed])
     sizes = np.array([len(x) // 8 for x in packed])
-    windows = np.where(single, sizes // 3, sizes - window + 1)
+    windows = sizes - window + 1
     row = np.repeat(np.arange(len(packed)), windows)
     place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    digest = np.empty((len(row), 2), np.uint64)
-    whole = ~single[row]
-    if whole.any():
-        begins = np.cumsum(np.where(single, 0, sizes)) - np.where(single, 0, sizes)
-        joined = np.frombuffer(b"".join(x for x, one in zip(packed, single, strict=True) if not one), np.uint64)
-        digest[whole] = window_digests(joined, window)[(begins[row] + place)[whole]]
-    listed = np.frombuffer(b"".join(x[:-1] for x, one in zip(packed, single, strict=True) if one), np.uint64).reshape(-1, 3)
-    digest[~whole], place[~whole] = listed[:, :2], listed[:, 2]
-    return row, place, digest
+    joined = np.frombuffer(b"".join(packed), np.uint64)
+    return row, place, window_digests(joined, window)[(np.cumsum(sizes) - sizes)[row] + place]
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -118,41 +110,43 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 }
             )
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_words(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, dict, np.ndarray]]]]:
+        """Rows with the word hashes of their runs whose minimiser is, or isn't, too frequent for a bucket."""
         for part in words.slices(batches):
             found = words.find_words(part.column("text"), words.PLAIN)
-            out: dict[str, list] = {"bucket": [], "doc_id": [], "text_key": [], "start": [], "packed": []}
-
-            def put(row: int, start: int, bucket: int, packed: bytes, out: dict[str, list] = out, part: pa.RecordBatch = part) -> None:
-                for name, value in (("bucket", bucket), ("doc_id", part["doc_id"][row]), ("text_key", part["text_key"][row])):
-                    out[name].append(value)
-                out["start"].append(start)
-                out["packed"].append(packed)
-
+            pieces = []
             for row, runs in enumerate(part.column("runs").to_pylist()):
                 own = found.hashes[found.bounds[row] : found.bounds[row + 1]]
-                for run in runs:
-                    piece = own[run["start"] : run["start"] + run["n"] + window - 1]
-                    if run["buckets"] == 1:
-                        put(row, run["start"], run["spot"], piece.tobytes())
-                        continue
-                    digests = window_digests(piece, window)
-                    share = digests[:, 0] % np.uint64(run["buckets"])
-                    for number in np.unique(share):
-                        at = np.flatnonzero(share == number)
-                        bucket = words.mix(np.array([run["spot"]]).view(np.uint64) + number).view(np.int64)
-                        put(row, run["start"], int(bucket[0]), np.column_stack([digests[at], at.astype(np.uint64)]).tobytes() + DIGEST)
-            if out["bucket"]:
-                yield pa.record_batch(
-                    [
-                        pa.array(out["bucket"], pa.int64()),
-                        pa.array([x.as_py() for x in out["doc_id"]], pa.int64()),
-                        pa.array([x.as_py() for x in out["text_key"]], pa.int64()),
-                        pa.array(out["start"], pa.int32()),
-                        pa.array(out["packed"], pa.binary()),
-                    ],
-                    list(out),
-                )
+                pieces += [(row, r, own[r["start"] : r["start"] + r["n"] + window - 1]) for r in runs if r["frequent"] == frequent]
+            if pieces:
+                yield part, pieces
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, pieces in run_words(batches, frequent=False):
+            rows = pa.array([row for row, _, _ in pieces])
+            yield pa.record_batch(
+                {
+                    "bucket": pa.array([run["spot"] for _, run, _ in pieces], pa.int64()),
+                    "doc_id": part.column("doc_id").take(rows),
+                    "text_key": part.column("text_key").take(rows),
+                    "start": pa.array([run["start"] for _, run, _ in pieces], pa.int32()),
+                    "packed": pa.array([piece.tobytes() for _, _, piece in pieces], pa.binary()),
+                }
+            )
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, pieces in run_words(batches, frequent=True):
+            digests = np.concatenate([window_digests(piece, window) for _, _, piece in pieces]).view(np.int64)
+            rows = pa.array(np.repeat([row for row, _, _ in pieces], [run["n"] for _, run, _ in pieces]))
+            yield pa.record_batch(
+                {
+                    "doc_id": part.column("doc_id").take(rows),
+                    "text_key": part.column("text_key").take(rows),
+                    "first": pa.array(np.concatenate([run["start"] + np.arange(run["n"]) for _, run, _ in pieces]), pa.int32()),
+                    "digest": pa.array(digests[:, 0].copy()),
+                    "second_digest": pa.array(digests[:, 1].copy()),
+                }
+            )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in words.whole_groups(batches, ["bucket"]):
@@ -217,7 +211,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.first("n").alias("windows")
     )
     spots = pieces.groupBy("spot").agg(
-        (F.min("earliest") < F.max("earliest")).alias("contested"), F.ceil(F.sum("windows") / BUCKET_WINDOWS).cast("int").alias("buckets")
+        (F.min("earliest") < F.max("earliest")).alias("contested"), (F.sum("windows") > BUCKET_WINDOWS).alias("frequent")
     )
     # Runs of later documents repeat the earliest one's as a whole.  Different runs of one minimiser need a closer look.
     shared = pieces.join(spots, "spot").where("contested or earliest < latest").drop("latest", "windows")
@@ -229,21 +223,28 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         .groupBy(*key)
         .agg(
             F.collect_set(F.when(late, whole)).alias("repeats"),
-            F.collect_set(F.when(~late, F.struct("start", "n", "spot", "buckets"))).alias("runs"),
+            F.collect_set(F.when(~late, F.struct("start", "n", "spot", "frequent"))).alias("runs"),
         ),
         "wanted",
     )
     # Packing and cutting read the texts from one shuffle on the documents' key.
     affected = texts.join(wanted, key).dropDuplicates(key)
-    ranges = (
-        affected.where("size(runs) > 0")
+    found = (
+        affected.where("exists(runs, r -> not r.frequent)")
         .mapInArrow(pack, "bucket long, doc_id long, text_key long, start int, packed binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(judge, "doc_id long, text_key long, first int, last int")
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("first", "last")).alias("found"))
     )
+    with_frequent = "exists(runs, r -> r.frequent)"
+    if not wanted.where(with_frequent).isEmpty():
+        listed = affected.where(with_frequent).mapInArrow(list_windows, "doc_id long, text_key long, first int, digest long, second_digest long")
+        listed = materialize(listed, "frequent-windows")
+        digest = ["digest", "second_digest"]
+        earliest = listed.groupBy(*digest).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
+        repeated = listed.join(earliest, digest).where("doc_id > earliest")
+        found = found.union(repeated.select(*key, "first", (F.col("first") + window).alias("last")))
+    ranges = found.groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("found"))
     changed = (
         affected.select(*key, "text", "repeats")
         .join(ranges, key, "left")
