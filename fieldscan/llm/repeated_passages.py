@@ -242,6 +242,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         listed = materialize(listed, "frequent-windows")
         digest = ["digest", "second_digest"]
         earliest = listed.groupBy(*digest).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
+        # Stored, its size is known: where it is small, the windows of a common passage stay where they are.
+        earliest = materialize(earliest, "earliest-windows")
         repeated = listed.join(earliest, digest).where("doc_id > earliest")
         found = found.union(repeated.select(*key, "first", (F.col("first") + window).alias("last")))
     ranges = found.groupBy(*key).agg(F.collect_list(F.struct("first", "last")).alias("found"))
