@@ -30,9 +30,10 @@ BANDS = REGISTERS // BAND_ROWS
 EMPTY = 65535
 # Chance that the minima of two different sets fall into one register value (ten mantissa bits).
 COLLISION = 0.18 / 1024
-# Groups above these sizes are split into blocks, and each pair of blocks meets in a task of its own.
+# Groups above these sizes are split into blocks.  Every block also holds the group's anchors, a sixteenth of its size.
 BLOCK_SKETCHES = 4096
 BLOCK_SHINGLES = 2_000_000
+ANCHORS = 16
 # Sets up to this size meet by their first shingles, so that none of their links is missed.
 SMALL_SET = 256
 # Shingles in more than one in COMMON of the small sets come last in the order; one text in SAMPLED is looked at.
@@ -140,18 +141,51 @@ def links_in_groups(test: Callable[[pa.Table], Callable[[int, np.ndarray], np.nd
     return link
 
 
-def in_blocks(rows: DataFrame, group: str, weight: str, most: int) -> DataFrame:
-    """Give each row the pairs of blocks it belongs to; a group of at most ``most`` in weight is one block."""
-    n = f"cast(ceil({weight} / {most}) as int)"
-    return (
-        rows.withColumn("own", F.expr(f"cast(pmod(xxhash64(node), {n}) as int)"))
-        .withColumn("other", F.explode(F.expr(f"sequence(0, {n} - 1)")))
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .drop("own", "other", weight)
-        .repartition(group, "low", "high")
-        .sortWithinPartitions(group, "low", "high")
-    )
+def first_blocks(most: int) -> str:
+    """SQL for a row's blocks in the first pass over its group: one of them, or all for one row in ANCHORS blocks' worth.
+
+    These anchors tie the alike rows of different blocks together.
+    """
+    n = f"ceil(weight / {most})"
+    return f"if(pmod(xxhash64(node, 1), {ANCHORS} * {n}) = 0, sequence(0L, {n} - 1), array(pmod(xxhash64(node), {n})))"
+
+
+def remaining_blocks(rows: DataFrame, components: DataFrame, most: int) -> DataFrame:
+    """Blocks in which all pairs of a group meet that the first pass may have left apart.
+
+    The group's largest component is linked already.  Each other row meets every row of the
+    group, so a large group of copies costs rows in proportion to its size, not to its square.
+    """
+    found = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = found.groupBy("group", "component").agg(F.sum("size").alias("part"))
+    largest = parts.groupBy("group").agg(F.max(F.struct("part", "component")).alias("largest"), F.sum("part").alias("whole"))
+    left = largest.select("group", F.col("largest.component").alias("main"), F.expr("whole - largest.part").alias("apart")).where("apart > 0")
+    n, k = f"ceil(weight / {most})", f"ceil(apart / {most})"
+    met = f"transform(sequence(0L, {k} - 1), i -> pmod(xxhash64(node), {n}) + {n} * i)"
+    meets = f"transform(sequence(0L, {n} - 1), i -> i + {n} * pmod(xxhash64(node, 2), {k}))"
+    dealt = found.join(left, "group").withColumn("blocks", F.expr(f"if(component = main, {met}, array_union({met}, {meets}))"))
+    return dealt.drop("size", "weight", "component", "main", "apart")
+
+
+def linked(rows: DataFrame, weights: DataFrame, most: int, load: Callable[[DataFrame], DataFrame], test: Callable) -> DataFrame:
+    """Links (``a``, ``b``) that connect all alike nodes of each group.
+
+    ``rows`` has ``group``, ``node`` and ``size``; ``weights`` the summed size of each group as
+    ``weight``.  ``load`` adds what ``test`` compares.  Groups of more than ``most`` in weight
+    are split into blocks, compared first by themselves and then as far as they are not linked.
+    """
+
+    def compare(blocks: DataFrame) -> DataFrame:
+        dealt = load(blocks).withColumn("block", F.explode("blocks")).drop("blocks")
+        dealt = dealt.repartition("group", "block").sortWithinPartitions("group", "block")
+        return dealt.mapInArrow(links_in_groups(test, ["group", "block"]), "a long, b long")
+
+    first = compare(rows.join(weights, "group").withColumn("blocks", F.expr(first_blocks(most))).drop("size", "weight"))
+    split = weights.where(F.col("weight") > most)
+    if split.isEmpty():
+        return first
+    first = materialize(first, "first-links")
+    return first.union(compare(remaining_blocks(rows.join(split, "group"), connected_components(first), most)))
 
 
 def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -233,8 +267,8 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
             sets = shingle_sets(part.column("text"), shingle_words)
             yield pa.record_batch(
                 {
-                    "family": part.column("family"),
-                    "total": part.column("total"),
+                    "group": part.column("group"),
+                    "blocks": part.column("blocks"),
                     "node": part.column("doc_id"),
                     "hashes": pa.array([s.tobytes() for s in sets], pa.binary()),
                 }
@@ -265,22 +299,19 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
         .select("digest", F.col("first.doc_id").alias("node"), F.col("first.text_key").alias("text_key"), "n_shingles", "registers", "bands"),
         "sets",
     )
-    keys = sets.select("node", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    candidates = keys.join(shared, "key").join(sets.select("node", "registers", "n_shingles"), "node")
-    likely = in_blocks(candidates, "key", "members", BLOCK_SKETCHES).mapInArrow(
-        links_in_groups(compare_sketches, ["key", "low", "high"]), "a long, b long"
-    )
-    families = connected_components(likely).withColumnRenamed("component", "family")
-    members = sets.join(families, "node").select(F.col("node").alias("doc_id"), "text_key", "family", "n_shingles")
-    totals = members.groupBy("family").agg(F.sum("n_shingles").alias("total"))
-    wanted = members.join(totals, "family").drop("n_shingles")
-    sure = in_blocks(
-        texts.join(wanted, ["doc_id", "text_key"]).mapInArrow(full_sets, "family long, total long, node long, hashes binary"),
-        "family",
-        "total",
-        BLOCK_SHINGLES,
-    ).mapInArrow(links_in_groups(compare_sets, ["family", "low", "high"]), "a long, b long")
+    keys = sets.select("node", F.explode("bands").alias("group"), F.lit(1).alias("size"))
+    shared = materialize(keys.groupBy("group").agg(F.count("*").alias("weight")).where("weight > 1"), "shared-keys")
+    registers = sets.select("node", "registers", "n_shingles")
+    likely = linked(keys, shared, BLOCK_SKETCHES, lambda blocks: blocks.join(registers, "node"), compare_sketches)
+    families = connected_components(likely).withColumnRenamed("component", "group")
+    members = materialize(sets.join(families, "node").select("node", "text_key", "group", F.col("n_shingles").alias("size")), "families")
+    totals = members.groupBy("group").agg(F.sum("size").alias("weight"))
+
+    def with_sets(blocks: DataFrame) -> DataFrame:
+        wanted = blocks.withColumnRenamed("node", "doc_id")
+        return texts.join(wanted, ["doc_id", "text_key"]).mapInArrow(full_sets, "group long, blocks array<long>, node long, hashes binary")
+
+    sure = linked(members, totals, BLOCK_SHINGLES, with_sets, compare_sets)
     groups = connected_components(sure)
     named = sets.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return (

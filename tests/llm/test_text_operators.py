@@ -35,7 +35,10 @@ def shingles(value: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-def test_near_duplicates_match_all_pairs(spark, docs):
+@pytest.mark.parametrize("sketches, set_hashes", [(4096, 2_000_000), (3, 300)])
+def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch, sketches, set_hashes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SKETCHES", sketches)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", set_hashes)
     rows = [r for r in docs.collect() if r.doc_id is not None]
     sets, group = {r.doc_id: shingles(r.text, 4) for r in rows}, {r.doc_id: r.doc_id for r in rows}
     for _ in rows:
