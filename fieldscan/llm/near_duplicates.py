@@ -34,6 +34,8 @@ COLLISION = 0.18 / 1024
 BLOCK_SKETCHES = 4096
 BLOCK_SHINGLES = 2_000_000
 ANCHORS = 16
+# Bitmaps of 32,768 bits each that tell which texts may be wanted: 4 MB in all, however many texts there are.
+BITMAPS = 1024
 # Sets up to this size meet by their first shingles, so that none of their links is missed.
 SMALL_SET = 256
 # Shingles in more than one in COMMON of the small sets come last in the order; one text in SAMPLED is looked at.
@@ -188,6 +190,20 @@ def linked(rows: DataFrame, weights: DataFrame, most: int, load: Callable[[DataF
     return first.union(compare(remaining_blocks(rows.join(split, "group"), connected_components(first), most)))
 
 
+def perhaps_among(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop most rows whose ``columns`` don't occur in ``wanted``, so that they needn't travel to a join with it.
+
+    Keys set bits in bitmaps of a fixed total size.  No row with a partner is dropped; the more
+    keys there are, the more others pass.
+    """
+    slot = F.xxhash64(*columns)
+    bit, bitmap = slot.bitwiseAND(F.lit(32767)), F.pmod(F.shiftright(slot, 15), F.lit(BITMAPS))
+    bitmaps = wanted.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("getbit", byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.join(F.broadcast(bitmaps), (bitmap == F.col("bitmap")) & is_set, "left_semi")
+
+
 def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``similarity_percent`` of their union.
 
@@ -305,11 +321,13 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     likely = linked(keys, shared, BLOCK_SKETCHES, lambda blocks: blocks.join(registers, "node"), compare_sketches)
     families = connected_components(likely).withColumnRenamed("component", "group")
     members = materialize(sets.join(families, "node").select("node", "text_key", "group", F.col("n_shingles").alias("size")), "families")
+    key = ["doc_id", "text_key"]
+    likely_texts = perhaps_among(texts, members.withColumnRenamed("node", "doc_id"), key)
     totals = members.groupBy("group").agg(F.sum("size").alias("weight"))
 
     def with_sets(blocks: DataFrame) -> DataFrame:
         wanted = blocks.withColumnRenamed("node", "doc_id")
-        return texts.join(wanted, ["doc_id", "text_key"]).mapInArrow(full_sets, "group long, blocks array<long>, node long, hashes binary")
+        return likely_texts.join(wanted, key).mapInArrow(full_sets, "group long, blocks array<long>, node long, hashes binary")
 
     sure = linked(members, totals, BLOCK_SHINGLES, with_sets, compare_sets)
     groups = connected_components(sure)
