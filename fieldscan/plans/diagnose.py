@@ -2,8 +2,8 @@
 
 Shuffles of reports: one on report_id (copies collapse; stored scores join on the same
 partitioning) and one on (cell, time bucket) for the weather as-of join.  Every other
-input (crop list, templates, class names, places) is a small dimension, broadcast
-behind a row bound.
+input (crop list, templates, class names, places) is a small dimension, which
+Spark broadcasts while its size is under the session's threshold.
 """
 
 from __future__ import annotations
