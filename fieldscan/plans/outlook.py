@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldscan.functions.geo import distance_km, space_km
+from fieldscan.functions.geo import EARTH_KM, haversine, haversine_km, space_km
 from fieldscan.functions.intake import FALLBACK_LATITUDE, FALLBACK_LONGITUDE
 from fieldscan.operators.weather import readings
 from fieldscan.plans.diagnose import scored_frame
@@ -22,8 +23,12 @@ CELL = ["cell_lat", "cell_lon"]
 WARN_KM = 10.0
 # A device counts as present for this long after a report.
 PRESENT = "INTERVAL 7 DAYS"
-# Side in km of the cubes that nearby points are matched by; a ball of WARN_KM touches two of them in each direction.
-CUBE_KM = 2 * WARN_KM + 0.01
+# Side in km of the cubes that nearby points are matched by, and how far a point reaches into the cubes around its own.
+CUBE_KM = 4 * WARN_KM
+REACH_KM = WARN_KM + 0.005
+# The same limits as a haversine and in degrees of latitude.
+WARN_HAVERSINE = math.sin(WARN_KM / EARTH_KM / 2) ** 2
+REACH_DEGREES = math.degrees(REACH_KM / EARTH_KM)
 # The season's first week, and the weeks that are forecast.
 FIRST_WEEK = dt.date(2026, 6, 1)
 FORECAST_FROM, FORECAST_TO = dt.date(2026, 10, 5), dt.date(2026, 11, 23)
@@ -106,45 +111,64 @@ def presences(rows: DataFrame) -> DataFrame:
     return periods.groupBy(*point, "period").agg(F.min("since").alias("since"), (F.max("last") + F.expr(PRESENT)).alias("until")).drop("period")
 
 
-def outbreak_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices to warn per day: they reported in the week before within 10 km of another device's High diagnosis.
+def warned_devices(rows: DataFrame) -> DataFrame:
+    """Per device and date, the alerts of other devices within WARN_KM and PRESENT of its reports, and the nearest one's distance.
 
     Alerts and presences meet by week and by cube of space, and exact times and distances
-    decide.  Points off the globe and the browser's default point take no part.
+    decide.  An alert lies in one cube, which gets every presence in its reach.  So each cube
+    counts its alerts where they met, and only counts travel on.  An alert near several
+    points of a device is one bit of a set of 64, so it counts once.
     """
-    rows = scored_frame(spark, data_dir, weather=False, advice=False).where("is_supported").where(
-        f"latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = {FALLBACK_LATITUDE}D AND longitude = {FALLBACK_LONGITUDE}D)"
-    )
-    rows = materialize(rows.select("report_id", "device_id", "timestamp", "latitude", "longitude", "risk_level"), "warning_rows")
     cubes = ["x", "y", "z"]
-    alerts = rows.where("risk_level = 'High'").select(
-        "report_id",
-        F.col("device_id").alias("alert_device"),
-        F.col("timestamp").alias("alert_at"),
-        F.col("latitude").alias("alert_lat"),
-        F.col("longitude").alias("alert_lon"),
-        week_start().alias("week"),
-        *[F.array(*[F.floor((at + reach) / CUBE_KM) for reach in (-CUBE_KM / 2, CUBE_KM / 2)]).alias(c) for c, at in zip(cubes, space_km(), strict=True)],
+    number = F.row_number().over(Window.partitionBy(*cubes, "alert_date").orderBy("report_id")) - 1
+    alerts = (
+        rows.where("risk_level = 'High'")
+        .select(
+            "report_id",
+            F.col("device_id").alias("alert_device"),
+            F.col("timestamp").alias("alert_at"),
+            F.to_date("timestamp").alias("alert_date"),
+            F.col("latitude").alias("alert_lat"),
+            F.col("longitude").alias("alert_lon"),
+            week_start().alias("week"),
+            *[F.floor(at / CUBE_KM).alias(c) for c, at in zip(cubes, space_km(), strict=True)],
+        )
+        .withColumn("number", number)
+        .select("*", F.expr("number div 64").alias("block"), F.expr("shiftleft(1L, number % 64)").alias("bit"))
+        .drop("report_id", "number")
     )
-    for c in cubes:
-        alerts = alerts.withColumn(c, F.explode(c))
     present = presences(rows).select(
         "*",
         F.explode(F.sequence(week_start("since"), week_start("until"), F.expr("INTERVAL 7 DAYS"))).alias("week"),
-        *[F.floor(at / CUBE_KM).alias(c) for c, at in zip(cubes, space_km(), strict=True)],
-    )
-    near = (
-        alerts.join(present, ["week", *cubes])
-        .where("alert_device <> device_id AND alert_at BETWEEN since AND until")
-        .withColumn("km", distance_km("alert_lat", "alert_lon", "latitude", "longitude"))
-        .where(F.col("km") <= WARN_KM)
+        *[F.array_distinct(F.array(*[F.floor((at + reach) / CUBE_KM) for reach in (-REACH_KM, REACH_KM)])).alias(c) for c, at in zip(cubes, space_km(), strict=True)],
     )
+    for c in cubes:
+        present = present.withColumn(c, F.explode(c))
+    area = ["week", *cubes, "device_id", "alert_date"]
     return (
-        near.groupBy("device_id", F.to_date("alert_at").alias("alert_date"), "report_id")
-        .agg(F.min("km").alias("km"))
+        alerts.join(present, ["week", *cubes])
+        .where(f"alert_device <> device_id AND alert_at BETWEEN since AND until AND abs(latitude - alert_lat) <= {REACH_DEGREES!r}D")
+        .withColumn("apart", F.expr(haversine("alert_lat", "alert_lon", "latitude", "longitude")))
+        .where(F.col("apart") <= WARN_HAVERSINE)
+        .groupBy(*area, "block")
+        .agg(F.bit_or("bit").alias("bits"), F.min("apart").alias("apart"))
+        .groupBy(*area)
+        .agg(F.sum(F.bit_count("bits")).alias("alerts"), F.min("apart").alias("apart"))
         .groupBy("device_id", "alert_date")
-        .agg(F.count(F.lit(1)).alias("alerts"), F.min("km").alias("nearest_km"))
+        .agg(F.sum("alerts").alias("alerts"), F.min("apart").alias("apart"))
+        .select("device_id", "alert_date", "alerts", haversine_km("apart").alias("nearest_km"))
+    )
+
+
+def outbreak_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices to warn per day: they reported in the week before within 10 km of another device's High diagnosis.
+
+    Points off the globe and the browser's default point take no part.
+    """
+    rows = scored_frame(spark, data_dir, weather=False, advice=False).where("is_supported").where(
+        f"latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = {FALLBACK_LATITUDE}D AND longitude = {FALLBACK_LONGITUDE}D)"
     )
+    return warned_devices(materialize(rows.select("report_id", "device_id", "timestamp", "latitude", "longitude", "risk_level"), "warning_rows"))
 
 
 def outbreak_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -49,3 +50,22 @@ def test_upload_files_reach_the_archive_once(spark, fresh_store, tmp_path):
     (tmp_path / "notes.txt").write_bytes(b"no upload")
     got = images.image_files_archive(spark, folder, str(tmp_path)).collect()
     assert [(r.report_id, r.kind, r.path, r.size_bytes, bytes(r.content)) for r in got] == [(report, kind, row.path, 0, b"")]
+
+
+def test_warnings_are_counted_where_alerts_and_devices_meet(spark):
+    # 150 alerts of one day in one field; device 1 reported from two points near them, device 2 from too far away.
+    at = dt.datetime(2026, 7, 8, 9)
+    alerts = [(100 + i, 50, at + dt.timedelta(minutes=i), 20.0 + i / 10000, 77.0, "High") for i in range(150)]
+    others = [(1, 1, at - dt.timedelta(days=2), 20.05, 77.0, "Low"), (2, 1, at - dt.timedelta(days=1), 19.95, 77.0, "Low"), (3, 2, at, 20.2, 77.0, "Low")]
+    rows = spark.createDataFrame(alerts + others, "report_id long, device_id long, timestamp timestamp, latitude double, longitude double, risk_level string")
+    got = outlook.warned_devices(rows).collect()
+    assert [(r.device_id, r.alert_date, r.alerts) for r in got] == [(1, at.date(), 150)]
+    assert abs(got[0].nearest_km - 0.0351 * 111.195) < 0.01
+    # Pairs of an alert and a device don't travel: after they met, rows are dealt out by device and date alone.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = outlook.warned_devices(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.split("Join")[0].count("Exchange") == 1
