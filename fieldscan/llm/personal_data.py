@@ -50,11 +50,11 @@ SELF_NAMED = (
     r"(?i:token|secret|passw|api.?key|auth|credential|private.?key)[A-Za-z_.-]{0,12}=."
     r"|^(?:A[KS]IA[A-Z0-9]{16}|gh[a-z]_[A-Za-z0-9]{30}|github_pat_|xox[a-z]-[0-9]|sk[_-][A-Za-z0-9_-]{20}|AIza[A-Za-z0-9_-]{30}|eyJ[A-Za-z0-9_-]+\.eyJ)"
 )
-# The last feature tells whether a candidate is named.  The trees see only the format before it: quotes and equals
-# signs around a candidate come with its name, and would teach them the name again.
-IS_NAMED = 6
-# The trees are fitted on candidates from about this many documents.
-SAMPLE_DOCUMENTS = 2000
+# Words right before a candidate that make it a public identifier, not a secret.
+IDENTIFIER = r"(?i)\b(commit|revision|rev|sha-?[0-9]*|md5|checksum|digest|hash|uuid|guid|version|build|isbn|doi)[^A-Za-z0-9]{0,6}$"
+# The last two features tell whether a candidate is named as a secret or as an identifier.  The trees see only the
+# format before them: quotes and equals signs around a candidate come with its name, and would teach them the name again.
+IS_NAMED, IS_IDENTIFIER = 6, 7
 TREES, DEPTH = 8, 3
 PRECISION = 0.98
 # Fewer candidates than this of either sort are too few to learn from.
@@ -161,6 +161,7 @@ def features(candidate: Column) -> Column:
                 share("_/+=.-"),
                 F.size(F.array_distinct(F.split(value, ""))),
                 (before.rlike(NAMED) | value.rlike(SELF_NAMED)).cast("int"),
+                before.rlike(IDENTIFIER).cast("int"),
             )
         )
     )
@@ -191,43 +192,45 @@ def margin_sql(model: GBTClassificationModel) -> str:
 def fit_selector(docs: DataFrame) -> str:
     """SQL condition on a candidate ``c`` that selects it for redaction.
 
-    Fitted on candidates of about SAMPLE_DOCUMENTS documents, chosen by a hash of their id.
+    Fitted on the candidates of all documents; those that look alike are one row with a weight.
     Named candidates are always selected.  The trees learn from them what secrets look like,
     without seeing the name, and so find secrets that nothing names.  A third of the candidates
-    is held back to set the threshold: the lowest at which PRECISION of the selected are named.
-    So a format that plain identifiers share is not selected for its looks.  Where there is too
-    little to learn from, only named candidates are selected.
+    is held back to set the threshold: the lowest at which PRECISION of the selected are
+    secrets.  Candidates named as identifiers count against it, and so do unnamed ones that the
+    trees find less likely named than not.  So a format that identifiers share is not selected
+    for its looks.  Where there is too little to learn from, only named candidates are selected.
     """
-    holders = docs.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE))
-    drawn = (F.xxhash64("doc_id", F.xxhash64("text")) / float(1 << 64) + 0.5) * max(holders.count(), 1) < SAMPLE_DOCUMENTS
-    sample = holders.where(drawn)
     rows = (
-        with_fixed_spans(sample)
+        with_fixed_spans(docs.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE)))
         .select(F.posexplode(candidates()).alias("place", "c"), "doc_id")
-        .select(
+        .groupBy(
             F.slice("c.features", 1, IS_NAMED).alias("features"),
             F.col("c.features")[IS_NAMED].alias("label"),
+            F.col("c.features")[IS_IDENTIFIER].alias("identifier"),
             (F.xxhash64("doc_id", "place") % 3 == 0).alias("held"),
         )
-        .coalesce(1)
+        .agg(F.count("*").cast("double").alias("weight"))
         .cache()
     )
-    counts = dict(rows.where("not held").groupBy("label").count().collect())
+    counts = dict(rows.where("not held").groupBy("label").agg(F.sum("weight")).collect())
     condition = f"c.features[{IS_NAMED}] = 1"
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) >= ENOUGH:
         train = rows.where("not held").withColumn("vector", array_to_vector("features"))
-        model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=2 * ENOUGH, seed=1).fit(train)
-        margin = margin_sql(model)
-        judged = rows.where("held").select("label", F.expr(f"transform(array(struct(features)), c -> {margin})[0]").alias("margin"))
-        levels = judged.groupBy("margin").agg(F.sum("label").alias("hits"), F.count("*").alias("n")).orderBy(F.desc("margin")).collect()
-        named = n = 0.0
+        # Each leaf rests on 2 * ENOUGH candidates at least.
+        least = min((2 * ENOUGH - 0.5) / sum(counts.values()), 0.499)
+        trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, minWeightFractionPerNode=least, seed=1)
+        margin = margin_sql(trees.fit(train))
+        judged = rows.where("held").withColumn("margin", F.expr(f"transform(array(struct(features)), c -> {margin})[0]"))
+        secret = F.expr("label = 1 or (identifier = 0 and margin >= 0)")
+        levels = judged.groupBy("margin").agg(F.sum(F.when(secret, F.col("weight")).otherwise(0)).alias("secrets"), F.sum("weight").alias("n")).orderBy(F.desc("margin")).collect()
+        secrets = n = 0.0
         lowest = None
         for level in levels:
-            named, n = named + level.hits, n + level.n
-            if named >= PRECISION * n:
+            secrets, n = secrets + level.secrets, n + level.n
+            if secrets >= PRECISION * n:
                 lowest = level.margin
         if lowest is not None:
-            condition += f" or ({margin}) >= {lowest!r}D"
+            condition += f" or (c.features[{IS_IDENTIFIER}] = 0 and ({margin}) >= {lowest!r}D)"
     rows.unpersist()
     return condition
 

@@ -156,6 +156,21 @@ def test_local_numbers_and_unnamed_secrets_are_found(spark):
         assert got[8:48] == ["secret:2:42"] * 40 and all(got[48:208]) and not any(got[208:])
 
 
+def test_secrets_are_learned_from_all_documents(spark):
+    # Keys and commit ids made up for the test.  The only named keys are in a few of very many documents.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(400)]
+    many = spark.range(1000, 61000).selectExpr("id as doc_id", "concat('see notes/word/page-', id, '.html now') as text")
+    few = [f"x token = {k} y" for k in keys[:60]] + [f"x {k} y" for k in keys[60:70]]
+    table = spark.createDataFrame(list(enumerate(few)), "doc_id long, text string").unionByName(many)
+    found = personal_data.find_personal_data(table, personal_data.fit_selector(table)).where("size(spans) > 0")
+    assert sorted(r.doc_id for r in found.select("doc_id").collect()) == list(range(70))
+    mixed = [f"x token = {k} y" for k in keys[:200]] + [f"in commit {k} y" for k in keys[200:300]] + [f"x {k} y" for k in keys[300:]]
+    table = spark.createDataFrame(list(enumerate(mixed)), "doc_id long, text string")
+    found = personal_data.find_personal_data(table, personal_data.fit_selector(table)).where("size(spans) > 0")
+    got = {r.doc_id for r in found.select("doc_id").collect()}
+    assert set(range(200)) <= got and not got & set(range(200, 300)) and len(got) < 210
+
+
 def test_fingerprints_measure_shared_passages(spark, docs):
     rows = [(3, "A b. C d. E f."), (2, "A b. C d. X y."), (1, "A b. C d. X y."), (0, None)]
     table = fingerprints.with_next_text(spark.createDataFrame(rows, "doc_id long, text string").fillna(""))
