@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from fieldscan.plans import diagnose, images, outlook
+from fieldscan.sources.images import scan_uploads, with_file_bytes
 from reference import data_dir
 
 
@@ -69,3 +70,18 @@ def test_warnings_are_counted_where_alerts_and_devices_meet(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.split("Join")[0].count("Exchange") == 1
+
+
+def test_upload_files_are_listed_and_read_in_tasks(spark, tmp_path):
+    # Bytes made up for the test, in folders of several depths.
+    want = {}
+    for i in range(40):
+        folder = tmp_path / f"day {i % 4}" / str(i % 3) if i % 5 else tmp_path
+        folder.mkdir(parents=True, exist_ok=True)
+        want[i] = bytes([i]) * i
+        (folder / f"{i}_crop_{i}_1000.jpg").write_bytes(want[i])
+    uploads = scan_uploads(spark, f"file:{tmp_path}")
+    # The driver's plan holds no file of the folder.
+    assert "LocalTableScan" not in uploads._jdf.queryExecution().executedPlan().toString() and "content" not in uploads.columns
+    got = with_file_bytes(uploads, "_file", batch_bytes=100).collect()
+    assert {r.report_id: bytes(r.content) for r in got} == want and all(r.size_bytes == len(r.content) for r in got) and len(got) == 40
