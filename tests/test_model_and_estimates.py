@@ -31,6 +31,17 @@ def test_bundle_round_trip_scores_identically(spark, fresh_store):
     assert a == b
 
 
+def test_training_uses_all_cores(spark, fresh_store):
+    class Counted:
+        def fit(self, rows):
+            self.tasks, self.rows = rows.rdd.getNumPartitions(), rows.count()
+
+    counted, labelled = Counted(), spark.read.parquet(f"{data_dir('sf0.001')}/labelled_reports.parquet")
+    M.fit_bundle(labelled, counted)
+    want = M.reviewed(labelled).where(~M.is_held_out() & F.col("disease").isNotNull()).count()
+    assert (counted.tasks, counted.rows) == (spark.sparkContext.defaultParallelism, want)
+
+
 def test_missing_bundle_loads_as_none(spark, fresh_store):
     assert load_bundle(spark, fresh_store + "/nothing-here") is None
 
