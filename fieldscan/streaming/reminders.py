@@ -24,24 +24,37 @@ from fieldscan.sources.tables import Tables, read_table_stream, table_path
 
 # How long a farmer is asked to watch plants at medium risk.
 WATCH_HOURS = 48
-WATCH_MICROS = WATCH_HOURS * 3_600_000_000
+HOUR_MICROS = 3_600_000_000
+WATCH_MICROS = WATCH_HOURS * HOUR_MICROS
 WATCHED_RISK = "Medium"
 
 REMINDER_DDL = "id bigint, device_id bigint, predicted_disease string, due timestamp, lang_code string, report_date date"
 
 
-def followed_up(visits: DataFrame) -> DataFrame:
+def device_hours(visits: DataFrame) -> DataFrame:
+    """First and last visit of each device and hour, and ``next``, the first of its next hour with any.
+
+    However many visits a busy device has, it has one row an hour here.
+    """
+    at = F.unix_micros("timestamp")
+    hours = visits.groupBy("device_id", _hour().alias("hour")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    return hours.withColumn("next", F.lead("first").over(Window.partitionBy("device_id").orderBy("hour")))
+
+
+def followed_up(visits: DataFrame, hours: DataFrame) -> DataFrame:
     """Add ``followed``: the same device has a visit later than the row's and at most the watch time later.
 
-    ``visits`` needs ``device_id`` and ``timestamp``.  Rows are grouped by device and watch
-    period, each also handed to the period before, so a busy device is spread over time.
+    ``hours`` are the devices' hours; visits of other devices are dropped.  The next visit lies in
+    the row's own hour or is the first of the next.
     """
-    period = F.floor(F.unix_micros("timestamp") / WATCH_MICROS)
-    spread = visits.withColumn("_at", F.unix_micros("timestamp")).withColumn("_own", period)
-    spread = spread.withColumn("_period", F.explode(F.array(F.col("_own"), F.col("_own") - 1)))
-    later = Window.partitionBy("device_id", "_period").orderBy("_at").rangeBetween(1, WATCH_MICROS)
-    counted = spread.withColumn("followed", F.count("*").over(later) > 0).where("_own = _period")
-    return counted.drop("_at", "_own", "_period")
+    at = F.unix_micros("timestamp")
+    found = visits.withColumn("hour", _hour()).join(hours, ["device_id", "hour"])
+    followed = (F.col("last") > at) | F.coalesce(F.col("next") <= at + WATCH_MICROS, F.lit(False))
+    return found.withColumn("followed", followed).drop("hour", "first", "last", "next")
+
+
+def _hour() -> F.Column:
+    return F.expr(f"unix_micros(timestamp) div {HOUR_MICROS}")
 
 
 def _days_around(rows: DataFrame) -> list[dt.date]:
@@ -63,7 +76,8 @@ def remember_batch(batch: DataFrame, target: str) -> None:
     if not days:
         return
     visits = spark.read.parquet(f"{target}/visits").where(F.col("report_date").isin(days))
-    watched = followed_up(visits.join(batch.select("device_id"), "device_id", "left_semi")).where(F.col("risk_level") == WATCHED_RISK)
+    hours = device_hours(visits).join(batch.select("device_id").distinct(), "device_id", "left_semi")
+    watched = followed_up(visits.where(F.col("risk_level") == WATCHED_RISK), hours)
     watched = watched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         due = F.col("timestamp") + F.make_dt_interval(hours=F.lit(WATCH_HOURS))

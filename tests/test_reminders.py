@@ -47,6 +47,16 @@ def test_batches_in_any_order_agree(spark):
     assert reminded(spark, [rows[:5], rows[5:35], rows[35:]]) == want
 
 
+def test_busy_device_has_one_row_an_hour(spark):
+    # Half of the visits come from one device; no step may bring all of them together.
+    rows = [visit(i, 7 if i % 2 else i, i / 100) for i in range(6000)]
+    visits = spark.createDataFrame(rows, VISIT)
+    hours = reminders.device_hours(visits)
+    assert hours.where("device_id = 7").count() == 60
+    got = {r.id for r in reminders.followed_up(visits, hours).where("followed").collect()}
+    assert got == set(range(1, 5999, 2))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_stream_matches_reference_sql_and_resumes(spark, fresh_store, scale):
     folder = data_dir(scale)
