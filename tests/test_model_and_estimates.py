@@ -42,6 +42,14 @@ def test_training_uses_all_cores(spark, fresh_store):
     assert (counted.tasks, counted.rows) == (spark.sparkContext.defaultParallelism, want)
 
 
+def test_rows_remember_their_nodes_and_trees_stay_the_same(spark, fresh_store):
+    labelled = spark.read.parquet(f"{data_dir('sf0.001')}/labelled_reports.parquet")
+    remembers, starts_over = M.default_estimator(), M.default_estimator().setCacheNodeIds(False)
+    assert remembers.getCacheNodeIds()
+    a, b = (M.fit_bundle(labelled, e).classifier.toDebugString.split("\n", 1)[1] for e in (remembers, starts_over))
+    assert a == b
+
+
 def test_missing_bundle_loads_as_none(spark, fresh_store):
     assert load_bundle(spark, fresh_store + "/nothing-here") is None
 
